@@ -9,16 +9,14 @@ and year, per day of the calendar), never over raw incidents.
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.functions.calendar import day_of_week
 from emberflow.functions.geo import latitude, longitude, point_coordinates
 from emberflow.functions.numeric import LOSS_SCALE, mean, rounded_ratio, strict_sum, total_loss, zero_sum
-from emberflow.functions.text import timestamp_text
+from emberflow.functions.text import normal_form, timestamp_text
 from emberflow.operators.ranking import global_row_number
 from emberflow.plans.dimensions import CALENDAR_END, CALENDAR_START, calendar_dim, incident_fact, location_dim
 from emberflow.plans.marts import PERSONNEL, UNITS
@@ -44,12 +42,6 @@ def _any_casualty() -> Column:
 
 # ---------------------------------------------------------------- name variants
 
-@F.pandas_udf("string")
-def _name_normal_form(values: pd.Series) -> pd.Series:
-    """NFC, trimmed, inner white space collapsed to one space, lower-cased."""
-    return values.map(lambda v: None if v is None else " ".join(unicodedata.normalize("NFC", v).split()).lower())
-
-
 NAME_COLUMNS = ["city", "battalion", "neighborhood_district"]
 
 
@@ -65,7 +57,7 @@ def name_variants(raw: DataFrame) -> DataFrame:
         .groupBy("column_name", "value").agg(_count().alias("rows"))
     )
     return (
-        distinct_values.withColumn("normal_form", _name_normal_form("value"))
+        distinct_values.withColumn("normal_form", normal_form("value"))
         .groupBy("column_name", "normal_form")
         .agg(F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list("value")).alias("variants"),
              F.sum("rows").alias("rows"))

@@ -83,9 +83,23 @@ RAW_COLUMNS: list[tuple[str, str]] = [
 
 RAW_COLUMN_NAMES: list[str] = [name for name, _ in RAW_COLUMNS]
 RAW_TYPES: dict[str, str] = dict(RAW_COLUMNS)
-RAW_SCHEMA: T.StructType = T.StructType.fromDDL(
-    ", ".join(f"`{name}` {dtype}" for name, dtype in RAW_COLUMNS)
-)
+
+_TYPES: dict[str, T.DataType] = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,4)": T.DecimalType(18, 4),
+}
+
+
+def struct(columns: list[tuple[str, str]]) -> T.StructType:
+    """A StructType of nullable fields from (name, type name) pairs."""
+    return T.StructType([T.StructField(name, _TYPES[dtype], True) for name, dtype in columns])
+
+
+RAW_SCHEMA: T.StructType = struct(RAW_COLUMNS)
 
 # Coded columns split on ' - ' (code, space, dash, space, label).
 SPACED_CODE_COLUMNS: list[str] = [
@@ -200,14 +214,15 @@ CURRENT_STATE_COLUMNS: list[str] = [
 ]
 
 # Landed feed pages: one JSON record per row, positioned by run, page and row.
-FEED_SCHEMA: T.StructType = T.StructType.fromDDL(
-    "run_id bigint, page_no int, row_no int, fetched_at timestamp_ntz, record string"
+FEED_SCHEMA: T.StructType = struct(
+    [("run_id", "bigint"), ("page_no", "int"), ("row_no", "int"), ("fetched_at", "timestamp_ntz"),
+     ("record", "string")]
 )
 
-FETCH_LOG_SCHEMA: T.StructType = T.StructType.fromDDL(
-    "run_id bigint, run_date date, attempt int, started_at timestamp_ntz, "
-    "finished_at timestamp_ntz, status string, mode string, cursor_from string, "
-    "cursor_to string, error string"
+FETCH_LOG_SCHEMA: T.StructType = struct(
+    [("run_id", "bigint"), ("run_date", "date"), ("attempt", "int"), ("started_at", "timestamp_ntz"),
+     ("finished_at", "timestamp_ntz"), ("status", "string"), ("mode", "string"), ("cursor_from", "string"),
+     ("cursor_to", "string"), ("error", "string")]
 )
 
 

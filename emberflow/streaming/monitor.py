@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from emberflow.schema import FEED_SCHEMA
 from emberflow.sources.feed import POSITION, validate_feed
 
-HOUR = F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz")
+def _hour():
+    """Start of the arrival hour of a landed row."""
+    return F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz")
 
 
 def hourly_figures(landed_rows: DataFrame, positions: DataFrame) -> DataFrame:
@@ -39,9 +41,9 @@ def hourly_figures(landed_rows: DataFrame, positions: DataFrame) -> DataFrame:
 
 def hourly_arrivals(feed: DataFrame) -> DataFrame:
     """The batch computation over a whole landed feed."""
-    landed = feed.groupBy(HOUR.alias("window_start")).agg(F.count(F.lit(1)).alias("landed"))
+    landed = feed.groupBy(_hour().alias("window_start")).agg(F.count(F.lit(1)).alias("landed"))
     checked = validate_feed(feed).select(
-        HOUR.alias("window_start"), *POSITION, F.col("reason").isNull().alias("valid"), "id")
+        _hour().alias("window_start"), *POSITION, F.col("reason").isNull().alias("valid"), "id")
     return hourly_figures(landed, checked)
 
 
@@ -55,9 +57,9 @@ class ArrivalState:
 
 def _apply(spark: SparkSession, state: ArrivalState, batch: DataFrame, epoch: int) -> None:
     part = f"epoch={epoch}"
-    batch.groupBy(HOUR.alias("window_start")).agg(F.count(F.lit(1)).alias("landed")) \
+    batch.groupBy(_hour().alias("window_start")).agg(F.count(F.lit(1)).alias("landed")) \
         .write.mode("overwrite").parquet(os.path.join(state.landed, part))
-    validate_feed(batch).select(HOUR.alias("window_start"), *POSITION, F.col("reason").isNull().alias("valid"), "id") \
+    validate_feed(batch).select(_hour().alias("window_start"), *POSITION, F.col("reason").isNull().alias("valid"), "id") \
         .write.mode("overwrite").parquet(os.path.join(state.positions, part))
     touched = spark.read.parquet(os.path.join(state.landed, part)).select("window_start").distinct()
     upto = F.col("epoch") <= epoch

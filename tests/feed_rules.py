@@ -132,3 +132,32 @@ def apply_runs(stored: dict, landed: list[tuple]) -> dict:
                     row[n] = values[n]
             state[k] = row
     return state
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, str) and isinstance(b, dict) or isinstance(a, dict) and isinstance(b, str):
+        a = json.loads(a) if isinstance(a, str) else a
+        b = json.loads(b) if isinstance(b, str) else b
+    return a == b
+
+
+def history_runs(stored: dict, landed: list[tuple]) -> dict:
+    """{id: [(version, data_loaded_at, run_id, changed_columns)]} from replaying the runs one by one."""
+    names = [n for n, _ in RAW_COLUMNS]
+    history = {k: [(1, v["data_loaded_at"], None, [])] for k, v in stored.items()}
+    state = {k: dict(v) for k, v in stored.items()}
+    by_run: dict = {}
+    for row in landed:
+        by_run.setdefault(row[0], []).append(row)
+    for run in sorted(by_run):
+        after = apply_runs(state, by_run[run])
+        for k, row in after.items():
+            before = state.get(k)
+            if before is None:
+                history[k] = [(1, row["data_loaded_at"], run, [])]
+                continue
+            changed = sorted(n for n in names if not _same(before[n], row[n]))
+            if changed:
+                history[k].append((len(history[k]) + 1, row["data_loaded_at"], run, changed))
+        state = after
+    return history

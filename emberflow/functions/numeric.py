@@ -69,3 +69,11 @@ def zero_sum(*cols: str) -> Column:
     for c in cols[1:]:
         out = out + F.coalesce(F.col(c), F.lit(0))
     return out
+
+
+def nan_to_null(df):
+    """Float NaN becomes NULL in every float or double column; other columns are unchanged."""
+    return df.select(*[
+        F.when(~F.isnan(F.col(name)), F.col(name)).alias(name) if dtype in ("float", "double") else F.col(name)
+        for name, dtype in df.dtypes
+    ])

@@ -65,7 +65,7 @@ def _entries(current: DataFrame | None, records: DataFrame, columns: list[str],
         return batch_entries, None
     touched = maybe_broadcast(records.select(key).distinct(), BROADCAST_ROW_LIMIT)
     base = current.select(*columns)
-    untouched = base.join(touched, key, "left_anti")
+    untouched = base.join(touched, key, "left_anti").select(*columns)
     base_entries = base.join(touched, key, "left_semi").select(
         *columns,
         F.lit(None).cast(records.schema[batch].dataType).alias(batch),
@@ -99,7 +99,7 @@ def upsert_batches(current: DataFrame | None, records: DataFrame, columns: list[
         *[F.max_by(F.col(c), F.when(F.col("_applied") & F.col(f"named_{c}"), seq)).alias(c)
           for c in columns if c != key]
     ).select(*columns)
-    return final if untouched is None else untouched.unionByName(final)
+    return final if untouched is None else untouched.unionByName(final).select(*columns)
 
 
 def upsert_history(current: DataFrame | None, records: DataFrame, columns: list[str], key: str = "id",

@@ -129,3 +129,26 @@ def unknown_fields(feed: DataFrame) -> DataFrame:
         .groupBy("run_id", "field")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def read_json_pages(spark, path: str) -> DataFrame:
+    """Landed feed pages stored as JSON files, one JSON array of records per page.
+
+    Page files are named ``<run_id>-<page_no>.json``. Each file is one page
+    (bounded by the source's page size) and is read whole; its records keep
+    their exact JSON text, so they validate exactly like rows of the landed
+    table. Output: the landed-table shape (run_id, page_no, row_no, fetched_at,
+    record), with the file's modification time as ``fetched_at``.
+    """
+    pages = spark.read.option("wholetext", True).text(path).select(
+        F.col("value"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    )
+    name = r"\A([0-9]+)-([0-9]+)\.json\z"
+    return pages.select(
+        F.regexp_extract("_name", name, 1).cast("bigint").alias("run_id"),
+        F.regexp_extract("_name", name, 2).cast("int").alias("page_no"),
+        "fetched_at",
+        F.posexplode(F.from_json("value", "array<string>")).alias("row_no", "record"),
+    ).select("run_id", "page_no", F.col("row_no").cast("int"), "fetched_at", "record")

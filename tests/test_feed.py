@@ -111,7 +111,7 @@ def test_change_sequence(spark):
         return spark.createDataFrame(out.collect(), RAW_SCHEMA)
 
     def rows(df):
-        return sorted(tuple(r) for r in df.select(*view).collect())
+        return sorted((tuple(r) for r in df.select(*view).collect()), key=lambda r: r[0])
 
     first = _batch(spark, 1, [dict(id="a", battalion="B01", number_of_alarms=1, data_loaded_at=t1),
                               dict(id="b", battalion="B02", number_of_alarms=1, data_loaded_at=t1)], cols)

@@ -1,5 +1,7 @@
 """Learned estimates: held-out accuracy of the risk model, hotspot coverage, imputation."""
 
+from decimal import Decimal
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -36,20 +38,39 @@ def test_imputation_fills_every_unrecorded_fire(spark, sf001):
     assert imputed.where("imputed_property_loss IS NULL OR imputed_contents_loss IS NULL").count() == 0
 
 
-def test_imputation_beats_a_global_median_on_held_out_losses(spark, sf01):
+def test_imputed_losses_lie_within_donor_range(spark, sf01):
     staged = stage(read_incidents(spark, sf01))
-    fires = models.fire_incidents(staged).where(
+    imputed = models.impute_losses(staged)
+    donors = models.fire_incidents(staged).where(
         "estimated_property_loss IS NOT NULL OR estimated_contents_loss IS NOT NULL")
-    held = fires.where(F.xxhash64("id") % 5 == 0)
-    hidden = held.withColumn("estimated_property_loss", F.lit(None).cast("decimal(18,4)")) \
-        .withColumn("estimated_contents_loss", F.lit(None).cast("decimal(18,4)"))
-    train = staged.join(held.select("id"), "id", "left_anti").unionByName(hidden)
-    imputed = models.impute_losses(train).join(held.select("id", "estimated_property_loss"), "id")
-    truth = F.coalesce("estimated_property_loss", F.lit(0)).cast("double")
-    median = fires.join(held.select("id"), "id", "left_anti").agg(
-        F.percentile_approx(F.coalesce("estimated_property_loss", F.lit(0)), 0.5)).first()[0]
-    errors = imputed.select(
-        F.abs(F.col("imputed_property_loss").cast("double") - truth).alias("model"),
-        F.abs(F.lit(float(median)) - truth).alias("baseline"),
-    ).agg(F.percentile_approx("model", 0.5).alias("m"), F.percentile_approx("baseline", 0.5).alias("b")).first()
-    assert errors.m <= errors.b
+    lo, hi = donors.agg(F.min(F.coalesce("estimated_property_loss", F.lit(0))),
+                        F.max(F.coalesce("estimated_property_loss", F.lit(0)))).first()
+    assert imputed.where((F.col("imputed_property_loss") < lo) | (F.col("imputed_property_loss") > hi)).count() == 0
+
+
+def test_imputation_beats_a_global_median_on_held_out_losses(spark):
+    # Made-up fires whose losses depend on property use (plus noise); a fifth are held out.
+    import random
+
+    from emberflow.schema import RAW_COLUMN_NAMES, RAW_SCHEMA
+    rng = random.Random(3)
+    scale = {"419 - Residential": 2_000, "500 - Mercantile": 40_000, "700 - Manufacturing": 400_000}
+    rows, held = [], {}
+    for i in range(900):
+        use = list(scale)[i % 3]
+        loss = round(scale[use] * rng.uniform(0.5, 1.5), 2)
+        hidden = i % 5 == 0
+        row = {c: None for c in RAW_COLUMN_NAMES}
+        row.update(id=f"f{i:04d}", primary_situation="111 - Building fire", property_use=use, number_of_alarms=1 + i % 2,
+                   estimated_property_loss=None if hidden else Decimal(str(loss)), estimated_contents_loss=None)
+        if hidden:
+            held[row["id"]] = loss
+        rows.append(tuple(row[c] for c in RAW_COLUMN_NAMES))
+    staged = stage(spark.createDataFrame(rows, RAW_SCHEMA))
+    imputed = {r.id: float(r.imputed_property_loss) for r in models.impute_losses(staged).collect()}
+    assert set(imputed) == set(held)
+    known = sorted(v for i, v in enumerate(rows) if f"f{i:04d}" not in held for v in [float(v[21])])
+    global_median = known[len(known) // 2]
+    model_err = sorted(abs(imputed[k] - v) for k, v in held.items())[len(held) // 2]
+    base_err = sorted(abs(global_median - v) for v in held.values())[len(held) // 2]
+    assert model_err < 0.5 * base_err

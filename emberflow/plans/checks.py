@@ -54,7 +54,11 @@ class StarSchema:
     @classmethod
     def from_raw(cls, spark: SparkSession, raw: DataFrame, start: dt.date = CALENDAR_START,
                  end: dt.date = CALENDAR_END) -> "StarSchema":
-        staged = stage(raw)
+        return cls.from_staged(spark, stage(raw), start, end)
+
+    @classmethod
+    def from_staged(cls, spark: SparkSession, staged: DataFrame, start: dt.date = CALENDAR_START,
+                    end: dt.date = CALENDAR_END) -> "StarSchema":
         return cls(
             staged=staged,
             actions=action_dim(staged),

@@ -13,11 +13,12 @@ data work runs in Spark jobs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.plans.checks import StarSchema, check_failures, quality_gate
+from emberflow.plans.checks import StarSchema, quality_gate
 from emberflow.plans.dimensions import calendar_days
 from emberflow.plans.ingest import load_feed, write_table
 from emberflow.plans.marts import battalion_summary, monthly_summary, neighborhood_risk, seasonal_patterns
@@ -26,6 +27,9 @@ from emberflow.storage import new_run_dir, shared_root
 
 BUILD_STATUS_SCHEMA = "relation string, status string, row_count bigint"
 
+# Relations built at the same time, each as its own Spark job.
+BUILD_THREADS = 4
+
 # What each relation reads, in build order.
 RELATION_INPUTS: dict[str, list[str]] = {
     "staging": [],
@@ -80,13 +84,22 @@ def publish_core_dimensions(spark: SparkSession, star: StarSchema) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def warehouse_build(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Build, check and publish every relation; one status row per relation."""
+def warehouse_build(spark: SparkSession, raw: DataFrame, threads: int = BUILD_THREADS) -> DataFrame:
+    """Build, check and publish every relation; one status row per relation.
+
+    Relations whose inputs are ready are built concurrently, ``threads`` jobs
+    at a time, and all twelve checks run as one job. Staging is not
+    persisted: each consumer computes only the staged columns it reads, which
+    at scale is cheaper than materialising a 92-column copy of the raw table.
+    """
     ensure_namespace(spark, "core")
     ensure_namespace(spark, "analytics")
-    star = StarSchema.from_raw(spark, raw)
+    return _build(spark, StarSchema.from_raw(spark, raw), threads)
+
+
+def _build(spark: SparkSession, star: StarSchema, threads: int) -> DataFrame:
     days = calendar_days(star.calendar_start, star.calendar_end)
-    failures = check_failures(star)
+    failures = {r.check_name: r.failures for r in quality_gate(star).collect()}
     producers = {
         "staging": lambda: _view(star.staged, "staging"),
         "actions": lambda: _view(star.actions, "actions"),
@@ -109,14 +122,31 @@ def warehouse_build(spark: SparkSession, raw: DataFrame) -> DataFrame:
             seasonal_patterns(star.fact, star.calendar, days).drop("month"), "analytics.seasonal_patterns"),
     }
     status: dict[str, tuple[str, int | None]] = {}
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for level in _levels():
+            ready = [r for r in level if all(status[i][0] == "passed" for i in RELATION_INPUTS[r])]
+            counts = dict(zip(ready, pool.map(lambda r: producers[r](), ready)))
+            for relation in level:
+                if relation not in counts:
+                    status[relation] = ("skipped", None)
+                    continue
+                failed = any(failures[c] > 0 for c in RELATION_CHECKS.get(relation, []))
+                status[relation] = ("failed" if failed else "passed", counts[relation])
+    rows = [(r, *status[r]) for r in RELATION_INPUTS]
+    return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
+
+
+def _levels() -> list[list[str]]:
+    """Relations grouped so that each one's inputs lie in earlier groups."""
+    levels: list[list[str]] = []
+    placed: dict[str, int] = {}
     for relation, inputs in RELATION_INPUTS.items():
-        if any(status[i][0] != "passed" for i in inputs):
-            status[relation] = ("skipped", None)
-            continue
-        rows = producers[relation]()
-        failed = any(failures[c].first()["failures"] > 0 for c in RELATION_CHECKS.get(relation, []))
-        status[relation] = ("failed" if failed else "passed", rows)
-    return spark.createDataFrame([(r, s, n) for r, (s, n) in status.items()], BUILD_STATUS_SCHEMA)
+        level = 1 + max((placed[i] for i in inputs), default=-1)
+        placed[relation] = level
+        while len(levels) <= level:
+            levels.append([])
+        levels[level].append(relation)
+    return levels
 
 
 def _view(df: DataFrame, name: str) -> int:

@@ -22,7 +22,7 @@ from emberflow.operators.upsert import upsert_batches, upsert_history
 from emberflow.plans.dimensions import incident_fact
 from emberflow.plans.staging import stage
 from emberflow.schema import CURRENT_STATE_COLUMNS, FACT_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
-from emberflow.sources.feed import POSITION, quarantine, unknown_fields, valid_records, validate_feed
+from emberflow.sources.feed import distinct_positions, quarantine, unknown_fields, valid_records, validate_feed
 from emberflow.sources.tables import read_feed, read_fetch_log, read_incidents
 from emberflow.storage import cut_lineage, new_run_dir
 
@@ -31,7 +31,7 @@ EMPTY_HIGH_WATER = dt.datetime(1900, 1, 1)
 
 
 def validated_feed(feed: DataFrame) -> DataFrame:
-    """Validated, converted feed records, materialised once for all their consumers."""
+    """Validated, converted feed records (every landed row), materialised once for all their consumers."""
     return cut_lineage(validate_feed(feed))
 
 
@@ -160,7 +160,7 @@ def feed_unknown_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ledger(fetch_log: DataFrame, feed: DataFrame, validated: DataFrame, stored: DataFrame) -> DataFrame:
     """One audit row per loader attempt: landed, valid, quarantined, ids touched and created, cursor."""
     landed = feed.groupBy("run_id").agg(F.count(F.lit(1)).alias("landed"))
-    positions = validated.groupBy("run_id").agg(
+    positions = distinct_positions(validated, ["reason", "data_loaded_at"]).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
@@ -202,8 +202,9 @@ def lag_profile(validated: DataFrame) -> DataFrame:
         F.when(lag.isNull(), "no_date").when(lag < 0, "negative").when(lag <= 1, "0-1").when(lag <= 7, "2-7")
         .when(lag <= 30, "8-30").when(lag <= 365, "31-365").otherwise("over_365")
     )
+    records = distinct_positions(valid_records(validated), ["id", "incident_date", "data_loaded_at"])
     return (
-        valid_records(validated).select("run_id", "id", bucket.alias("bucket"))
+        records.select("run_id", "id", bucket.alias("bucket"))
         .groupBy("run_id", "bucket")
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("distinct_ids"))
     )

@@ -9,14 +9,21 @@ converted to the raw table's types or set aside with a reason:
 - ``bad_value``: the first key, in raw column order, whose value does not
   convert (``field`` names it).
 
-Records are parsed once into a VARIANT; all checks and conversions are
-built-in expressions, so validation stays in generated JVM code.
+Each record is parsed once into a map from key to value text, which gives
+both the keys a record names and their values; a value's exact JSON type is
+looked up (through a VARIANT parse) only when its text is ambiguous -- text
+that starts like an object or array, or reads ``true``/``false``. All checks
+are built-in expressions, so validation stays in generated JVM code, and it
+is a narrow (map-only) step: copies of a landed row validate identically, and
+consumers that need one row per position deduplicate only the few columns
+they use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberflow.schema import RAW_COLUMN_NAMES, RAW_TYPES
 
@@ -27,28 +34,35 @@ INT_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]{0,4})?\z"
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 BLANK_TEXT = r"\A\s*\z"
+OBJECT_START = r"\A\s*\{"
+# Text that a JSON string and a non-string JSON value can share.
+AMBIGUOUS_TEXT = r"\A\s*[\[{]|\A(true|false)\z"
 
+_RECORD_MAP = T.MapType(T.StringType(), T.StringType())
 
-def _extract(name: str) -> Column:
-    """The record's value for key ``name`` as a VARIANT; SQL NULL when the key is absent."""
-    return F.expr(f"variant_get(_v, '$.{name}')").alias(f"_f_{name}")
 
+def record_map() -> Column:
+    """The record as key -> value text (NULL when it is not one JSON object).
+
+    String values are unquoted; other values keep their JSON text.
+    """
+    return F.when(F.col("record").rlike(OBJECT_START), F.from_json("record", _RECORD_MAP))
 
-def _text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
 
+def _json_type(name: str) -> Column:
+    """Type name of the record's value for ``name`` (OBJECT<..>, ARRAY<..>, STRING, BOOLEAN, ...)."""
+    return F.schema_of_variant(F.expr(f"variant_get(try_parse_json(record), '$.{name}')"))
 
-def _converted(name: str, dtype: str, v: Column) -> tuple[Column, Column]:
-    """(value in the column's type, is the present value acceptable)."""
-    text = _text(v)
+
+def _converted(name: str, dtype: str, text: Column) -> tuple[Column, Column]:
+    """(value in the column's type, is the present value acceptable) from the value text."""
     if name == "point":
-        json_type = F.schema_of_variant(v)
-        ok = json_type.startswith("OBJECT") | (json_type == "VOID")
-        return F.when(~F.is_variant_null(v), F.to_json(v)), ok
+        ok = text.rlike(OBJECT_START) & _json_type(name).startswith("OBJECT")
+        return F.to_json(F.try_parse_json(text)), ok
     if dtype == "string":
-        json_type = F.schema_of_variant(v)
-        ok = ~(json_type.startswith("OBJECT") | json_type.startswith("ARRAY") | (json_type == "BOOLEAN"))
-        return text, ok
+        kind = _json_type(name)
+        not_scalar = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "BOOLEAN")
+        return text, F.when(text.rlike(AMBIGUOUS_TEXT), ~not_scalar).otherwise(F.lit(True))
     if dtype == "int":
         value = text.try_cast("int")
         return value, text.rlike(INT_TEXT) & value.isNotNull()
@@ -63,33 +77,28 @@ def _converted(name: str, dtype: str, v: Column) -> tuple[Column, Column]:
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
-    """One row per distinct landed position, validated and converted.
+    """Every landed row, validated and converted.
 
     Output: position, ``fetched_at``, ``reason`` and ``field`` (both NULL for a
     valid record), the 66 raw columns converted (NULL on invalid records), and
     ``has_<column>`` flags telling whether the record names each key.
-
-    Repeated landings of a position are copies; they collapse map-side in the
-    deduplicating aggregate before any shuffle of record text.
+    Repeated landings of a position are kept; see ``distinct_positions``.
     """
-    landed = feed.dropDuplicates(POSITION)
-    parsed = landed.select(
-        *POSITION, "fetched_at",
-        F.when(F.col("record").rlike(r"\A\s*\{"), F.expr("try_parse_json(record)")).alias("_v"),
-    ).select(*POSITION, "fetched_at", "_v", *[_extract(n) for n in RAW_COLUMN_NAMES])
-    fields = {name: F.col(f"_f_{name}") for name in RAW_COLUMN_NAMES}
-    checks = {name: _converted(name, RAW_TYPES[name], fields[name]) for name in RAW_COLUMN_NAMES}
+    parsed = feed.select(*POSITION, "fetched_at", "record", record_map().alias("_m"))
+    texts = {n: F.try_element_at(F.col("_m"), F.lit(n)) for n in RAW_COLUMN_NAMES}
+    checks = {n: _converted(n, RAW_TYPES[n], F.col(f"_t_{n}")) for n in RAW_COLUMN_NAMES}
+    with_text = parsed.select(
+        *POSITION, "fetched_at", "record", F.col("_m").isNull().alias("_malformed"),
+        *[texts[n].alias(f"_t_{n}") for n in RAW_COLUMN_NAMES],
+        *[F.coalesce(F.map_contains_key("_m", F.lit(n)), F.lit(False)).alias(f"_has_{n}") for n in RAW_COLUMN_NAMES],
+    )
     # Conversions and checks first, as plain columns; the reason is then a
-    # small expression over them. Keeping the two apart keeps each generated
-    # method within the JVM's size limits.
-    checked = parsed.select(
-        *POSITION, "fetched_at",
-        F.col("_v").isNull().alias("_malformed"),
-        _text(fields["id"]).alias("_id_text"),
+    # small expression over them, which keeps each generated method small.
+    checked = with_text.select(
+        *POSITION, "fetched_at", "_malformed", F.col("_t_id").alias("_id_text"),
         *[checks[n][0].cast(RAW_TYPES[n]).alias(n) for n in RAW_COLUMN_NAMES],
-        *[(fields[n].isNotNull() & ~F.is_variant_null(fields[n]) & ~checks[n][1]).alias(f"_bad_{n}")
-          for n in RAW_COLUMN_NAMES],
-        *[fields[n].isNotNull().alias(f"_has_{n}") for n in RAW_COLUMN_NAMES],
+        *[(F.col(f"_t_{n}").isNotNull() & ~checks[n][1]).alias(f"_bad_{n}") for n in RAW_COLUMN_NAMES],
+        *[F.col(f"_has_{n}") for n in RAW_COLUMN_NAMES],
     )
     first_bad = F.coalesce(*[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n in RAW_COLUMN_NAMES])
     reason = (
@@ -102,13 +111,18 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         *POSITION, "fetched_at", "reason",
         F.when(F.col("reason") == "bad_value", first_bad).alias("field"),
         *[F.when(valid, F.col(n)).alias(n) for n in RAW_COLUMN_NAMES],
-        *[F.coalesce(valid & F.col(f"_has_{n}"), F.lit(False)).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
+        *[(valid & F.col(f"_has_{n}")).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
     )
 
 
+def distinct_positions(validated: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per landed position with the given columns of the validated records."""
+    return validated.select(*POSITION, *[c for c in columns if c not in POSITION]).dropDuplicates(POSITION)
+
+
 def quarantine(validated: DataFrame) -> DataFrame:
-    """Records that cannot be loaded: (run_id, page_no, row_no, reason, field)."""
-    return validated.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "field")
+    """Records that cannot be loaded, one row per position: (run_id, page_no, row_no, reason, field)."""
+    return distinct_positions(validated.where(F.col("reason").isNotNull()), ["reason", "field"])
 
 
 def valid_records(validated: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ def unknown_fields(feed: DataFrame) -> DataFrame:
     known = F.array(*[F.lit(n) for n in RAW_COLUMN_NAMES])
     keys = F.array_distinct(F.json_object_keys(F.col("record")))
     return (
-        feed.where(F.col("record").rlike(r"\A\s*\{") & F.expr("try_parse_json(record)").isNotNull())
+        feed.where(record_map().isNotNull())
         .select("run_id", F.explode(F.array_except(keys, known)).alias("field"))
         .groupBy("run_id", "field")
         .agg(F.count(F.lit(1)).alias("rows"))

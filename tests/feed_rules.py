@@ -18,13 +18,6 @@ DEC = re.compile(r"-?[0-9]+(\.[0-9]{0,4})?")
 TS = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?")
 
 
-def _reject_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def parse_ts(text: str):
     m = TS.fullmatch(text)
     if not m:
@@ -67,7 +60,7 @@ def convert(dtype: str, value):
 def validate(record: str):
     """(reason, field, converted dict or None, keys present)."""
     try:
-        obj = json.loads(record, object_pairs_hook=_reject_duplicates)
+        obj = json.loads(record)
     except (ValueError, TypeError):
         return "malformed_json", None, None, set()
     if not isinstance(obj, dict):

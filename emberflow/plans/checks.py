@@ -22,10 +22,14 @@ from emberflow.operators.quality import (
     primary_key_violations,
 )
 from emberflow.plans.dimensions import (
+    ACTION_DIM_SQL,
+    CALENDAR_DIM_SQL,
     CALENDAR_END,
     CALENDAR_START,
+    FACTOR_DIM_SQL,
     INCIDENT_FACT_SQL,
     LOCATION_DIM_SQL,
+    SITUATION_DIM_SQL,
     action_dim,
     calendar_dim,
     factor_dim,
@@ -33,7 +37,7 @@ from emberflow.plans.dimensions import (
     location_dim,
     situation_dim,
 )
-from emberflow.plans.staging import STAGED_CODE_PAIRS_SQL, coded_pairs, stage
+from emberflow.plans.staging import STAGED_CODE_PAIRS_SQL, STAGED_INCIDENTS_SQL, coded_pairs, stage
 from emberflow.sources.tables import read_incidents
 
 
@@ -298,3 +302,68 @@ UNION ALL
 SELECT id, 'incident_date', strftime(incident_date, '%Y-%m-%d') FROM fact
 WHERE incident_date < DATE '{CALENDAR_START}' OR incident_date > DATE '{CALENDAR_END}'
 """
+
+_STAGED = f"staged AS ({STAGED_INCIDENTS_SQL})"
+_DIMS = (
+    f"{_STAGED}, actions AS ({ACTION_DIM_SQL}), factors AS ({FACTOR_DIM_SQL}), situations AS ({SITUATION_DIM_SQL})"
+)
+
+# DuckDB SQL of the uniqueness check.
+CHECK_UNIQUE_SQL = f"""
+WITH {_DIMS}
+SELECT 'staging' AS relation, CAST(id AS VARCHAR) AS value, count(*) AS occurrences FROM staged
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'actions', CAST(id AS VARCHAR), count(*) FROM actions WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'factors', CAST(id AS VARCHAR), count(*) FROM factors WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'situations', CAST(id AS VARCHAR), count(*) FROM situations WHERE id IS NOT NULL GROUP BY id
+HAVING count(*) > 1
+"""
+
+# DuckDB SQL of the not-null check.
+CHECK_NOT_NULL_SQL = f"""
+WITH {_DIMS}, n AS (
+  SELECT 'staging' AS relation, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM staged
+  UNION ALL SELECT 'actions', count(*) FILTER (WHERE id IS NULL) FROM actions
+  UNION ALL SELECT 'factors', count(*) FILTER (WHERE id IS NULL) FROM factors
+  UNION ALL SELECT 'situations', count(*) FILTER (WHERE id IS NULL) FROM situations)
+SELECT relation, null_rows, null_rows = 0 AS passed FROM n
+"""
+
+# DuckDB SQL of the primary-key check.
+CHECK_PRIMARY_KEYS_SQL = f"""
+WITH loc AS ({LOCATION_DIM_SQL}), cal AS ({CALENDAR_DIM_SQL})
+SELECT 'locations' AS relation, 'duplicate' AS problem, id AS key_value, count(*) AS occurrences FROM loc
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'locations', 'null', NULL, count(*) FROM loc WHERE id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'time', 'duplicate', strftime(date_day, '%Y-%m-%d'), count(*) FROM cal
+WHERE date_day IS NOT NULL GROUP BY date_day HAVING count(*) > 1
+UNION ALL SELECT 'time', 'null', NULL, count(*) FROM cal WHERE date_day IS NULL HAVING count(*) > 0
+"""
+
+# DuckDB SQL of the twelve declared checks.
+QUALITY_GATE_SQL = f"""
+WITH {_DIMS}, loc AS ({LOCATION_DIM_SQL}), cal AS ({CALENDAR_DIM_SQL}), fact AS ({INCIDENT_FACT_SQL}),
+f AS (
+  SELECT 'staging.id.unique' AS check_name,
+         (SELECT count(*) FROM (SELECT id FROM staged WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'staging.id.not_null', (SELECT count(*) FROM staged WHERE id IS NULL)
+  UNION ALL SELECT 'actions.id.unique',
+         (SELECT count(*) FROM (SELECT id FROM actions WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'actions.id.not_null', (SELECT count(*) FROM actions WHERE id IS NULL)
+  UNION ALL SELECT 'factors.id.unique',
+         (SELECT count(*) FROM (SELECT id FROM factors WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'factors.id.not_null', (SELECT count(*) FROM factors WHERE id IS NULL)
+  UNION ALL SELECT 'situations.id.unique',
+         (SELECT count(*) FROM (SELECT id FROM situations WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'situations.id.not_null', (SELECT count(*) FROM situations WHERE id IS NULL)
+  UNION ALL SELECT 'locations.id.primary_key',
+         (SELECT count(*) FROM (SELECT id FROM loc WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+         + (SELECT count(*) FROM loc WHERE id IS NULL)
+  UNION ALL SELECT 'time.date_day.primary_key',
+         (SELECT count(*) FROM (SELECT date_day FROM cal GROUP BY date_day HAVING count(*) > 1))
+  UNION ALL SELECT 'incidents.location_id.foreign_key',
+         (SELECT count(*) FROM fact WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT id FROM loc))
+  UNION ALL SELECT 'incidents.incident_date.foreign_key',
+         (SELECT count(*) FROM fact WHERE incident_date IS NOT NULL AND incident_date NOT IN (SELECT date_day FROM cal)))
+SELECT check_name, failures, failures = 0 AS passed FROM f
+"""

@@ -137,8 +137,8 @@ def _code_dim_sql(slots: list[str], label: str) -> str:
     arms = " UNION ".join(f"SELECT {s}_id AS code, {s} AS label FROM staged" for s in slots)
     return (
         f"WITH staged AS ({STAGED_INCIDENTS_SQL}), pairs AS ({arms}) "
-        f"SELECT DISTINCT CAST(code AS INTEGER) AS id, label AS {label} FROM pairs "
-        f"WHERE regexp_full_match(code, '-?[0-9]+')"
+        f"SELECT DISTINCT CAST(CASE WHEN regexp_full_match(code, '-?[0-9]+') THEN code END AS INTEGER) AS id, "
+        f"label AS {label} FROM pairs WHERE regexp_full_match(code, '-?[0-9]+')"
     )
 
 

@@ -269,3 +269,17 @@ def incident_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = incident_versions(stored, validated_feed(read_feed(spark, tables_dir)))
     out = new_run_dir(spark, "incident-history")
     return write_table(history, os.path.join(out, "incident_history"))
+
+
+# DuckDB SQL of duplicate deliveries per run over a view named incident_feed.
+DUPLICATE_DELIVERIES_SQL = """
+WITH r AS (SELECT run_id, count(*) AS landed, count(*) - count(DISTINCT (page_no, row_no)) AS repeated_landings
+           FROM incident_feed GROUP BY run_id),
+p AS (SELECT DISTINCT run_id, record FROM incident_feed),
+f AS (SELECT record, min(run_id) AS first_run FROM p GROUP BY record),
+d AS (SELECT p.run_id, count(*) AS distinct_records, count(*) FILTER (WHERE p.run_id > f.first_run) AS redelivered
+      FROM p JOIN f USING (record) GROUP BY p.run_id)
+SELECT r.run_id, landed, repeated_landings, coalesce(distinct_records, 0) AS distinct_records,
+       coalesce(redelivered, 0) AS redelivered
+FROM r LEFT JOIN d USING (run_id)
+"""

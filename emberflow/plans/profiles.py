@@ -20,7 +20,7 @@ from emberflow.functions.text import normal_form, timestamp_text
 from emberflow.operators.ranking import global_row_number
 from emberflow.plans.dimensions import CALENDAR_END, CALENDAR_START, calendar_dim, incident_fact, location_dim
 from emberflow.plans.marts import PERSONNEL, UNITS
-from emberflow.plans.staging import stage
+from emberflow.plans.staging import STAGED_INCIDENTS_SQL, stage
 from emberflow.schema import CASUALTY_COLUMNS, CURRENT_STATE_COLUMNS, LOCATION_ATTRIBUTES
 from emberflow.sources.tables import read_incidents
 
@@ -594,3 +594,77 @@ CHANGES_SINCE_CURSOR_SQL = (
     f"SELECT {', '.join(CURRENT_STATE_COLUMNS)} FROM incidents "
     f"WHERE data_loaded_at > TIMESTAMP '{DEFAULT_CURSOR.replace('T', ' ')}'"
 )
+
+_STAGED = f"staged AS ({STAGED_INCIDENTS_SQL})"
+
+# DuckDB SQL of incident durations per situation code.
+INCIDENT_DURATION_BY_SITUATION_SQL = f"""
+WITH {_STAGED}, d AS (SELECT primary_situation_id AS code,
+       CASE WHEN close_dttm >= alarm_dttm THEN date_diff('microsecond', alarm_dttm, close_dttm) END AS us FROM staged)
+SELECT code, count(*) AS incidents, count(us) AS timed,
+       {_duck_round('sum(us)', 'count(us) * 60000000', 2)} AS mean_minutes,
+       {_duck_round('max(us)', '60000000', 2)} AS max_minutes
+FROM d GROUP BY code
+"""
+
+# DuckDB SQL of losses per property use code.
+LOSS_BY_PROPERTY_USE_SQL = f"""
+WITH {_STAGED}, g AS (SELECT property_use_id AS code, count(*) AS incidents,
+       count(CASE WHEN estimated_property_loss IS NOT NULL OR estimated_contents_loss IS NOT NULL THEN 1 END) AS with_loss,
+       sum({_LOSS}) AS total_loss FROM staged GROUP BY property_use_id)
+SELECT *, {_duck_round('CAST(total_loss * 10000 AS HUGEINT)', 'with_loss * 10000', 2)} AS avg_loss FROM g
+"""
+
+# DuckDB SQL of casualty outcomes by detector codes.
+DETECTOR_EFFECTIVENESS_SQL = f"""
+WITH {_STAGED}, g AS (SELECT detectors_present_id AS detectors_present, detector_effectiveness_id AS detector_effectiveness,
+       count(*) AS incidents,
+       count(CASE WHEN greatest(coalesce(fire_fatalities, 0), coalesce(fire_injuries, 0), coalesce(civilian_fatalities, 0),
+                                coalesce(civilian_injuries, 0)) > 0 THEN 1 END) AS casualty_incidents,
+       sum({_CAS}) AS casualties
+       FROM staged WHERE detectors_present_id IS NOT NULL GROUP BY 1, 2)
+SELECT *, {_duck_round('casualty_incidents * 100', 'incidents', 2)} AS casualty_rate_pct FROM g
+"""
+
+# DuckDB SQL of sprinkler performance.
+SPRINKLER_PERFORMANCE_SQL = f"""
+WITH {_STAGED}
+SELECT automatic_extinguishing_system_present_id AS system_present,
+       automatic_extinguishing_sytem_perfomance_id AS performance, count(*) AS incidents,
+       {_duck_round(f'CAST(sum({_LOSS}) * 10000 AS HUGEINT)', 'count(*) * 10000', 2)} AS avg_loss,
+       sum(coalesce(number_of_floors_with_heavy_damage, 0) + coalesce(number_of_floors_with_extreme_damage, 0)) AS heavy_floors,
+       {_duck_round('sum(number_of_sprinkler_heads_operating)', 'count(number_of_sprinkler_heads_operating)', 2)} AS avg_heads
+FROM staged WHERE automatic_extinguishing_system_present_id IS NOT NULL GROUP BY 1, 2
+"""
+
+# DuckDB SQL of ignition causes per year.
+IGNITION_CAUSE_BY_YEAR_SQL = f"""
+WITH {_STAGED}, g AS (SELECT year(incident_date) AS year, ignition_cause_id AS code, count(*) AS incidents,
+       sum({_LOSS}) AS total_loss, sum({_CAS}) AS casualties
+       FROM staged WHERE ignition_cause_id IS NOT NULL AND incident_date IS NOT NULL GROUP BY 1, 2)
+SELECT *, {_duck_round('incidents * 100', 'sum(incidents) OVER (PARTITION BY year)', 2)} AS share_pct FROM g
+"""
+
+# DuckDB SQL of geolocation coverage per neighborhood.
+COORDINATE_COVERAGE_SQL = f"""
+WITH {_STAGED}, r AS (SELECT s.neighborhood_district,
+       CASE WHEN i.point IS NULL THEN 'no_point' WHEN s.latitude IS NULL OR s.longitude IS NULL THEN 'unusable'
+            WHEN s.latitude = 0 AND s.longitude = 0 THEN 'zero' ELSE 'located' END AS st
+       FROM staged s JOIN incidents i ON s.id = i.id),
+g AS (SELECT neighborhood_district, count(*) AS incidents, count(CASE WHEN st = 'no_point' THEN 1 END) AS no_point,
+      count(CASE WHEN st = 'unusable' THEN 1 END) AS unusable, count(CASE WHEN st = 'zero' THEN 1 END) AS zero,
+      count(CASE WHEN st = 'located' THEN 1 END) AS located FROM r GROUP BY neighborhood_district)
+SELECT *, {_duck_round('located * 100', 'incidents', 2)} AS pct_located FROM g
+"""
+
+# DuckDB SQL of the zero-filled daily series.
+DAILY_INCIDENT_COUNTS_SQL = f"""
+WITH c AS (SELECT incident_date AS d, count(*) AS n FROM incidents
+           WHERE incident_date BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}' GROUP BY 1),
+s AS (SELECT CAST(x AS DATE) AS date_day FROM range((SELECT min(d) FROM c), (SELECT max(d) FROM c) + INTERVAL 1 DAY,
+      INTERVAL 1 DAY) t(x)),
+z AS (SELECT s.date_day, coalesce(c.n, 0) AS incidents FROM s LEFT JOIN c ON s.date_day = c.d)
+SELECT date_day, incidents,
+       {_duck_round('sum(incidents) OVER w', 'count(*) OVER w', 2)} AS avg_7d
+FROM z WINDOW w AS (ORDER BY date_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberflow.plans import checks, dimensions, marts, profiles, reports, staging
+from emberflow.plans import checks, dimensions, ingest, marts, profiles, reports, staging, warehouse
 from oracle import assert_same
 
 CASES = [
@@ -37,6 +37,18 @@ CASES = [
     (profiles.exposure_groups_job, profiles.EXPOSURE_GROUPS_SQL),
     (profiles.raw_cursor_job, profiles.RAW_CURSOR_SQL),
     (profiles.changes_since_cursor_job, profiles.CHANGES_SINCE_CURSOR_SQL),
+    (profiles.incident_duration_by_situation_job, profiles.INCIDENT_DURATION_BY_SITUATION_SQL),
+    (profiles.loss_by_property_use_job, profiles.LOSS_BY_PROPERTY_USE_SQL),
+    (profiles.detector_effectiveness_job, profiles.DETECTOR_EFFECTIVENESS_SQL),
+    (profiles.sprinkler_performance_job, profiles.SPRINKLER_PERFORMANCE_SQL),
+    (profiles.ignition_cause_by_year_job, profiles.IGNITION_CAUSE_BY_YEAR_SQL),
+    (profiles.coordinate_coverage_job, profiles.COORDINATE_COVERAGE_SQL),
+    (profiles.daily_incident_counts_job, profiles.DAILY_INCIDENT_COUNTS_SQL),
+    (checks.check_unique_job, checks.CHECK_UNIQUE_SQL),
+    (checks.check_not_null_job, checks.CHECK_NOT_NULL_SQL),
+    (checks.check_primary_keys_job, checks.CHECK_PRIMARY_KEYS_SQL),
+    (warehouse.quality_gate_job, checks.QUALITY_GATE_SQL),
+    (ingest.duplicate_deliveries_job, ingest.DUPLICATE_DELIVERIES_SQL),
 ]
 
 

@@ -18,7 +18,15 @@ from emberflow.functions.geo import latitude, longitude, point_coordinates
 from emberflow.functions.numeric import LOSS_SCALE, mean, rounded_ratio, strict_sum, total_loss, zero_sum
 from emberflow.functions.text import normal_form, timestamp_text
 from emberflow.operators.ranking import global_row_number
-from emberflow.plans.dimensions import CALENDAR_END, CALENDAR_START, calendar_dim, incident_fact, location_dim
+from emberflow.plans.dimensions import (
+    CALENDAR_END,
+    CALENDAR_START,
+    INCIDENT_FACT_SQL,
+    LOCATION_DIM_SQL,
+    calendar_dim,
+    incident_fact,
+    location_dim,
+)
 from emberflow.plans.marts import PERSONNEL, UNITS
 from emberflow.plans.staging import STAGED_INCIDENTS_SQL, stage
 from emberflow.schema import CASUALTY_COLUMNS, CURRENT_STATE_COLUMNS, LOCATION_ATTRIBUTES
@@ -668,3 +676,31 @@ SELECT date_day, incidents,
        {_duck_round('sum(incidents) OVER w', 'count(*) OVER w', 2)} AS avg_7d
 FROM z WINDOW w AS (ORDER BY date_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+# DuckDB SQL of place names written in several ways.
+NAME_VARIANTS_SQL = """
+WITH v AS (SELECT 'city' AS column_name, city AS value FROM incidents
+           UNION ALL SELECT 'battalion', battalion FROM incidents
+           UNION ALL SELECT 'neighborhood_district', neighborhood_district FROM incidents),
+d AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, lower(regexp_replace(trim(nfc_normalize(value)), '\\s+', ' ', 'g')) AS normal_form FROM d)
+SELECT column_name, normal_form, list_sort(list(value)) AS variants, sum(n) AS rows
+FROM f GROUP BY column_name, normal_form HAVING count(*) > 1
+"""
+
+
+def _varies(attr: str) -> str:
+    return f"CASE WHEN count(DISTINCT {attr}) + CAST(bool_or({attr} IS NULL) AS INT) > 1 THEN '{attr}' END"
+
+
+# DuckDB SQL of location attribute drift per address.
+LOCATION_ATTRIBUTE_DRIFT_SQL = f"""
+WITH loc AS ({LOCATION_DIM_SQL}), fact AS ({INCIDENT_FACT_SQL}),
+a AS (SELECT address, count(DISTINCT id) AS members,
+             list_filter([{', '.join(_varies(x) for x in sorted(DRIFT_ATTRIBUTES))}], lambda x: x IS NOT NULL) AS varying
+      FROM loc WHERE address IS NOT NULL GROUP BY address HAVING count(DISTINCT id) >= 2),
+k AS (SELECT DISTINCT address, id FROM loc WHERE address IS NOT NULL),
+n AS (SELECT location_id AS id, count(*) AS n FROM fact GROUP BY location_id),
+r AS (SELECT k.address, coalesce(sum(n.n), 0) AS fact_rows FROM k LEFT JOIN n ON k.id = n.id GROUP BY k.address)
+SELECT a.address, a.members, a.varying, r.fact_rows FROM a JOIN r USING (address)
+"""

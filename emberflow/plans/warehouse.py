@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.plans.checks import StarSchema, quality_gate
-from emberflow.plans.dimensions import calendar_days
+from emberflow.plans.dimensions import ACTION_DIM_SQL, CALENDAR_DIM_SQL, LOCATION_DIM_SQL, calendar_days
 from emberflow.plans.ingest import load_feed, write_table
 from emberflow.plans.marts import battalion_summary, monthly_summary, neighborhood_risk, seasonal_patterns
 from emberflow.sources.tables import read_feed, read_incidents
@@ -191,3 +191,11 @@ def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "quality-gate")
     return write_table(results.withColumn("checked_at", F.current_timestamp()),
                        os.path.join(out, "check_results")).drop("checked_at")
+
+
+# DuckDB SQL of the row counts publish_core_dimensions stores.
+PUBLISH_CORE_DIMENSIONS_SQL = f"""
+SELECT 'core.actions' AS table_name, (SELECT count(*) FROM ({ACTION_DIM_SQL})) AS row_count
+UNION ALL SELECT 'core.locations', (SELECT count(*) FROM ({LOCATION_DIM_SQL}))
+UNION ALL SELECT 'core.time', (SELECT count(*) FROM ({CALENDAR_DIM_SQL}))
+"""

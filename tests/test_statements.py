@@ -49,6 +49,8 @@ CASES = [
     (checks.check_primary_keys_job, checks.CHECK_PRIMARY_KEYS_SQL),
     (warehouse.quality_gate_job, checks.QUALITY_GATE_SQL),
     (ingest.duplicate_deliveries_job, ingest.DUPLICATE_DELIVERIES_SQL),
+    (profiles.name_variants_job, profiles.NAME_VARIANTS_SQL),
+    (profiles.location_attribute_drift_job, profiles.LOCATION_ATTRIBUTE_DRIFT_SQL),
 ]
 
 

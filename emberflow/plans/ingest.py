@@ -22,7 +22,14 @@ from emberflow.operators.upsert import upsert_batches, upsert_history
 from emberflow.plans.dimensions import incident_fact
 from emberflow.plans.staging import stage
 from emberflow.schema import CURRENT_STATE_COLUMNS, FACT_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
-from emberflow.sources.feed import distinct_positions, quarantine, unknown_fields, valid_records, validate_feed
+from emberflow.sources.feed import (
+    FEED_REASONS_SQL,
+    distinct_positions,
+    quarantine,
+    unknown_fields,
+    valid_records,
+    validate_feed,
+)
 from emberflow.sources.tables import read_feed, read_fetch_log, read_incidents
 from emberflow.storage import cut_lineage, new_run_dir
 
@@ -283,3 +290,35 @@ SELECT r.run_id, landed, repeated_landings, coalesce(distinct_records, 0) AS dis
        coalesce(redelivered, 0) AS redelivered
 FROM r LEFT JOIN d USING (run_id)
 """
+
+_VALID = f"""valid AS (SELECT run_id, page_no, row_no, json_extract_string(record, '$.id') AS id,
+       CAST(TRY_CAST(replace(json_extract_string(record, '$.incident_date'), 'T', ' ') AS TIMESTAMP) AS DATE) AS incident_date,
+       TRY_CAST(replace(json_extract_string(record, '$.data_loaded_at'), 'T', ' ') AS TIMESTAMP) AS data_loaded_at
+       FROM ({FEED_REASONS_SQL}) WHERE reason IS NULL)"""
+
+# DuckDB SQL of the lag profile over a view named incident_feed.
+FEED_LAG_PROFILE_SQL = f"""
+WITH {_VALID}, b AS (SELECT run_id, id, date_diff('day', incident_date, CAST(data_loaded_at AS DATE)) AS lag FROM valid)
+SELECT run_id, CASE WHEN lag IS NULL THEN 'no_date' WHEN lag < 0 THEN 'negative' WHEN lag <= 1 THEN '0-1'
+                    WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 365 THEN '31-365'
+                    ELSE 'over_365' END AS bucket,
+       count(*) AS records, count(DISTINCT id) AS distinct_ids
+FROM b GROUP BY ALL
+"""
+
+# DuckDB SQL of the per-run ledger over views fetch_log, incident_feed and incidents.
+FEED_RUN_LEDGER_SQL = f"""
+WITH {_VALID}, r AS (SELECT * FROM ({FEED_REASONS_SQL})),
+landed AS (SELECT run_id, count(*) AS landed FROM incident_feed GROUP BY run_id),
+pos AS (SELECT run_id, count(*) AS positions, count(*) FILTER (WHERE reason IS NULL) AS valid,
+        count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined FROM r GROUP BY run_id),
+ids AS (SELECT run_id, count(DISTINCT id) AS distinct_ids, max(data_loaded_at) AS max_loaded_at FROM valid GROUP BY run_id),
+firsts AS (SELECT id, min(run_id) AS run_id FROM valid GROUP BY id),
+new AS (SELECT run_id, count(*) AS new_ids FROM firsts WHERE id NOT IN (SELECT id FROM incidents) GROUP BY run_id)
+SELECT f.run_id, f.status, coalesce(landed, 0) AS landed, coalesce(positions, 0) AS positions,
+       coalesce(valid, 0) AS valid, coalesce(quarantined, 0) AS quarantined,
+       coalesce(distinct_ids, 0) AS distinct_ids, coalesce(new_ids, 0) AS new_ids, max_loaded_at,
+       TRY_CAST(replace(f.cursor_to, 'T', ' ') AS TIMESTAMP) AS cursor_to
+FROM fetch_log f LEFT JOIN landed USING (run_id) LEFT JOIN pos USING (run_id) LEFT JOIN ids USING (run_id)
+LEFT JOIN new USING (run_id)
+"""

@@ -166,3 +166,55 @@ def read_json_pages(spark, path: str) -> DataFrame:
         "fetched_at",
         F.posexplode(F.from_json("value", "array<string>")).alias("row_no", "record"),
     ).select("run_id", "page_no", F.col("row_no").cast("int"), "fetched_at", "record")
+
+
+def _duck_field_ok(name: str, dtype: str) -> str:
+    """DuckDB condition: the present, non-null value of ``name`` converts to its column type."""
+    path = f"'$.\"{name}\"'"
+    kind = f"json_type(record, {path})"
+    text = f"json_extract_string(record, {path})"
+    if name == "point":
+        return f"{kind} = 'OBJECT'"
+    if dtype == "string":
+        return f"{kind} NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN')"
+    if dtype == "int":
+        return f"(regexp_full_match({text}, '-?[0-9]+') AND TRY_CAST({text} AS INTEGER) IS NOT NULL)"
+    if dtype.startswith("decimal"):
+        return f"(regexp_full_match({text}, '-?[0-9]+(\\.[0-9]{{0,4}})?') AND TRY_CAST({text} AS DECIMAL(18,4)) IS NOT NULL)"
+    return (f"(regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')"
+            f" AND TRY_CAST(replace({text}, 'T', ' ') AS TIMESTAMP) IS NOT NULL)")
+
+
+def _duck_reason_sql() -> str:
+    present = "json_type(record, '$.\"{n}\"') NOT IN ('NULL')"
+    first_bad = " ".join(
+        f"WHEN {present.format(n=n)} AND NOT {_duck_field_ok(n, t)} THEN '{n}'" for n, t in RAW_TYPES.items()
+    )
+    id_text = "json_extract_string(record, '$.id')"
+    return f"""
+SELECT run_id, page_no, row_no, fetched_at, record,
+       CASE WHEN NOT coalesce(json_valid(record), false) OR json_type(record) <> 'OBJECT' THEN 'malformed_json'
+            WHEN {id_text} IS NULL OR regexp_full_match({id_text}, '\\s*') THEN 'missing_id'
+            WHEN (CASE {first_bad} END) IS NOT NULL THEN 'bad_value' END AS reason,
+       CASE WHEN coalesce(json_valid(record), false) AND json_type(record) = 'OBJECT'
+            THEN (CASE {first_bad} END) END AS first_bad
+FROM (SELECT DISTINCT run_id, page_no, row_no, fetched_at, record FROM incident_feed)
+"""
+
+
+# DuckDB SQL: each distinct landed position with its validation reason (NULL when valid).
+FEED_REASONS_SQL = _duck_reason_sql()
+
+# DuckDB SQL of the quarantine over a view named incident_feed.
+FEED_QUARANTINE_SQL = f"""
+SELECT run_id, page_no, row_no, reason, CASE WHEN reason = 'bad_value' THEN first_bad END AS field
+FROM ({FEED_REASONS_SQL}) WHERE reason IS NOT NULL
+"""
+
+# DuckDB SQL of keys outside the incident schema per run.
+FEED_UNKNOWN_FIELDS_SQL = f"""
+WITH k AS (SELECT run_id, unnest(list_distinct(json_keys(record))) AS field FROM incident_feed
+           WHERE coalesce(json_valid(record), false) AND json_type(record) = 'OBJECT')
+SELECT run_id, field, count(*) AS rows FROM k
+WHERE field NOT IN ({', '.join(repr(n) for n in RAW_COLUMN_NAMES)}) GROUP BY run_id, field
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from emberflow.plans import checks, dimensions, ingest, marts, profiles, reports, staging, warehouse
+from emberflow.sources import feed
 from oracle import assert_same
 
 CASES = [
@@ -51,6 +52,10 @@ CASES = [
     (ingest.duplicate_deliveries_job, ingest.DUPLICATE_DELIVERIES_SQL),
     (profiles.name_variants_job, profiles.NAME_VARIANTS_SQL),
     (profiles.location_attribute_drift_job, profiles.LOCATION_ATTRIBUTE_DRIFT_SQL),
+    (ingest.feed_quarantine_job, feed.FEED_QUARANTINE_SQL),
+    (ingest.feed_unknown_fields_job, feed.FEED_UNKNOWN_FIELDS_SQL),
+    (ingest.feed_lag_profile_job, ingest.FEED_LAG_PROFILE_SQL),
+    (ingest.feed_run_ledger_job, ingest.FEED_RUN_LEDGER_SQL),
 ]
 
 

@@ -86,17 +86,20 @@ def load_feed(spark: SparkSession, current: DataFrame | None, feed: DataFrame, o
     return LoadResult(raw, cursor, quarantined, changed=True)
 
 
-def high_water_mark(target: DataFrame) -> DataFrame:
-    """One row: the target's greatest non-NULL load stamp, or 1900-01-01 when it has none."""
-    return target.agg(F.coalesce(F.max("data_loaded_at"), F.lit(EMPTY_HIGH_WATER).cast("timestamp_ntz")).alias("_mark"))
+def high_water_mark(target: DataFrame) -> dt.datetime:
+    """The target's greatest non-NULL load stamp, or 1900-01-01 when it has none (one aggregate)."""
+    mark = target.agg(F.max("data_loaded_at")).first()[0]
+    return EMPTY_HIGH_WATER if mark is None else mark
 
 
 def since_high_water(source: DataFrame, target: DataFrame) -> DataFrame:
     """Source rows stamped at or after the target's high-water mark (NULL stamps dropped).
 
-    The mark is a one-row aggregate joined to every source row.
+    The mark is read once and applied as a literal filter, which Spark pushes
+    into the source scan.
     """
-    return source.join(F.broadcast(high_water_mark(target)), F.col("data_loaded_at") >= F.col("_mark")).drop("_mark")
+    mark = high_water_mark(target)
+    return source.where(F.col("data_loaded_at") >= F.lit(mark).cast("timestamp_ntz"))
 
 
 def merge_incremental(source: DataFrame, target: DataFrame | None, key: str = "id") -> DataFrame:

@@ -253,12 +253,10 @@ def daily_incident_counts(spark: SparkSession, raw: DataFrame, start: dt.date =
         raw.where(d.between(F.lit(start), F.lit(end)))
         .groupBy(d.alias("date_day")).agg(_count().alias("incidents"))
     )
-    span = per_day.agg(F.min("date_day").alias("lo"), F.max("date_day").alias("hi"))
-    days = (
-        calendar_dim(spark, start, end).select("date_day")
-        .join(F.broadcast(span), F.col("date_day").between(F.col("lo"), F.col("hi")))
-        .select("date_day")
-    )
+    lo, hi = per_day.agg(F.min("date_day"), F.max("date_day")).first()
+    if lo is None:
+        return spark.createDataFrame([], "date_day date, incidents bigint, avg_7d decimal(38,2)")
+    days = calendar_dim(spark, lo, hi).select("date_day")
     series = days.join(per_day, "date_day", "left").select(
         "date_day", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"))
     day_no = F.datediff(F.col("date_day"), F.lit(start))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.schema import FEED_SCHEMA
-from emberflow.sources.feed import POSITION, validate_feed
+from emberflow.sources.feed import FEED_REASONS_SQL, POSITION, validate_feed
 
 def _hour():
     """Start of the arrival hour of a landed row."""
@@ -92,3 +92,21 @@ def current_hourly(spark: SparkSession, state: ArrivalState) -> DataFrame:
     rows = spark.read.parquet(state.hourly)
     latest = rows.groupBy("window_start").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("window_start", "epoch")]), "epoch").alias("r"))
     return latest.select("window_start", "r.*")
+
+
+def _hourly_arrivals_sql() -> str:
+    return f"""
+WITH r AS ({FEED_REASONS_SQL}),
+l AS (SELECT date_trunc('hour', fetched_at) AS window_start, count(*) AS landed FROM incident_feed GROUP BY 1),
+p AS (SELECT date_trunc('hour', fetched_at) AS window_start, count(*) FILTER (WHERE reason IS NULL) AS valid,
+      count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+      count(DISTINCT CASE WHEN reason IS NULL THEN json_extract_string(record, '$.id') END) AS distinct_ids
+      FROM r GROUP BY 1)
+SELECT window_start, landed, coalesce(valid, 0) AS valid, coalesce(quarantined, 0) AS quarantined,
+       coalesce(distinct_ids, 0) AS distinct_ids
+FROM l LEFT JOIN p USING (window_start)
+"""
+
+
+# DuckDB SQL of the hourly arrival figures over a view named incident_feed.
+FEED_HOURLY_ARRIVALS_SQL = _hourly_arrivals_sql()

@@ -18,14 +18,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which then also runs every per-row expression fused into that stage
+    (JSON parsing, code splitting, hashing). Such an input is small by
+    construction, so a round-robin repartition across the cores is cheap;
+    a large input has plenty of splits and is returned unchanged. Column
+    pruning still reaches the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw incident table: one row per id, 66 columns."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, "incidents"))
+    return spread_small_input(spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, "incidents")))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed rows: (run_id, page_no, row_no, fetched_at, record)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(tables_dir, "incident_feed"))
+    return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(table_path(tables_dir, "incident_feed")))
 
 
 def read_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def combine_measures(partials: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _casualty_rate(m: DataFrame) -> Column:
+def _casualty_rate() -> Column:
     return rounded_ratio((F.col("deaths") + F.col("injuries")) * 100, F.col("n"), 2)
 
 
@@ -111,7 +111,7 @@ def battalion_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
         F.col("alarms_max").alias("max_alarms"),
         rounded_ratio("alarms_sum", "alarms_n", 2).alias("avg_alarms_per_incident"),
         _loss_per_incident().alias("avg_loss_per_incident"),
-        _casualty_rate(m).alias("casualty_rate_percent"),
+        _casualty_rate().alias("casualty_rate_percent"),
     )
 
 
@@ -144,7 +144,7 @@ def neighborhood_risk(fact: DataFrame, locations: DataFrame) -> DataFrame:
             F.round("loss", 2).cast("decimal(38,2)").alias("total_estimated_loss"),
             rounded_ratio("alarms_sum", "alarms_n", 2).alias("avg_severity_score"),
             _loss_per_incident().alias("avg_loss_per_incident"),
-            _casualty_rate(m).alias("casualty_rate_percent"),
+            _casualty_rate().alias("casualty_rate_percent"),
             F.row_number().over(by_volume).cast("long").alias("incident_rank"),
             F.row_number().over(by_casualty).cast("long").alias("casualty_rank"),
         )

@@ -283,15 +283,18 @@ SELECT year, month, month_name, sum(n) AS incident_count, sum(fatal) AS fatal_in
 FROM m GROUP BY year, month, month_name
 """
 
-# DuckDB SQL of the seasonal patterns.
-SEASONAL_PATTERNS_SQL = f"""
+# DuckDB SQL of the seasonal patterns, with the month number kept for ordering.
+SEASONAL_PATTERNS_WITH_MONTH_SQL = f"""
 WITH m AS ({_CALENDAR_MEASURES} GROUP BY c.quarter, c.month, c.month_name, c.is_weekend, c.year)
 , g AS (SELECT quarter, month, month_name, is_weekend, sum(n) AS n, sum(fatal) AS fatal,
         sum(units_sum) AS units_sum, sum(units_n) AS units_n, sum(loss) AS loss
         FROM m GROUP BY quarter, month, month_name, is_weekend)
-SELECT quarter, month_name, CASE WHEN is_weekend THEN 'weekend' ELSE 'weekday' END AS day_type,
+SELECT quarter, month_name, CASE WHEN is_weekend THEN 'weekend' ELSE 'weekday' END AS day_type, month,
        n AS incident_count, {duck_round('units_sum', 'units_n', 1)} AS avg_units_required,
        round(loss, 2) AS total_loss, fatal AS fatal_incidents,
        {duck_loss_round('loss', 'n', 2)} AS avg_loss_per_incident
 FROM g
 """
+
+# DuckDB SQL of the seasonal patterns.
+SEASONAL_PATTERNS_SQL = f"SELECT * EXCLUDE (month) FROM ({SEASONAL_PATTERNS_WITH_MONTH_SQL})"

@@ -16,6 +16,7 @@ from emberflow.plans.marts import (
     BATTALION_SUMMARY_SQL,
     MONTHLY_SUMMARY_SQL,
     NEIGHBORHOOD_RISK_SQL,
+    SEASONAL_PATTERNS_WITH_MONTH_SQL,
     battalion_summary,
     duck_round,
     monthly_summary,
@@ -130,3 +131,12 @@ SELECT month_name, incident_count, fatal_incidents, total_personnel_deployed,
        printf('%.2f', rate) || '%' AS fatality_rate_percent
 FROM m ORDER BY rate DESC, year, month LIMIT {TOP_K}
 """
+
+# DuckDB SQL of the seasonal peaks report (money printed from the rounded total).
+SEASONAL_PEAKS_SQL = f"""
+SELECT quarter, month_name, incident_count, avg_units_required,
+       CASE WHEN total_loss < 0 THEN '-' ELSE '' END || '$' || format('{{:,.2f}}', abs(CAST(total_loss AS DOUBLE)))
+       AS total_loss
+FROM ({SEASONAL_PATTERNS_WITH_MONTH_SQL})
+ORDER BY incident_count DESC, month, day_type LIMIT {TOP_K}
+"""

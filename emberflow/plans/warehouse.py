@@ -18,10 +18,26 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.plans.checks import StarSchema, quality_gate
-from emberflow.plans.dimensions import ACTION_DIM_SQL, CALENDAR_DIM_SQL, LOCATION_DIM_SQL, calendar_days
+from emberflow.plans.checks import QUALITY_GATE_SQL, StarSchema, quality_gate
+from emberflow.plans.dimensions import (
+    ACTION_DIM_SQL,
+    CALENDAR_DIM_SQL,
+    FACTOR_DIM_SQL,
+    LOCATION_DIM_SQL,
+    SITUATION_DIM_SQL,
+    calendar_days,
+)
 from emberflow.plans.ingest import load_feed, write_table
-from emberflow.plans.marts import battalion_summary, monthly_summary, neighborhood_risk, seasonal_patterns
+from emberflow.plans.marts import (
+    BATTALION_SUMMARY_SQL,
+    MONTHLY_SUMMARY_SQL,
+    NEIGHBORHOOD_RISK_SQL,
+    SEASONAL_PATTERNS_SQL,
+    battalion_summary,
+    monthly_summary,
+    neighborhood_risk,
+    seasonal_patterns,
+)
 from emberflow.sources.tables import read_feed, read_incidents
 from emberflow.storage import new_run_dir, shared_root
 
@@ -199,3 +215,38 @@ SELECT 'core.actions' AS table_name, (SELECT count(*) FROM ({ACTION_DIM_SQL})) A
 UNION ALL SELECT 'core.locations', (SELECT count(*) FROM ({LOCATION_DIM_SQL}))
 UNION ALL SELECT 'core.time', (SELECT count(*) FROM ({CALENDAR_DIM_SQL}))
 """
+
+
+def _warehouse_build_sql() -> str:
+    counts = {
+        "staging": "SELECT count(*) FROM incidents",
+        "actions": f"SELECT count(*) FROM ({ACTION_DIM_SQL})",
+        "factors": f"SELECT count(*) FROM ({FACTOR_DIM_SQL})",
+        "situations": f"SELECT count(*) FROM ({SITUATION_DIM_SQL})",
+        "locations": f"SELECT count(*) FROM ({LOCATION_DIM_SQL})",
+        "fact": "SELECT count(*) FROM incidents",
+        "calendar": f"SELECT count(*) FROM ({CALENDAR_DIM_SQL})",
+        "battalion_summary": f"SELECT count(*) FROM ({BATTALION_SUMMARY_SQL})",
+        "neighborhood_risk": f"SELECT count(*) FROM ({NEIGHBORHOOD_RISK_SQL})",
+        "monthly_summary": f"SELECT count(*) FROM ({MONTHLY_SUMMARY_SQL})",
+        "seasonal_patterns": f"SELECT count(*) FROM ({SEASONAL_PATTERNS_SQL})",
+    }
+    counts.update({f"core.{t}": counts[s] for t, s in
+                   (("actions", "actions"), ("locations", "locations"), ("time", "calendar"), ("incidents", "fact"))})
+    status: dict[str, str] = {}
+    for relation, inputs in RELATION_INPUTS.items():
+        ready = " AND ".join(f"({status[i]}) = 'passed'" for i in inputs) or "TRUE"
+        owned = ", ".join(f"'{c}'" for c in RELATION_CHECKS.get(relation, [])) or "''"
+        failed = f"coalesce((SELECT sum(failures) FROM gate WHERE check_name IN ({owned})), 0) > 0"
+        status[relation] = (f"CASE WHEN {ready} THEN CASE WHEN {failed} THEN 'failed' ELSE 'passed' END "
+                            f"ELSE 'skipped' END")
+    rows = " UNION ALL ".join(
+        f"SELECT '{r}' AS relation, {status[r]} AS status, "
+        f"CASE WHEN ({status[r]}) <> 'skipped' THEN ({counts[r]}) END AS row_count"
+        for r in RELATION_INPUTS
+    )
+    return f"WITH gate AS ({QUALITY_GATE_SQL}) {rows}"
+
+
+# DuckDB SQL of the build statuses over a view named incidents.
+WAREHOUSE_BUILD_SQL = _warehouse_build_sql()

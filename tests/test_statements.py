@@ -56,9 +56,14 @@ CASES = [
     (ingest.feed_unknown_fields_job, feed.FEED_UNKNOWN_FIELDS_SQL),
     (ingest.feed_lag_profile_job, ingest.FEED_LAG_PROFILE_SQL),
     (ingest.feed_run_ledger_job, ingest.FEED_RUN_LEDGER_SQL),
+    (warehouse.warehouse_build_job, warehouse.WAREHOUSE_BUILD_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_equals_statement(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_seasonal_peaks_in_order(spark, odd):
+    assert_same(reports.seasonal_peaks_job(spark, odd), reports.SEASONAL_PEAKS_SQL, odd, ordered=True)

@@ -8,15 +8,16 @@ versioned folders under a state root:
 - ``landed/epoch=N``: the micro-batch's records, validated (invalid ones keep
   their reason: the quarantine);
 - ``raw/epoch=N``: the raw table after micro-batch N;
-- ``versions/epoch=N``: which runs that table contains.
+- ``versions/epoch=N``: which runs that table contains, and which runs micro-batch N landed.
 
 A micro-batch may end in the middle of a run. Runs must apply whole, so each
 micro-batch starts again from the newest table that holds only runs before
 the earliest run it touches, and re-applies every landed record after that
-table's runs. Every output of micro-batch N is written under its own epoch,
-so replaying N after a failure overwrites the same folders with the same
-content: a replay is harmless and a crash before the checkpoint commit loses
-nothing. No watermark is used, so corrections of any age are applied.
+table's runs, reading only the epochs that landed such runs. Every output of
+micro-batch N is written under its own epoch, so replaying N after a failure
+overwrites the same folders with the same content: a replay is harmless and a
+crash before the checkpoint commit loses nothing. No watermark is used, so
+corrections of any age are applied.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from emberflow.plans.staging import stage
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import POSITION, valid_records, validate_feed
 
-VERSION_SCHEMA = "max_run bigint"
+VERSION_SCHEMA = "max_run bigint, landed_lo bigint, landed_hi bigint"
 
 
 def stream_source_path(path: str) -> str:
@@ -80,8 +81,9 @@ class FeedStreamState:
         return rows[-1]["epoch"] if rows else None
 
 
-def _landed_records(spark: SparkSession, state: FeedStreamState, upto_epoch: int) -> DataFrame:
-    landed = spark.read.parquet(state.landed).where(F.col("epoch") <= upto_epoch).drop("epoch")
+def _landed_records(spark: SparkSession, state: FeedStreamState, epochs: list[int]) -> DataFrame:
+    """Landed records of the given epochs, one row per position (partition pruning on epoch)."""
+    landed = spark.read.parquet(state.landed).where(F.col("epoch").isin(epochs)).drop("epoch")
     return landed.dropDuplicates(POSITION)
 
 
@@ -102,13 +104,15 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
     else:
         base = spark.read.schema(RAW_SCHEMA).parquet(base_path)
         after_run = None
-    records = valid_records(_landed_records(spark, state, epoch))
+    # Only epochs that landed a run after the base table's runs can hold records to apply.
+    epochs = [v["epoch"] for v in versions if after_run is None or v["landed_hi"] > after_run] + [epoch]
+    records = valid_records(_landed_records(spark, state, epochs))
     if after_run is not None:
         records = records.where(F.col("run_id") > after_run)
     new_state = upsert_batches(base, records, RAW_COLUMN_NAMES).select(*RAW_COLUMN_NAMES)
     new_state.write.mode("overwrite").parquet(state.raw_path(epoch))
     max_run = max([bounds["hi"]] + [v["max_run"] for v in versions if v["max_run"] is not None])
-    spark.createDataFrame([(max_run,)], VERSION_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame([(max_run, bounds["lo"], bounds["hi"])], VERSION_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(state.versions, f"epoch={epoch}"))
     if refresh_mart:
         raw = spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(epoch))

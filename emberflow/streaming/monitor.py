@@ -56,15 +56,25 @@ class ArrivalState:
 
 
 def _apply(spark: SparkSession, state: ArrivalState, batch: DataFrame, epoch: int) -> None:
+    """Log what micro-batch ``epoch`` saw, by hour, then recompute the hours it touched.
+
+    Logs are partitioned by epoch and hour, so the recomputation reads only
+    the touched hours' partitions, however long the stream has run.
+    """
     part = f"epoch={epoch}"
-    batch.groupBy(_hour().alias("window_start")).agg(F.count(F.lit(1)).alias("landed")) \
-        .write.mode("overwrite").parquet(os.path.join(state.landed, part))
-    validate_feed(batch).select(_hour().alias("window_start"), *POSITION, F.col("reason").isNull().alias("valid"), "id") \
-        .write.mode("overwrite").parquet(os.path.join(state.positions, part))
-    touched = spark.read.parquet(os.path.join(state.landed, part)).select("window_start").distinct()
-    upto = F.col("epoch") <= epoch
-    landed = spark.read.parquet(state.landed).where(upto).join(touched, "window_start", "left_semi")
-    positions = spark.read.parquet(state.positions).where(upto).join(touched, "window_start", "left_semi")
+    hour_key = F.date_format(_hour(), "yyyyMMddHH").alias("hour_key")
+    batch.groupBy(_hour().alias("window_start"), hour_key).agg(F.count(F.lit(1)).alias("landed")) \
+        .write.mode("overwrite").partitionBy("hour_key").parquet(os.path.join(state.landed, part))
+    validate_feed(batch).select(_hour().alias("window_start"), hour_key, *POSITION,
+                                F.col("reason").isNull().alias("valid"), "id") \
+        .write.mode("overwrite").partitionBy("hour_key").parquet(os.path.join(state.positions, part))
+    this_batch = spark.read.parquet(os.path.join(state.landed, part))
+    touched = [r.hour_key for r in this_batch.select("hour_key").distinct().collect()]
+    if not touched:
+        return
+    needed = (F.col("epoch") <= epoch) & F.col("hour_key").isin(touched)
+    landed = spark.read.parquet(state.landed).where(needed)
+    positions = spark.read.parquet(state.positions).where(needed)
     hourly_figures(landed, positions).write.mode("overwrite").parquet(os.path.join(state.hourly, part))
 
 

@@ -26,7 +26,7 @@ from emberflow.plans.dimensions import (
 )
 from emberflow.plans.staging import stage
 from emberflow.sources.tables import read_incidents
-from emberflow.storage import BROADCAST_ROW_LIMIT
+from emberflow.storage import BROADCAST_ROW_LIMIT, publish
 
 UNITS = ("suppression_units", "ems_units", "other_units")
 PERSONNEL = ("suppression_personnel", "ems_personnel", "other_personnel")
@@ -187,21 +187,26 @@ def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def battalion_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return battalion_summary(*_star(spark, tables_dir))
+    """The battalion mart, stored as ``analytics.battalion_summary``."""
+    return publish(battalion_summary(*_star(spark, tables_dir)), "analytics.battalion_summary")
 
 
 def neighborhood_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighborhood_risk(*_star(spark, tables_dir))
+    """The neighborhood risk mart, stored as ``analytics.neighborhood_risk``."""
+    return publish(neighborhood_risk(*_star(spark, tables_dir)), "analytics.neighborhood_risk")
 
 
 def monthly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly mart, stored as ``analytics.monthly_summary``."""
     fact = incident_fact(stage(read_incidents(spark, tables_dir)))
-    return monthly_summary(fact, calendar_dim(spark), calendar_days())
+    return publish(monthly_summary(fact, calendar_dim(spark), calendar_days()), "analytics.monthly_summary")
 
 
 def seasonal_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seasonal mart, stored as ``analytics.seasonal_patterns``."""
     fact = incident_fact(stage(read_incidents(spark, tables_dir)))
-    return seasonal_patterns(fact, calendar_dim(spark), calendar_days()).drop("month")
+    patterns = seasonal_patterns(fact, calendar_dim(spark), calendar_days()).drop("month")
+    return publish(patterns, "analytics.seasonal_patterns")
 
 
 def duck_round(num: str, den: str, places: int) -> str:

@@ -9,6 +9,8 @@ are pruned before the split is computed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from emberflow.functions.codes import code_part, label_part
 from emberflow.functions.geo import latitude, longitude, point_coordinates
 from emberflow.schema import CODE_DELIMITERS, CODED_COLUMNS, RAW_COLUMN_NAMES
 from emberflow.sources.tables import read_incidents
+from emberflow.storage import new_run_dir
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -49,8 +52,11 @@ def coded_pairs(staged: DataFrame) -> DataFrame:
 
 
 def stage_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged incidents as (id, column_name, code, label, latitude, longitude)."""
-    staged = stage(read_incidents(spark, tables_dir))
+    """Write the 92-column staged table, then return its codes in long form:
+    (id, column_name, code, label, latitude, longitude), 25 rows per id."""
+    path = os.path.join(new_run_dir(spark, "staging"), "staged_incidents")
+    stage(read_incidents(spark, tables_dir)).write.parquet(path)
+    staged = spark.read.parquet(path)
     return coded_pairs(staged).select("id", "column_name", "code", "label", "latitude", "longitude")
 
 

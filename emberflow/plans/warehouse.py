@@ -39,7 +39,7 @@ from emberflow.plans.marts import (
     seasonal_patterns,
 )
 from emberflow.sources.tables import read_feed, read_incidents
-from emberflow.storage import new_run_dir, shared_root
+from emberflow.storage import ensure_namespace, new_run_dir, store_table
 
 BUILD_STATUS_SCHEMA = "relation string, status string, row_count bigint"
 
@@ -77,18 +77,6 @@ RELATION_CHECKS: dict[str, list[str]] = {
 }
 
 
-def ensure_namespace(spark: SparkSession, name: str) -> None:
-    """Create namespace ``name`` under the shared folder when it does not exist."""
-    location = os.path.join(shared_root(spark), "emberflow", "warehouse", f"{name}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-
-
-def store_table(df: DataFrame, name: str) -> int:
-    """Replace stored table ``name`` with ``df``; returns the rows written."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name).count()
-
-
 def publish_core_dimensions(spark: SparkSession, star: StarSchema) -> DataFrame:
     """Store actions, locations and the calendar in namespace core: (table_name, row_count)."""
     ensure_namespace(spark, "core")

@@ -55,3 +55,23 @@ def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Data
     """
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
+
+
+def ensure_namespace(spark: SparkSession, name: str) -> None:
+    """Create namespace ``name`` under the shared folder when it does not exist."""
+    location = os.path.join(shared_root(spark), "emberflow", "warehouse", f"{name}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def store_table(df: DataFrame, name: str) -> int:
+    """Replace stored table ``name`` (``namespace.table``) with ``df``; returns the rows written."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name).count()
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as table ``name`` in its namespace, replacing any earlier copy, and read it back."""
+    spark = df.sparkSession
+    ensure_namespace(spark, name.split(".")[0])
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)

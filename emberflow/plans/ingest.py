@@ -69,12 +69,14 @@ class LoadResult:
         self.changed = changed
 
 
-def load_feed(spark: SparkSession, current: DataFrame | None, feed: DataFrame, out_dir: str) -> LoadResult:
+def load_feed(spark: SparkSession, current: DataFrame | None, feed: DataFrame, out_dir: str,
+              validated: DataFrame | None = None) -> LoadResult:
     """Validate, quarantine, upsert and publish under ``out_dir``.
 
-    An empty batch (no valid record) changes neither the table nor the cursor.
+    ``validated`` may pass in the already validated feed. An empty batch (no
+    valid record) changes neither the table nor the cursor.
     """
-    validated = validated_feed(feed)
+    validated = validated_feed(feed) if validated is None else validated
     quarantined = write_table(quarantine(validated), os.path.join(out_dir, "quarantine"))
     valid = valid_records(validated)
     if valid.isEmpty():
@@ -274,11 +276,13 @@ def incident_versions(stored: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def incident_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version history of each incident, written beside the current raw table."""
+    """Load the feed, then write each incident's version history beside the new raw table."""
     stored = read_incidents(spark, tables_dir)
-    history = incident_versions(stored, validated_feed(read_feed(spark, tables_dir)))
-    out = new_run_dir(spark, "incident-history")
-    return write_table(history, os.path.join(out, "incident_history"))
+    feed = read_feed(spark, tables_dir)
+    validated = validated_feed(feed)
+    out = new_run_dir(spark, "feed-load-history")
+    load_feed(spark, stored, feed, out, validated=validated)
+    return write_table(incident_versions(stored, validated), os.path.join(out, "incident_history"))
 
 
 # DuckDB SQL of duplicate deliveries per run over a view named incident_feed.

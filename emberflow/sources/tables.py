@@ -28,8 +28,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     a large input has plenty of splits and is returned unchanged. Column
     pruning still reaches the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

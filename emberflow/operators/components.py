@@ -5,7 +5,9 @@ of nodes that share a key -- quadratic for a busy key -- each key becomes a
 hub node, and component labels (the smallest node id) are propagated
 between nodes and hubs until nothing changes. Every step is a grouped
 minimum, combined map-side, so a key held by a third of all nodes costs one
-partial minimum per task. Each round's labels are written to the shared
+partial minimum per task. Keys held by very many nodes are joined back by
+broadcast (their number is bounded), the rest by shuffle, so no single task
+receives a hot key's memberships. Each round's labels are written to the shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
 recovered from that round instead of from the start.
 """
@@ -17,18 +19,46 @@ from pyspark.sql import functions as F
 
 from emberflow.storage import cut_lineage
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
+# A key is hot when it links more nodes than this, or than a ten-thousandth of
+# all memberships, whichever is larger; so there are at most 10,000 hot keys.
+HOT_KEY_MIN_ROWS = 100_000
+HOT_KEY_SHARE = 10_000
+
+
+def _hot_keys(edges: DataFrame, min_rows: int) -> DataFrame:
+    """Keys held by so many nodes that a shuffle join on them would overload one task.
+
+    Their number is bounded (see HOT_KEY_SHARE), so their labels can be
+    broadcast while the other keys join by shuffle.
+    """
+    sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    total = edges.count()
+    bound = max(min_rows, total // HOT_KEY_SHARE)
+    return cut_lineage(sizes.where(F.col("n") > bound).select("key"))
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200,
+                         hot_key_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """(node, component) where component is the smallest node id connected to it.
 
     ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``key``.
-    Nodes without memberships form components of their own. Raises when the
+    Nodes without memberships form components of their own. Keys with more than
+    ``hot_key_rows`` memberships are joined back by broadcast. Raises when the
     labels have not settled after ``max_rounds`` rounds.
     """
     edges = cut_lineage(memberships.select("node", "key").distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
+    hot_keys = _hot_keys(edges, hot_key_rows)
+    hot_edges = edges.join(F.broadcast(hot_keys), "key", "left_semi")
+    cold_edges = edges.join(F.broadcast(hot_keys), "key", "left_anti")
     for _ in range(max_rounds):
         hub = edges.join(labels, "node").groupBy("key").agg(F.min("component").alias("hub_label"))
-        pulled = edges.join(hub, "key").groupBy("node").agg(F.min("hub_label").alias("pulled"))
+        hot_hub = F.broadcast(hub.join(F.broadcast(hot_keys), "key", "left_semi"))
+        pulled = (
+            hot_edges.join(hot_hub, "key")
+            .unionByName(cold_edges.join(hub, "key"))
+            .groupBy("node").agg(F.min("hub_label").alias("pulled"))
+        )
         updated = (
             labels.join(pulled, "node", "left")
             .select("node", F.least("component", F.coalesce("pulled", "component")).alias("component"),

@@ -25,10 +25,11 @@ def test_components_on_a_chain_and_a_hub(spark):
     lonely = [("z", None)]
     nodes = spark.createDataFrame([(n,) for n, _ in chain + hub + lonely], "node string").distinct()
     links = spark.createDataFrame([r for r in chain + hub if r[1] is not None], "node string, key string")
-    got = {r.node: r.component for r in connected_components(nodes, links).collect()}
-    assert {got[f"n{i:03d}"] for i in range(41)} == {"n000"}
-    assert {got[f"h{i:03d}"] for i in range(300)} == {"h000"}
-    assert got["z"] == "z"
+    for hot_rows in (100_000, 50):
+        got = {r.node: r.component for r in connected_components(nodes, links, hot_key_rows=hot_rows).collect()}
+        assert {got[f"n{i:03d}"] for i in range(41)} == {"n000"}
+        assert {got[f"h{i:03d}"] for i in range(300)} == {"h000"}
+        assert got["z"] == "z"
 
 
 def test_upsert_with_one_hot_id(spark):

@@ -70,11 +70,12 @@ class LoadResult:
 
 
 def load_feed(spark: SparkSession, current: DataFrame | None, feed: DataFrame, out_dir: str,
-              validated: DataFrame | None = None) -> LoadResult:
+              validated: DataFrame | None = None, new_state: DataFrame | None = None) -> LoadResult:
     """Validate, quarantine, upsert and publish under ``out_dir``.
 
-    ``validated`` may pass in the already validated feed. An empty batch (no
-    valid record) changes neither the table nor the cursor.
+    ``validated`` may pass in the already validated feed and ``new_state`` the
+    already computed table after the upsert. An empty batch (no valid record)
+    changes neither the table nor the cursor.
     """
     validated = validated_feed(feed) if validated is None else validated
     quarantined = write_table(quarantine(validated), os.path.join(out_dir, "quarantine"))
@@ -82,7 +83,8 @@ def load_feed(spark: SparkSession, current: DataFrame | None, feed: DataFrame, o
     if valid.isEmpty():
         raw = current if current is not None else spark.createDataFrame([], RAW_SCHEMA)
         return LoadResult(raw, cursor_of(raw), quarantined, changed=False)
-    new_state = upsert_batches(current, valid, RAW_COLUMN_NAMES)
+    if new_state is None:
+        new_state = upsert_batches(current, valid, RAW_COLUMN_NAMES)
     raw = write_table(new_state.select(*RAW_COLUMN_NAMES), os.path.join(out_dir, "raw_incidents"))
     cursor = write_table(cursor_of(raw), os.path.join(out_dir, "cursor"))
     return LoadResult(raw, cursor, quarantined, changed=True)
@@ -261,28 +263,49 @@ def canonical_json(c):
     return F.when(c.isNotNull(), F.to_json(F.try_parse_json(c)))
 
 
-def incident_versions(stored: DataFrame, validated: DataFrame) -> DataFrame:
-    """Every version of each incident that became current, from the stored row through the feed runs."""
-    touched = upsert_history(stored, valid_records(validated), RAW_COLUMN_NAMES,
-                             compare={"point": canonical_json})
-    untouched = stored.join(valid_records(validated).select("id").distinct(), "id", "left_anti")
-    first_versions = untouched.select(
+HISTORY_COLUMNS = ["id", "version", "data_loaded_at", "run_id", "changed_columns", "is_current", "valid_to"]
+
+
+def _touched_history(stored: DataFrame, validated: DataFrame) -> DataFrame:
+    """Full rows of every version of the ids the feed touches (all raw columns plus version fields)."""
+    return upsert_history(stored, valid_records(validated), RAW_COLUMN_NAMES, compare={"point": canonical_json})
+
+
+def _untouched(stored: DataFrame, validated: DataFrame) -> DataFrame:
+    return stored.join(valid_records(validated).select("id").distinct(), "id", "left_anti")
+
+
+def _first_versions(untouched: DataFrame) -> DataFrame:
+    return untouched.select(
         "id", F.lit(1).alias("version"), "data_loaded_at", F.lit(None).cast("long").alias("run_id"),
         F.array().cast("array<string>").alias("changed_columns"), F.lit(True).alias("is_current"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
-    cols = ["id", "version", "data_loaded_at", "run_id", "changed_columns", "is_current", "valid_to"]
-    return touched.select(*cols).unionByName(first_versions)
+
+
+def incident_versions(stored: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every version of each incident that became current, from the stored row through the feed runs."""
+    touched = _touched_history(stored, validated)
+    return touched.select(*HISTORY_COLUMNS).unionByName(_first_versions(_untouched(stored, validated)))
 
 
 def incident_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed, then write each incident's version history beside the new raw table."""
+    """Load the feed and write each incident's version history beside the new raw table.
+
+    One history pass serves both: the current raw row of a touched id is its
+    last version, so the upsert is not computed twice.
+    """
     stored = read_incidents(spark, tables_dir)
     feed = read_feed(spark, tables_dir)
     validated = validated_feed(feed)
+    touched = cut_lineage(_touched_history(stored, validated))
+    untouched = _untouched(stored, validated)
+    current = untouched.select(*RAW_COLUMN_NAMES).unionByName(
+        touched.where(F.col("is_current")).select(*RAW_COLUMN_NAMES))
     out = new_run_dir(spark, "feed-load-history")
-    load_feed(spark, stored, feed, out, validated=validated)
-    return write_table(incident_versions(stored, validated), os.path.join(out, "incident_history"))
+    load_feed(spark, stored, feed, out, validated=validated, new_state=current)
+    history = touched.select(*HISTORY_COLUMNS).unionByName(_first_versions(untouched))
+    return write_table(history, os.path.join(out, "incident_history"))
 
 
 # DuckDB SQL of duplicate deliveries per run over a view named incident_feed.

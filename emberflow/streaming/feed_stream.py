@@ -34,6 +34,7 @@ from emberflow.plans.marts import battalion_summary
 from emberflow.plans.staging import stage
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import POSITION, valid_records, validate_feed
+from emberflow.sources.tables import spread_small_input
 
 VERSION_SCHEMA = "max_run bigint, landed_lo bigint, landed_hi bigint"
 
@@ -99,10 +100,10 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
         return
     usable = [v for v in versions if v["max_run"] is None or v["max_run"] < bounds["lo"]]
     if usable:
-        base = spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(usable[-1]["epoch"]))
+        base = spread_small_input(spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(usable[-1]["epoch"])))
         after_run = usable[-1]["max_run"]
     else:
-        base = spark.read.schema(RAW_SCHEMA).parquet(base_path)
+        base = spread_small_input(spark.read.schema(RAW_SCHEMA).parquet(base_path))
         after_run = None
     # Only epochs that landed a run after the base table's runs can hold records to apply.
     epochs = [v["epoch"] for v in versions if after_run is None or v["landed_hi"] > after_run] + [epoch]

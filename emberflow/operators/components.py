@@ -1,71 +1,79 @@
-"""Connected components of a graph given as (node, link key) memberships.
-
-Two nodes are linked when they share a key. Instead of emitting every pair
-of nodes that share a key -- quadratic for a busy key -- each key becomes a
-hub node, and component labels (the smallest node id) are propagated
-between nodes and hubs until nothing changes. Every step is a grouped
-minimum, combined map-side, so a key held by a third of all nodes costs one
-partial minimum per task. Keys held by very many nodes are joined back by
-broadcast (their number is bounded), the rest by shuffle, so no single task
-receives a hot key's memberships. Each round's labels are written to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recovered from that round instead of from the start.
+"""Connected components of graphs whose nodes are numbered or named.
+
+Every node keeps a pointer to a smaller node of its component. In each round a
+node, and the node it points to, take the smallest grandparent among their
+neighbours, and every pointer jumps to its grandparent, so a chain of n links
+settles in about log(n) rounds. A round consists of grouped minima, combined
+before they are shuffled, and equi-joins, whose oversized partitions adaptive
+execution splits. Rounds run until no pointer moves. Each is written to the
+shared checkpoint folder, from which a lost executor's work is recovered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberflow.storage import cut_lineage
 
-# A key is hot when it links more nodes than this, or than a ten-thousandth of
-# all memberships, whichever is larger; so there are at most 10,000 hot keys.
-HOT_KEY_MIN_ROWS = 100_000
-HOT_KEY_SHARE = 10_000
+# Shares into which the members of one key are dealt when they are linked.
+KEY_SHARES = 64
 
 
-def _hot_keys(edges: DataFrame, min_rows: int) -> DataFrame:
-    """Keys held by so many nodes that a shuffle join on them would overload one task.
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node in ``links`` (a, b); component is the smallest node reachable.
 
-    Their number is bounded (see HOT_KEY_SHARE), so their labels can be
-    broadcast while the other keys join by shuffle.
+    Repeated links and links of a node to itself are fine; rows with a null end are ignored.
     """
-    sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    total = edges.count()
-    bound = max(min_rows, total // HOT_KEY_SHARE)
-    return cut_lineage(sizes.where(F.col("n") > bound).select("key"))
+    ends = links.select("a", "b").dropna()
+    edges = cut_lineage(ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    state = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("up"))
+    state = cut_lineage(_with_grandparent(state))
+    while True:
+        near = (
+            edges.join(state.select(F.col("node").alias("b"), "top"), "b")
+            .groupBy("a").agg(F.min("top").alias("near"))
+        )
+        seen = state.join(near.withColumnRenamed("a", "node"), "node")
+        moves = (
+            seen.select(F.col("up").alias("node"), F.least("near", "top").alias("up"))
+            .unionByName(seen.select("node", F.least("near", "top", "up").alias("up")))
+            .groupBy("node").agg(F.min("up").alias("up"))
+        )
+        after = cut_lineage(_with_grandparent(moves).join(
+            state.select("node", F.col("top").alias("was")), "node"))
+        state = after.drop("was")
+        if after.where((F.col("top") != F.col("was")) | (F.col("top") != F.col("up"))).isEmpty():
+            return state.select("node", F.col("top").alias("component"))
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200,
-                         hot_key_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """(node, component) where component is the smallest node id connected to it.
+def _with_grandparent(state: DataFrame) -> DataFrame:
+    """``state`` (node, up) with ``top``, the pointer of the node that ``up`` names."""
+    return state.join(state.select(F.col("node").alias("up"), F.col("up").alias("top")), "up").select("node", "up", "top")
 
-    ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``key``.
-    Nodes without memberships form components of their own. Keys with more than
-    ``hot_key_rows`` memberships are joined back by broadcast. Raises when the
-    labels have not settled after ``max_rounds`` rounds.
+
+def key_links(memberships: DataFrame) -> DataFrame:
+    """Links (a, b) that join all nodes sharing a key, one per membership and a few per key.
+
+    ``memberships`` has ``node`` and ``key``. The members of a key are dealt
+    into shares; each links to the smallest member of its share, and those
+    link to the smallest of the key. So no task gets all members of a busy key.
     """
-    edges = cut_lineage(memberships.select("node", "key").distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    hot_keys = _hot_keys(edges, hot_key_rows)
-    hot_edges = edges.join(F.broadcast(hot_keys), "key", "left_semi")
-    cold_edges = edges.join(F.broadcast(hot_keys), "key", "left_anti")
-    for _ in range(max_rounds):
-        hub = edges.join(labels, "node").groupBy("key").agg(F.min("component").alias("hub_label"))
-        hot_hub = F.broadcast(hub.join(F.broadcast(hot_keys), "key", "left_semi"))
-        pulled = (
-            hot_edges.join(hot_hub, "key")
-            .unionByName(cold_edges.join(hub, "key"))
-            .groupBy("node").agg(F.min("hub_label").alias("pulled"))
-        )
-        updated = (
-            labels.join(pulled, "node", "left")
-            .select("node", F.least("component", F.coalesce("pulled", "component")).alias("component"),
-                    (F.col("pulled") < F.col("component")).alias("_changed"))
-        )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    share: Column = F.pmod(F.xxhash64("node"), F.lit(KEY_SHARES))
+    members = memberships.select("node", "key").dropna().withColumn("share", share)
+    firsts = members.groupBy("key", "share").agg(F.min("node").alias("first"))
+    heads = firsts.groupBy("key").agg(F.min("first").alias("head"))
+    within = members.join(firsts, ["key", "share"]).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    return within.unionByName(firsts.join(heads, "key").select(F.col("head").alias("a"), F.col("first").alias("b")))
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(node, component) where component is the smallest node connected to it.
+
+    ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``key``, and
+    nodes that share a key are linked. Nodes without memberships are components
+    of their own.
+    """
+    found = link_components(key_links(memberships))
+    return nodes.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

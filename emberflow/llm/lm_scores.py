@@ -113,15 +113,12 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["segment", "bits"])
 
 
-def fit_filter(words: DataFrame, training: DataFrame) -> CountFilter:
-    """The filter with the counts of single words (hash, n) and of the word pairs in ``training`` (text)."""
-    pairs = _count(training, pair_hashes)
-    built = words.select("segment", "hash", "n").repartition("segment").mapInArrow(
-        _segments, "segment int, bits binary").unionByName(
-        pairs.select("segment", "hash", "n").mapInArrow(_segments, "segment int, bits binary"))
+def fit_filter(training: DataFrame) -> CountFilter:
+    """The filter with the counts of the words and of the word pairs in ``training`` (text)."""
+    counts = _count(training, lambda tokens: np.concatenate((tokens, pair_hashes(tokens))))
     bits = np.zeros((SEGMENTS, _SEGMENT_BITS // 8), dtype=np.uint8)
-    for row in built.toLocalIterator():
-        bits[row.segment] |= np.frombuffer(row.bits, dtype=np.uint8)
+    for row in counts.select("segment", "hash", "n").mapInArrow(_segments, "segment int, bits binary").toLocalIterator():
+        bits[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
     return CountFilter(bits.reshape(-1))
 
 
@@ -154,7 +151,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     words = cut_lineage(_count(training, lambda x: x))
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("kinds")).first()
     total = size.tokens + 0.5 * (size.kinds + 1)
-    shared = spark.sparkContext.broadcast((fit_filter(words, training).bits, *_common(words)))
+    shared = spark.sparkContext.broadcast((fit_filter(training).bits, *_common(words)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, common, common_counts = shared.value
@@ -189,6 +186,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = cut_lineage(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, n_tokens long, n_common long, common_score double, score double, rare array<long>"
     ).withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
     rare = (
         scored.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash").agg(F.count(F.lit(1)).alias("times"))
         .join(words.select("hash", "n"), "hash", "left").groupBy("row").agg(

@@ -33,15 +33,32 @@ from emberflow.storage import cut_lineage
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # Retained hashes for estimates, and the smallest of them, under which classes are listed.
-SKETCH = 128
+SKETCH = 96
 LISTED = 48
 # Four standard deviations of an estimate from SKETCH hashes at the similarity sought.
-MARGIN = 0.155
+MARGIN = 0.177
+# Bits by which the second reading of the texts passes over those that no list holds.
+MARKS = 1 << 24
 
 
-def _sets(batches: Iterator[pa.RecordBatch], sketch: int | None) -> Iterator[pa.RecordBatch]:
-    """doc_id with its shingle set, or with the set's size, digest and ``sketch`` smallest hashes."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A table of MARKS bits in which the bit of each id (doc_id) is set; other ids may share a bit."""
+    bit = F.pmod("doc_id", F.lit(MARKS))
+    words = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits"))
+    table = np.zeros(MARKS // 64, dtype=np.int64)
+    rows = words.toPandas()
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return table
+
+
+def _sets(batches: Iterator[pa.RecordBatch], sketch: int | None, marks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """doc_id with its shingle set, if it is marked, or with the set's size, digest and ``sketch`` smallest hashes."""
     for batch in batches:
+        if marks is not None:
+            batch = batch.filter(batch.column(0).is_valid())
+            bit = batch.column(0).to_numpy() % MARKS
+            batch = batch.filter(pa.array((marks[bit >> 6] >> (bit & 63) & 1) == 1))
         for low, high, words in word_slices(batch.column(1), lower=True):
             ids = batch.column(0)[low:high]
             sets = list(shingle_sets(words, SHINGLE_WORDS))
@@ -172,8 +189,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     listed = cut_lineage(_listed(classes))
     heads = listed.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     candidates = listed.join(heads, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    sets = cut_lineage(texts.join(listed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        lambda x: _sets(x, None), "doc_id long, shingles array<long>"))
+    marks = _marked(listed)
+    sets = cut_lineage(texts.mapInArrow(lambda x: _sets(x, None, marks), "doc_id long, shingles array<long>"))
     links = cut_lineage(_confirmed(candidates, sets))
     apart = _apart(listed, classes, link_components(links))
     found = link_components(links.unionByName(_confirmed(apart, sets)))

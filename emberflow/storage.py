@@ -9,7 +9,6 @@ writes below a fresh folder of its own and never touches paths it was given.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for outputs and lineage cuts.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``). Only when
-    none is configured, as in a single-machine session, it creates one.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``). Where none
+    is configured, it is a folder in the session's warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="emberflow-")
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

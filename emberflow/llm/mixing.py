@@ -117,8 +117,8 @@ def mix(documents: DataFrame, labelled: DataFrame, shares: Mapping[str, float])
     """
     domains = list(shares)
     model = fit_domains(labelled, domains)
-    scored = with_chances(documents, model, domains)
-    steps = solve_rates(cut_lineage(scored.select("_tokens", "_chances")), list(shares.values()))
+    scored = cut_lineage(with_chances(documents, model, domains))
+    steps = solve_rates(scored.select("_tokens", "_chances"), list(shares.values()))
     part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     times = F.floor(_rate(steps) + part).cast("int")
     return scored.where(times > 0).select(*documents.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")

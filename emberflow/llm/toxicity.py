@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from emberflow.llm.words import Words, word_slices
 
 # Labelled texts of each class that the machine learns from, at most.
-TRAINING_TEXTS = 3000
+TRAINING_TEXTS = 2000
 LANDMARKS = 384
 DECAY = 0.6
 # Letters from the first of a triple to its last.
 SPAN = 6
-STEM_LETTERS = (4, 5, 6, 7, 8, 12)
+STEM_LETTERS = (4, 5, 6, 7)
 MINING_ROUNDS = 4
 
 # Letters of a word: a-z, other alphabets by the last bytes of their letters, and one sign for the word's beginning.
@@ -203,26 +203,39 @@ def fit(labelled: DataFrame) -> Machine | None:
                     per_text[i].append(data[a:b].strip(b".,;:!?\"'()"))
                 yield pa.RecordBatch.from_arrays([pa.array(per_text, pa.list_(pa.binary())), batch.column(1)[low:high]], names=["words", "toxic"])
 
+    def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
+            for words, toxic in zip(*batch.columns, strict=True):
+                counts[toxic.as_py()].update({stem for word in words.as_py() if len(word) > 2 for stem in _stems(word)})
+            for kind in (0, 1):
+                n = pa.array(list(counts[kind].values()), pa.int64())
+                none = pa.array(np.zeros(len(n), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(list(counts[kind]), pa.binary()), n if kind else none, none if kind else n],
+                                                 names=["stem", "in_toxic", "in_clean"])
+
     words = labelled.select("text", "toxic").mapInArrow(distinct_words, "words array<binary>, toxic int").persist()
-    clean = [x.word for x in words.where("toxic = 0").select(F.explode("words").alias("word")).distinct().toLocalIterator()]
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    toxic_texts = []
-    for row in words.toLocalIterator():
-        own = {stem for word in row.words if len(word) > 2 for stem in _stems(bytes(word))}
-        counts[row.toxic].update(own)
-        if row.toxic:
-            toxic_texts.append([bytes(x) for x in row.words if len(x) > 2])
+    evidence = (
+        words.mapInArrow(count_stems, "stem binary, in_toxic long, in_clean long").groupBy("stem")
+        .agg(F.sum("in_toxic").alias("a"), F.sum("in_clean").alias("b"))
+        .select("stem", (F.col("a") / (1 + 20 * F.col("b"))).alias("evidence")).where("evidence >= 2").toPandas()
+    )
+    typical = dict(zip(map(bytes, evidence["stem"]), evidence["evidence"].tolist(), strict=True))
+
+    def worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own in batch.column(0).to_pylist():
+                ranked = [(max((typical.get(x, 0), x[-1:] == b"$") for x in _stems(word)), word) for word in own if len(word) > 2]
+                if ranked and (best := max(ranked))[0][0]:
+                    found.append(best[1])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["word"])
+
+    toxic = words.where("toxic = 1").select("words").mapInArrow(worst_words, "word binary").distinct().toPandas()["word"]
+    clean = words.where("toxic = 0").select(F.explode("words").alias("word")).where("length(word) > 2").distinct().toPandas()["word"]
     words.unpersist()
-    in_clean, in_toxic = counts
-    typical = lambda word: max((in_toxic[x] / (1 + 20 * in_clean[x]), x[-1:] == b"$") for x in _stems(word))
-    worst = Counter()
-    for own in toxic_texts:
-        if own:
-            evidence, word = max((typical(x), x) for x in own)
-            if evidence[0] >= 2:
-                worst[word] += 1
-    clean = [bytes(x) for x in clean if len(x) > 2]
-    return _train(list(worst), clean) if worst and clean else None
+    toxic, clean = sorted(map(bytes, toxic)), sorted(map(bytes, clean))
+    return _train(toxic, clean) if toxic and clean else None
 
 
 def _margins(texts: DataFrame, machine: Machine, key: str) -> DataFrame:

@@ -19,8 +19,7 @@ Applying many batches is a fold per key, computed here in one pass:
 3. Each column ends with its value from the last applied batch that names it.
 
 Only keys touched by the batches are shuffled; the untouched rest of the
-table passes through a filter (the touched keys are broadcast when their
-checked count allows it).
+table passes through a filter.
 """
 
 from __future__ import annotations
@@ -28,8 +27,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberflow.storage import BROADCAST_ROW_LIMIT, maybe_broadcast
-
 # Stands for a NULL stamp in comparisons: earlier than any real stamp.
 EARLIEST = "0001-01-01 00:00:00"
 
@@ -59,11 +56,10 @@ def _entries(current: DataFrame | None, records: DataFrame, columns: list[str],
     """
     winners = batch_winners(records, columns, key, stamp, batch, order)
     named = named_columns(records, columns, batch)
-    named = maybe_broadcast(named, BROADCAST_ROW_LIMIT)
     batch_entries = winners.join(named, batch).withColumn("_seq", F.col(batch).cast("long"))
     if current is None:
         return batch_entries, None
-    touched = maybe_broadcast(records.select(key).distinct(), BROADCAST_ROW_LIMIT)
+    touched = records.select(key).distinct()
     base = current.select(*columns)
     untouched = base.join(touched, key, "left_anti").select(*columns)
     base_entries = base.join(touched, key, "left_semi").select(

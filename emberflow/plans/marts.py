@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from emberflow.functions.numeric import LOSS_SCALE, rounded_ratio, strict_sum, total_loss
 from emberflow.plans.dimensions import (
-    CALENDAR_DIM_SQL,
-    INCIDENT_FACT_SQL,
-    LOCATION_DIM_SQL,
     calendar_days,
     calendar_dim,
     incident_fact,
@@ -26,7 +23,7 @@ from emberflow.plans.dimensions import (
 )
 from emberflow.plans.staging import stage
 from emberflow.sources.tables import read_incidents
-from emberflow.storage import BROADCAST_ROW_LIMIT, publish
+from emberflow.storage import publish
 
 UNITS = ("suppression_units", "ems_units", "other_units")
 PERSONNEL = ("suppression_personnel", "ems_personnel", "other_personnel")
@@ -86,13 +83,10 @@ def _by_location_attribute(fact: DataFrame, locations: DataFrame, attribute: str
 def _by_calendar(fact: DataFrame, calendar: DataFrame, keys: list[str], days: int) -> DataFrame:
     """Measures per calendar attributes; rows with NULL or off-calendar dates drop out.
 
-    The calendar's size is fixed by its bounds, so it is broadcast when that
-    bound is small and shuffled otherwise.
+    Both sides have a row per day at most.
     """
     per_day = partial_measures(fact.where(F.col("incident_date").isNotNull()), ["incident_date"])
     cal = calendar.withColumnRenamed("date_day", "incident_date")
-    if days <= BROADCAST_ROW_LIMIT:
-        cal = F.broadcast(cal)
     return combine_measures(per_day.join(cal, "incident_date"), keys)
 
 
@@ -207,99 +201,3 @@ def seasonal_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = incident_fact(stage(read_incidents(spark, tables_dir)))
     patterns = seasonal_patterns(fact, calendar_dim(spark), calendar_days()).drop("month")
     return publish(patterns, "analytics.seasonal_patterns")
-
-
-def duck_round(num: str, den: str, places: int) -> str:
-    """DuckDB text of round_half_away(num / den, places) for integer operands, exactly."""
-    scale = 10**places
-    return (
-        f"(CASE WHEN ({den}) = 0 OR ({num}) IS NULL OR ({den}) IS NULL THEN NULL ELSE "
-        f"sign({num}) * ((2 * abs(CAST({num} AS HUGEINT)) * {scale} + ({den})) // (2 * ({den}))) / {scale}.0 END)"
-    )
-
-
-def duck_loss_round(loss: str, den: str, places: int) -> str:
-    """As duck_round for a loss amount with four decimals."""
-    return duck_round(f"CAST(({loss}) * 10000 AS HUGEINT)", f"({den}) * 10000", places)
-
-
-_MEASURES_SQL = """
-    count(*) AS n,
-    count(CASE WHEN f.fire_fatalities > 0 OR f.civilian_fatalities > 0 THEN 1 END) AS fatal,
-    count(CASE WHEN f.fire_injuries > 0 OR f.civilian_injuries > 0 THEN 1 END) AS injury,
-    sum(f.fire_fatalities + f.civilian_fatalities) AS deaths,
-    sum(f.fire_injuries + f.civilian_injuries) AS injuries,
-    sum(coalesce(f.estimated_property_loss, 0) + coalesce(f.estimated_contents_loss, 0)) AS loss,
-    sum(f.suppression_units + f.ems_units + f.other_units) AS units_sum,
-    count(f.suppression_units + f.ems_units + f.other_units) AS units_n,
-    sum(f.suppression_personnel + f.ems_personnel + f.other_personnel) AS personnel_sum,
-    count(f.suppression_personnel + f.ems_personnel + f.other_personnel) AS personnel_n,
-    max(f.number_of_alarms) AS alarms_max,
-    sum(f.number_of_alarms) AS alarms_sum,
-    count(f.number_of_alarms) AS alarms_n
-"""
-
-# DuckDB SQL of the battalion summary over a view named incidents.
-BATTALION_SUMMARY_SQL = f"""
-WITH fact AS ({INCIDENT_FACT_SQL}), loc AS ({LOCATION_DIM_SQL}),
-m AS (SELECT l.battalion, {_MEASURES_SQL} FROM fact f JOIN loc l ON f.location_id = l.id
-      WHERE l.battalion IS NOT NULL GROUP BY l.battalion)
-SELECT battalion, n AS incident_count, fatal AS fatal_incidents, injury AS injury_incidents,
-       deaths AS total_fatalities, injuries AS total_injuries,
-       round(loss, 2) AS total_estimated_loss,
-       {duck_round('units_sum', 'units_n', 1)} AS avg_units_per_incident,
-       {duck_round('personnel_sum', 'personnel_n', 1)} AS avg_personnel_per_incident,
-       alarms_max AS max_alarms,
-       {duck_round('alarms_sum', 'alarms_n', 2)} AS avg_alarms_per_incident,
-       {duck_loss_round('loss', 'n', 2)} AS avg_loss_per_incident,
-       {duck_round('(deaths + injuries) * 100', 'n', 2)} AS casualty_rate_percent
-FROM m
-"""
-
-# DuckDB SQL of the neighborhood risk mart.
-NEIGHBORHOOD_RISK_SQL = f"""
-WITH fact AS ({INCIDENT_FACT_SQL}), loc AS ({LOCATION_DIM_SQL}),
-m AS (SELECT l.neighborhood_district, {_MEASURES_SQL} FROM fact f JOIN loc l ON f.location_id = l.id
-      WHERE l.neighborhood_district IS NOT NULL GROUP BY l.neighborhood_district)
-SELECT neighborhood_district, n AS incident_count, fatal AS fatal_incidents,
-       deaths AS total_fatalities, injuries AS total_injuries,
-       round(loss, 2) AS total_estimated_loss,
-       {duck_round('alarms_sum', 'alarms_n', 2)} AS avg_severity_score,
-       {duck_loss_round('loss', 'n', 2)} AS avg_loss_per_incident,
-       {duck_round('(deaths + injuries) * 100', 'n', 2)} AS casualty_rate_percent,
-       row_number() OVER (ORDER BY n DESC, neighborhood_district) AS incident_rank,
-       row_number() OVER (ORDER BY CAST(deaths + injuries AS DOUBLE) / n DESC NULLS FIRST,
-                                   neighborhood_district) AS casualty_rank
-FROM m
-"""
-
-_CALENDAR_MEASURES = f"""
-WITH fact AS ({INCIDENT_FACT_SQL}), cal AS ({CALENDAR_DIM_SQL})
-SELECT c.year, c.month, c.month_name, c.quarter, c.is_weekend, {_MEASURES_SQL}
-FROM fact f JOIN cal c ON f.incident_date = c.date_day
-"""
-
-# DuckDB SQL of the monthly summary.
-MONTHLY_SUMMARY_SQL = f"""
-WITH m AS ({_CALENDAR_MEASURES} GROUP BY c.year, c.month, c.month_name, c.quarter, c.is_weekend)
-SELECT year, month, month_name, sum(n) AS incident_count, sum(fatal) AS fatal_incidents,
-       sum(injury) AS injury_incidents, sum(units_sum) AS total_units_deployed,
-       sum(personnel_sum) AS total_personnel_deployed, sum(loss) AS total_estimated_loss
-FROM m GROUP BY year, month, month_name
-"""
-
-# DuckDB SQL of the seasonal patterns, with the month number kept for ordering.
-SEASONAL_PATTERNS_WITH_MONTH_SQL = f"""
-WITH m AS ({_CALENDAR_MEASURES} GROUP BY c.quarter, c.month, c.month_name, c.is_weekend, c.year)
-, g AS (SELECT quarter, month, month_name, is_weekend, sum(n) AS n, sum(fatal) AS fatal,
-        sum(units_sum) AS units_sum, sum(units_n) AS units_n, sum(loss) AS loss
-        FROM m GROUP BY quarter, month, month_name, is_weekend)
-SELECT quarter, month_name, CASE WHEN is_weekend THEN 'weekend' ELSE 'weekday' END AS day_type, month,
-       n AS incident_count, {duck_round('units_sum', 'units_n', 1)} AS avg_units_required,
-       round(loss, 2) AS total_loss, fatal AS fatal_incidents,
-       {duck_loss_round('loss', 'n', 2)} AS avg_loss_per_incident
-FROM g
-"""
-
-# DuckDB SQL of the seasonal patterns.
-SEASONAL_PATTERNS_SQL = f"SELECT * EXCLUDE (month) FROM ({SEASONAL_PATTERNS_WITH_MONTH_SQL})"

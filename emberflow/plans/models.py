@@ -126,7 +126,7 @@ IMPUTATION_LEVELS = [
 MIN_DONORS = 5
 
 
-def fire_incidents(staged: DataFrame) -> DataFrame:
+def fires_only(staged: DataFrame) -> DataFrame:
     """Incidents whose primary situation is a fire (codes 100-199)."""
     return staged.where(F.col("primary_situation_id").rlike(FIRE_CODE))
 
@@ -138,7 +138,7 @@ def impute_losses(staged: DataFrame) -> DataFrame:
     of the donors in the most specific group -- same situation, property use
     and alarm level, then coarser -- that has at least ``MIN_DONORS`` donors.
     """
-    fires = fire_incidents(staged)
+    fires = fires_only(staged)
     recorded = F.col("estimated_property_loss").isNotNull() | F.col("estimated_contents_loss").isNotNull()
     donors = fires.where(recorded).select(
         "primary_situation_id", "property_use_id", "number_of_alarms",

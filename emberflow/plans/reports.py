@@ -13,12 +13,7 @@ from emberflow.functions.numeric import rounded_ratio
 from emberflow.functions.text import money, percent_text
 from emberflow.plans.dimensions import calendar_days, calendar_dim, incident_fact, location_dim
 from emberflow.plans.marts import (
-    BATTALION_SUMMARY_SQL,
-    MONTHLY_SUMMARY_SQL,
-    NEIGHBORHOOD_RISK_SQL,
-    SEASONAL_PATTERNS_WITH_MONTH_SQL,
     battalion_summary,
-    duck_round,
     monthly_summary,
     neighborhood_risk,
     seasonal_patterns,
@@ -110,33 +105,3 @@ def high_risk_neighborhoods_job(spark: SparkSession, tables_dir: str) -> DataFra
 def deadliest_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = incident_fact(stage(read_incidents(spark, tables_dir)))
     return deadliest_months(monthly_summary(fact, calendar_dim(spark), calendar_days()))
-
-
-# DuckDB SQL of the busiest battalions report over a view named incidents.
-BUSIEST_BATTALIONS_SQL = f"""
-SELECT battalion, incident_count, avg_personnel_per_incident, casualty_rate_percent
-FROM ({BATTALION_SUMMARY_SQL}) ORDER BY incident_count DESC, battalion LIMIT {TOP_K}
-"""
-
-# DuckDB SQL of the high-risk neighborhoods report.
-HIGH_RISK_NEIGHBORHOODS_SQL = f"""
-SELECT neighborhood_district, incident_count, casualty_rate_percent, avg_loss_per_incident, incident_rank
-FROM ({NEIGHBORHOOD_RISK_SQL}) WHERE incident_rank <= {TOP_K}
-"""
-
-# DuckDB SQL of the deadliest months report.
-DEADLIEST_MONTHS_SQL = f"""
-WITH m AS (SELECT *, {duck_round('fatal_incidents * 100', 'incident_count', 2)} AS rate FROM ({MONTHLY_SUMMARY_SQL}))
-SELECT month_name, incident_count, fatal_incidents, total_personnel_deployed,
-       printf('%.2f', rate) || '%' AS fatality_rate_percent
-FROM m ORDER BY rate DESC, year, month LIMIT {TOP_K}
-"""
-
-# DuckDB SQL of the seasonal peaks report (money printed from the rounded total).
-SEASONAL_PEAKS_SQL = f"""
-SELECT quarter, month_name, incident_count, avg_units_required,
-       CASE WHEN total_loss < 0 THEN '-' ELSE '' END || '$' || format('{{:,.2f}}', abs(CAST(total_loss AS DOUBLE)))
-       AS total_loss
-FROM ({SEASONAL_PATTERNS_WITH_MONTH_SQL})
-ORDER BY incident_count DESC, month, day_type LIMIT {TOP_K}
-"""

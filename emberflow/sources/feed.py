@@ -33,7 +33,7 @@ POSITION = ["run_id", "page_no", "row_no"]
 INT_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]{0,4})?\z"
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-BLANK_TEXT = r"\A\s*\z"
+BLANK_TEXT = r"(?U)\A\s*\z"
 OBJECT_START = r"\A\s*\{"
 # Text that a JSON string and a non-string JSON value can share.
 AMBIGUOUS_TEXT = r"\A\s*[\[{]|\A(true|false)\z"
@@ -46,7 +46,9 @@ def record_map() -> Column:
 
     String values are unquoted; other values keep their JSON text.
     """
-    return F.when(F.col("record").rlike(OBJECT_START), F.from_json("record", _RECORD_MAP))
+    alone = F.json_array_length(F.concat(F.lit("["), "record", F.lit("]"))) == 1
+    return F.when(F.col("record").rlike(OBJECT_START) & alone,
+                  F.from_json("record", _RECORD_MAP, {"allowSingleQuotes": "false"}))
 
 
 def _json_type(name: str) -> Column:
@@ -151,7 +153,8 @@ def read_json_pages(spark, path: str) -> DataFrame:
     Page files are named ``<run_id>-<page_no>.json``. Each file is one page
     (bounded by the source's page size) and is read whole; its records keep
     their exact JSON text, so they validate exactly like rows of the landed
-    table. Output: the landed-table shape (run_id, page_no, row_no, fetched_at,
+    table. A page that does not parse is one record, which validation then
+    sets aside. Output: the landed-table shape (run_id, page_no, row_no, fetched_at,
     record), with the file's modification time as ``fetched_at``.
     """
     pages = spark.read.option("wholetext", True).text(path).select(
@@ -164,7 +167,7 @@ def read_json_pages(spark, path: str) -> DataFrame:
         F.regexp_extract("_name", name, 1).cast("bigint").alias("run_id"),
         F.regexp_extract("_name", name, 2).cast("int").alias("page_no"),
         "fetched_at",
-        F.posexplode(F.from_json("value", "array<string>")).alias("row_no", "record"),
+        F.posexplode(F.coalesce(F.from_json("value", "array<string>"), F.array("value"))).alias("row_no", "record"),
     ).select("run_id", "page_no", F.col("row_no").cast("int"), "fetched_at", "record")
 
 

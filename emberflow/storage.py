@@ -1,4 +1,4 @@
-"""Where jobs keep what they write, and how big a side may be to broadcast.
+"""Where jobs keep what they write.
 
 Every job output (published tables, quarantine, history, stream checkpoints)
 lives under the cluster's shared folder named by ``spark.checkpoint.dir``, so
@@ -12,10 +12,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound under which a computed side may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,16 +43,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is checked to be under ``row_limit``.
-
-    Above the limit the side is returned unchanged and the planner (with AQE)
-    picks a shuffle join.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     """Create namespace ``name`` under the shared folder when it does not exist."""
     location = os.path.join(shared_root(spark), "emberflow", "warehouse", f"{name}.db")

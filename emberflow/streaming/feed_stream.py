@@ -11,9 +11,8 @@ versioned folders under a state root:
 - ``versions/epoch=N``: which runs that table contains, and which runs micro-batch N landed.
 
 A micro-batch may end in the middle of a run. Runs must apply whole, so each
-micro-batch starts again from the newest table that holds only runs before
-the earliest run it touches, and re-applies every landed record after that
-table's runs, reading only the epochs that landed such runs. Every output of
+micro-batch starts again from the newest table after which only later runs have
+landed, itself included, and applies all records landed since. Every output of
 micro-batch N is written under its own epoch, so replaying N after a failure
 overwrites the same folders with the same content: a replay is harmless and a
 crash before the checkpoint commit loses nothing. No watermark is used, so
@@ -25,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,6 @@ from emberflow.plans.marts import battalion_summary
 from emberflow.plans.staging import stage
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import POSITION, valid_records, validate_feed
-from emberflow.sources.tables import spread_small_input
 
 VERSION_SCHEMA = "max_run bigint, landed_lo bigint, landed_hi bigint"
 
@@ -71,7 +70,10 @@ class FeedStreamState:
         """Committed table versions as (epoch, max_run), oldest first; one small row per micro-batch."""
         try:
             df = spark.read.parquet(self.versions)
-        except Exception:
+        except AnalysisException as error:
+            # Before the first micro-batch there is no folder yet; any other failure must not pass for that.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         if before is not None:
             df = df.where(F.col("epoch") < before)
@@ -83,9 +85,8 @@ class FeedStreamState:
 
 
 def _landed_records(spark: SparkSession, state: FeedStreamState, epochs: list[int]) -> DataFrame:
-    """Landed records of the given epochs, one row per position (partition pruning on epoch)."""
-    landed = spark.read.parquet(state.landed).where(F.col("epoch").isin(epochs)).drop("epoch")
-    return landed.dropDuplicates(POSITION)
+    """Landed records of the given epochs (partition pruning on epoch); repeats do no harm to an upsert."""
+    return spark.read.parquet(state.landed).where(F.col("epoch").isin(epochs)).drop("epoch")
 
 
 def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: str, batch: DataFrame,
@@ -98,18 +99,18 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
     versions = state.version_rows(spark, before=epoch)
     if bounds["lo"] is None:
         return
-    usable = [v for v in versions if v["max_run"] is None or v["max_run"] < bounds["lo"]]
+    usable, earliest = [], bounds["lo"]
+    for version in reversed(versions):
+        if version["max_run"] < earliest:
+            usable = [version]
+            break
+        earliest = min(earliest, version["landed_lo"])
     if usable:
-        base = spread_small_input(spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(usable[-1]["epoch"])))
-        after_run = usable[-1]["max_run"]
+        base = spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(usable[-1]["epoch"]))
     else:
-        base = spread_small_input(spark.read.schema(RAW_SCHEMA).parquet(base_path))
-        after_run = None
-    # Only epochs that landed a run after the base table's runs can hold records to apply.
-    epochs = [v["epoch"] for v in versions if after_run is None or v["landed_hi"] > after_run] + [epoch]
+        base = spark.read.schema(RAW_SCHEMA).parquet(base_path)
+    epochs = [v["epoch"] for v in versions if not usable or v["epoch"] > usable[-1]["epoch"]] + [epoch]
     records = valid_records(_landed_records(spark, state, epochs))
-    if after_run is not None:
-        records = records.where(F.col("run_id") > after_run)
     new_state = upsert_batches(base, records, RAW_COLUMN_NAMES).select(*RAW_COLUMN_NAMES)
     new_state.write.mode("overwrite").parquet(state.raw_path(epoch))
     max_run = max([bounds["hi"]] + [v["max_run"] for v in versions if v["max_run"] is not None])

@@ -32,7 +32,7 @@ def test_hotspots_cover_located_incidents(spark, sf001):
 def test_imputation_fills_every_unrecorded_fire(spark, sf001):
     staged = stage(read_incidents(spark, sf001))
     imputed = models.impute_losses(staged)
-    fires = models.fire_incidents(staged).where(
+    fires = models.fires_only(staged).where(
         "estimated_property_loss IS NULL AND estimated_contents_loss IS NULL")
     assert imputed.count() == fires.count()
     assert imputed.where("imputed_property_loss IS NULL OR imputed_contents_loss IS NULL").count() == 0
@@ -41,7 +41,7 @@ def test_imputation_fills_every_unrecorded_fire(spark, sf001):
 def test_imputed_losses_lie_within_donor_range(spark, sf01):
     staged = stage(read_incidents(spark, sf01))
     imputed = models.impute_losses(staged)
-    donors = models.fire_incidents(staged).where(
+    donors = models.fires_only(staged).where(
         "estimated_property_loss IS NOT NULL OR estimated_contents_loss IS NOT NULL")
     lo, hi = donors.agg(F.min(F.coalesce("estimated_property_loss", F.lit(0))),
                         F.max(F.coalesce("estimated_property_loss", F.lit(0)))).first()

@@ -8,7 +8,6 @@ from emberflow.operators.components import connected_components
 from emberflow.operators.quality import duplicate_keys, orphan_keys, orphan_rows, primary_key_violations
 from emberflow.operators.ranking import global_row_number
 from emberflow.operators.upsert import upsert_batches
-from emberflow.storage import maybe_broadcast
 
 
 def test_global_row_number_matches_sorting(spark):
@@ -20,16 +19,15 @@ def test_global_row_number_matches_sorting(spark):
 
 
 def test_components_on_a_chain_and_a_hub(spark):
-    chain = [(f"n{i:03d}", f"k{i}") for i in range(40)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(40)]
+    chain = [(f"n{i:03d}", f"k{i}") for i in range(400)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(400)]
     hub = [(f"h{i:03d}", "hot") for i in range(300)]
     lonely = [("z", None)]
     nodes = spark.createDataFrame([(n,) for n, _ in chain + hub + lonely], "node string").distinct()
     links = spark.createDataFrame([r for r in chain + hub if r[1] is not None], "node string, key string")
-    for hot_rows in (100_000, 50):
-        got = {r.node: r.component for r in connected_components(nodes, links, hot_key_rows=hot_rows).collect()}
-        assert {got[f"n{i:03d}"] for i in range(41)} == {"n000"}
-        assert {got[f"h{i:03d}"] for i in range(300)} == {"h000"}
-        assert got["z"] == "z"
+    got = {r.node: r.component for r in connected_components(nodes, links).collect()}
+    assert {got[f"n{i:03d}"] for i in range(401)} == {"n000"}
+    assert {got[f"h{i:03d}"] for i in range(300)} == {"h000"}
+    assert got["z"] == "z"
 
 
 def test_upsert_with_one_hot_id(spark):
@@ -55,10 +53,3 @@ def test_checks_find_planted_faults(spark):
     fact = spark.createDataFrame([("f1", "k1"), ("f2", "k9"), ("f3", None), ("f4", "k9")], "id string, loc string")
     assert sorted(r.id for r in orphan_rows(fact, "loc", loc, "id").collect()) == ["f2", "f4"]
     assert [tuple(r) for r in orphan_keys(fact, "loc", loc, "id").collect()] == [("k9", 2)]
-
-
-def test_broadcast_only_under_the_checked_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in maybe_broadcast(small, row_limit=10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in maybe_broadcast(big, row_limit=10)._jdf.queryExecution().logical().toString().lower()

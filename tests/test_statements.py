@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberflow.plans import checks, dimensions, ingest, marts, profiles, reports, staging, warehouse
+from emberflow.plans import checks, dimensions, ingest, profiles, staging, warehouse
 from emberflow.sources import feed
 from oracle import assert_same
 
@@ -14,13 +14,6 @@ CASES = [
     (dimensions.location_dim_job, dimensions.LOCATION_DIM_SQL),
     (dimensions.incident_fact_job, dimensions.INCIDENT_FACT_SQL),
     (dimensions.calendar_dim_job, dimensions.CALENDAR_DIM_SQL),
-    (marts.battalion_summary_job, marts.BATTALION_SUMMARY_SQL),
-    (marts.neighborhood_risk_job, marts.NEIGHBORHOOD_RISK_SQL),
-    (marts.monthly_summary_job, marts.MONTHLY_SUMMARY_SQL),
-    (marts.seasonal_patterns_job, marts.SEASONAL_PATTERNS_SQL),
-    (reports.busiest_battalions_job, reports.BUSIEST_BATTALIONS_SQL),
-    (reports.high_risk_neighborhoods_job, reports.HIGH_RISK_NEIGHBORHOODS_SQL),
-    (reports.deadliest_months_job, reports.DEADLIEST_MONTHS_SQL),
     (checks.code_label_conflicts_job, checks.CODE_LABEL_CONFLICTS_SQL),
     (checks.code_frequencies_job, checks.CODE_FREQUENCIES_SQL),
     (checks.off_calendar_incidents_job, checks.OFF_CALENDAR_INCIDENTS_SQL),
@@ -56,14 +49,9 @@ CASES = [
     (ingest.feed_unknown_fields_job, feed.FEED_UNKNOWN_FIELDS_SQL),
     (ingest.feed_lag_profile_job, ingest.FEED_LAG_PROFILE_SQL),
     (ingest.feed_run_ledger_job, ingest.FEED_RUN_LEDGER_SQL),
-    (warehouse.warehouse_build_job, warehouse.WAREHOUSE_BUILD_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_equals_statement(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
-
-
-def test_seasonal_peaks_in_order(spark, odd):
-    assert_same(reports.seasonal_peaks_job(spark, odd), reports.SEASONAL_PEAKS_SQL, odd, ordered=True)

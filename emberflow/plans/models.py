@@ -9,11 +9,12 @@ through the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ RISK_CATEGORIES = [
     "area_of_fire_origin_id", "heat_source_id", "ignition_cause_id", "detectors_present_id",
     "action_taken_primary_id",
 ]
+# Places that categories are hashed to; codes are free text, so their number has no bound.
+RISK_PLACES = 1 << 12
 
 
 def casualty_label() -> Column:
@@ -68,12 +71,9 @@ def casualty_risk(staged: DataFrame, cutoff: dt.date = RISK_CUTOFF) -> DataFrame
     """Train on incidents before ``cutoff``; score every incident on or after it: (id, probability)."""
     features = risk_features(staged)
     numeric = [c for c in features.columns if c not in ("id", "incident_date", "label", *RISK_CATEGORIES)]
-    indexed = [f"{c}_ix" for c in RISK_CATEGORIES]
-    encoded = [f"{c}_oh" for c in RISK_CATEGORIES]
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=RISK_CATEGORIES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + encoded, outputCol="features"),
+        FeatureHasher(inputCols=RISK_CATEGORIES, outputCol="categories", numFeatures=RISK_PLACES),
+        VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     train = features.where(F.col("incident_date") < F.lit(cutoff))
@@ -85,32 +85,37 @@ def casualty_risk(staged: DataFrame, cutoff: dt.date = RISK_CUTOFF) -> DataFrame
 # ---------------------------------------------------------------- hotspots
 
 HOTSPOTS = 12
+KM_PER_DEGREE = 111.195
 
 
 def incident_hotspots(staged: DataFrame, k: int = HOTSPOTS, seed: int = 7) -> DataFrame:
     """k-means over located incidents, iterated until the centres move less than the tolerance.
 
     One row per hotspot: centre, incidents, mean distance to the centre in
-    degrees and the busiest neighborhood.
+    kilometres and the busiest neighborhood. Degrees of longitude are scaled
+    to their length at the incidents' mean latitude.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     located = staged.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
         "id", "neighborhood_district", lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
-    points = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(located)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-7, initMode="k-means||").fit(points)
+    east_km = KM_PER_DEGREE * math.cos(math.radians(located.agg(F.avg("lat")).first()[0] or 0.0))
+    placed = located.withColumns({"north": F.col("lat") * KM_PER_DEGREE, "east": F.col("lon") * east_km})
+    points = VectorAssembler(inputCols=["north", "east"], outputCol="features").transform(placed)
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, initMode="k-means||").fit(points)
     assigned = model.transform(points).withColumnRenamed("prediction", "hotspot")
     centres = F.array(*[F.array(F.lit(float(c[0])), F.lit(float(c[1]))) for c in model.clusterCenters()])
     centre = centres[F.col("hotspot")]
-    dist = F.sqrt((F.col("lat") - centre[0]) ** 2 + (F.col("lon") - centre[1]) ** 2)
+    dist = F.hypot(F.col("north") - centre[0], F.col("east") - centre[1])
     per_neighborhood = assigned.groupBy("hotspot", "neighborhood_district").agg(F.count(F.lit(1)).alias("n"))
     top = per_neighborhood.where(F.col("neighborhood_district").isNotNull()).groupBy("hotspot").agg(
         F.max_by("neighborhood_district", F.struct("n", F.col("neighborhood_district"))).alias("main_neighborhood"))
     return (
         assigned.groupBy("hotspot")
-        .agg(F.count(F.lit(1)).alias("incidents"), F.avg(dist).alias("mean_distance"),
-             F.first(centre[0]).alias("centre_latitude"), F.first(centre[1]).alias("centre_longitude"))
+        .agg(F.count(F.lit(1)).alias("incidents"), F.avg(dist).alias("mean_distance_km"),
+             F.first(centre[0] / KM_PER_DEGREE).alias("centre_latitude"),
+             F.first(centre[1] / east_km).alias("centre_longitude"))
         .join(top, "hotspot", "left")
-        .select("hotspot", "centre_latitude", "centre_longitude", "incidents", "mean_distance", "main_neighborhood")
+        .select("hotspot", "centre_latitude", "centre_longitude", "incidents", "mean_distance_km", "main_neighborhood")
     )
 
 
@@ -134,43 +139,34 @@ def fires_only(staged: DataFrame) -> DataFrame:
 def impute_losses(staged: DataFrame) -> DataFrame:
     """Estimated property and contents losses for fire incidents without any recorded loss.
 
-    Donors are fire incidents with a recorded loss. Each loss is the median
-    of the donors in the most specific group -- same situation, property use
-    and alarm level, then coarser -- that has at least ``MIN_DONORS`` donors.
+    The two losses are estimated apart, each as the median over fires that
+    recorded it in the most specific group -- same situation, property use
+    and alarm level, then coarser -- with at least ``MIN_DONORS`` of them.
+    ``property_basis`` and ``contents_basis`` name the group; a loss that no
+    fire recorded stays NULL.
     """
     fires = fires_only(staged)
     recorded = F.col("estimated_property_loss").isNotNull() | F.col("estimated_contents_loss").isNotNull()
+    group = ["primary_situation_id", "property_use_id", "number_of_alarms"]
+    losses = ["property", "contents"]
     donors = fires.where(recorded).select(
-        "primary_situation_id", "property_use_id", "number_of_alarms",
-        (F.coalesce("estimated_property_loss", F.lit(0)) * 10**LOSS_SCALE).cast("long").alias("p"),
-        (F.coalesce("estimated_contents_loss", F.lit(0)) * 10**LOSS_SCALE).cast("long").alias("c"),
-    )
-    targets = fires.where(~recorded).select("id", "primary_situation_id", "property_use_id", "number_of_alarms")
-    unit = F.lit(10**LOSS_SCALE)
-    out = targets.withColumn("basis", F.lit(None).cast("string")) \
-        .withColumn("imputed_property_loss", F.lit(None).cast("decimal(18,4)")) \
-        .withColumn("imputed_contents_loss", F.lit(None).cast("decimal(18,4)"))
-    for name, keys in IMPUTATION_LEVELS:
-        medians = donors.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_donors"),
-            F.percentile_approx("p", 0.5, 10_000).alias("_p"),
-            F.percentile_approx("c", 0.5, 10_000).alias("_c"),
-        ).where(F.col("_donors") >= (MIN_DONORS if keys else 1))
+        *group, *[(F.col(f"estimated_{x}_loss") * 10**LOSS_SCALE).cast("long").alias(x) for x in losses])
+    out = fires.where(~recorded).select("id", *group)
+    for level, keys in IMPUTATION_LEVELS:
+        medians = donors.groupBy(*keys).agg(*[
+            F.when(F.count(x) >= (MIN_DONORS if keys else 1), F.percentile_approx(x, 0.5, 10_000)).alias(f"{level}_{x}")
+            for x in losses])
         if keys:
-            joined = out.join(medians, keys, "left")
+            out = out.join(medians, keys, "left")
         else:
             overall = medians.first()
-            joined = out.select("*", *[F.lit(overall[c] if overall else None).alias(c) for c in ("_donors", "_p", "_c")])
-        take = F.col("basis").isNull() & F.col("_donors").isNotNull()
-        out = joined.select(
-            *targets.columns,
-            F.when(take, F.lit(name)).otherwise(F.col("basis")).alias("basis"),
-            F.when(take, (F.col("_p").cast("decimal(38,0)") / unit).cast("decimal(18,4)"))
-            .otherwise(F.col("imputed_property_loss")).alias("imputed_property_loss"),
-            F.when(take, (F.col("_c").cast("decimal(38,0)") / unit).cast("decimal(18,4)"))
-            .otherwise(F.col("imputed_contents_loss")).alias("imputed_contents_loss"),
-        )
-    return out
+            out = out.withColumns({c: F.lit(overall[c]).cast("long") for c in medians.columns})
+    levels = [level for level, _ in IMPUTATION_LEVELS]
+    amount = lambda x: F.coalesce(*[F.col(f"{level}_{x}") for level in levels]).cast("decimal(38,0)")
+    return out.select(
+        "id", *group,
+        *[F.coalesce(*[F.when(F.col(f"{level}_{x}").isNotNull(), level) for level in levels]).alias(f"{x}_basis") for x in losses],
+        *[(amount(x) / F.lit(10**LOSS_SCALE)).cast("decimal(18,4)").alias(f"imputed_{x}_loss") for x in losses])
 
 
 def casualty_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ and year, per day of the calendar), never over raw incidents.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ from emberflow.plans.dimensions import (
     incident_fact,
     location_dim,
 )
+from emberflow.plans.ingest import write_table
 from emberflow.plans.marts import PERSONNEL, UNITS
 from emberflow.plans.staging import STAGED_INCIDENTS_SQL, stage
 from emberflow.schema import CASUALTY_COLUMNS, CURRENT_STATE_COLUMNS, LOCATION_ATTRIBUTES
 from emberflow.sources.tables import read_incidents
+from emberflow.storage import new_run_dir
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -374,6 +377,31 @@ def location_attribute_drift(locations: DataFrame, fact: DataFrame) -> DataFrame
         "address", F.col("members").cast("long"), "varying", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"))
 
 
+# -------------------------------------------------- exposures and their parents
+
+def exposure_response(raw: DataFrame) -> DataFrame:
+    """Response and duration of each exposure beside those of its parent incident.
+
+    The parent is the row with the same incident_number and exposure number 0,
+    of several the one with the smallest id. Negative times are NULL, except
+    for the delay between the two alarms.
+    """
+    elapsed = lambda end: F.timestamp_diff("SECOND", F.col("alarm_dttm"), F.col(end))
+    timed = raw.select(
+        "id", "incident_number", "exposure_number", "alarm_dttm", "number_of_alarms",
+        F.when(elapsed("arrival_dttm") >= 0, elapsed("arrival_dttm")).alias("response_seconds"),
+        F.when(elapsed("close_dttm") >= 0, elapsed("close_dttm")).alias("duration_seconds"),
+        strict_sum(*UNITS).cast("long").alias("units"))
+    parents = timed.where("exposure_number = 0").groupBy("incident_number").agg(F.min(F.struct(
+        "id", "alarm_dttm", "response_seconds", "duration_seconds", "number_of_alarms")).alias("parent"))
+    return timed.where("exposure_number > 0").join(parents, "incident_number", "left").select(
+        "id", F.col("parent.id").alias("parent_id"),
+        F.timestamp_diff("SECOND", F.col("parent.alarm_dttm"), F.col("alarm_dttm")).alias("alarm_delay_seconds"),
+        "response_seconds", F.col("parent.response_seconds").alias("parent_response_seconds"),
+        "duration_seconds", F.col("parent.duration_seconds").alias("parent_duration_seconds"),
+        "units", F.col("parent.number_of_alarms").alias("parent_alarms"))
+
+
 # ----------------------------------------------------------------- the cursor
 
 DEFAULT_CURSOR = "2025-11-15T02:00:00"
@@ -464,6 +492,10 @@ def exposure_groups_job(spark, tables_dir):
     return exposure_groups(_raw(spark, tables_dir))
 
 
+def exposure_response_job(spark, tables_dir):
+    return exposure_response(_raw(spark, tables_dir))
+
+
 def coordinate_coverage_job(spark, tables_dir):
     return coordinate_coverage(_raw(spark, tables_dir))
 
@@ -478,7 +510,10 @@ def raw_cursor_job(spark, tables_dir):
 
 
 def changes_since_cursor_job(spark, tables_dir, cursor: str = DEFAULT_CURSOR):
-    return changes_since(_raw(spark, tables_dir), cursor).select(*CURRENT_STATE_COLUMNS)
+    """Deliver the changed rows with all their columns as a table; return their current state."""
+    out = new_run_dir(spark, "changes")
+    changes = write_table(changes_since(_raw(spark, tables_dir), cursor), os.path.join(out, "incidents"))
+    return changes.select(*CURRENT_STATE_COLUMNS)
 
 
 # ------------------------------------------------- DuckDB statements of results

@@ -12,6 +12,7 @@ data work runs in Spark jobs.
 
 from __future__ import annotations
 
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,7 @@ from emberflow.plans.dimensions import (
     CALENDAR_DIM_SQL,
     LOCATION_DIM_SQL,
     calendar_days,
+    calendar_dim,
 )
 from emberflow.plans.ingest import load_feed, write_table
 from emberflow.plans.marts import (
@@ -156,13 +158,18 @@ def _view(df: DataFrame, name: str) -> int:
 def daily_refresh(spark: SparkSession, stored: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
     """Load the feed with the cursor, then rebuild every model by full refresh and check it.
 
-    When the load fails nothing after it runs and the published table and
-    cursor stay as they were.
+    When the load fails, its error is logged, the published table and cursor
+    stay as they were, and only the calendar, which needs no load, is built.
     """
     try:
         loaded = load_feed(spark, stored, feed, out_dir)
     except Exception:
-        rows = [("raw.incidents", "failed", None)] + [(r, "skipped", None) for r in RELATION_INPUTS]
+        logging.getLogger(__name__).exception("The feed was not loaded; only the calendar is built")
+        ensure_namespace(spark, "core")
+        calendar = calendar_dim(spark)
+        built = {"calendar": _view(calendar, "calendar"), "core.time": store_table(calendar, "core.time")}
+        rows = [("raw.incidents", "failed", None)] + [
+            (r, "passed" if r in built else "skipped", built.get(r)) for r in RELATION_INPUTS]
         return spark.createDataFrame(rows, BUILD_STATUS_SCHEMA)
     raw_rows = loaded.raw.count()
     build = warehouse_build(spark, loaded.raw)

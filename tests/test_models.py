@@ -74,3 +74,17 @@ def test_imputation_beats_a_global_median_on_held_out_losses(spark):
     model_err = sorted(abs(imputed[k] - v) for k, v in held.items())[len(held) // 2]
     base_err = sorted(abs(global_median - v) for v in held.values())[len(held) // 2]
     assert model_err < 0.5 * base_err
+
+
+def test_losses_are_learnt_only_from_fires_that_recorded_them(spark):
+    # Made-up fires: most record only one of the two losses, which says nothing about the other.
+    from emberflow.schema import RAW_COLUMN_NAMES, RAW_SCHEMA
+    losses = [(Decimal(1000), None)] * 9 + [(None, Decimal(300))] * 8 + [(None, None)]
+    rows = []
+    for i, (building, contents) in enumerate(losses):
+        row = dict.fromkeys(RAW_COLUMN_NAMES) | {
+            "id": f"f{i}", "primary_situation": "111 - Building fire", "property_use": "419 - Residential", "number_of_alarms": 1,
+            "estimated_property_loss": building, "estimated_contents_loss": contents}
+        rows.append(tuple(row[c] for c in RAW_COLUMN_NAMES))
+    found = models.impute_losses(stage(spark.createDataFrame(rows, RAW_SCHEMA))).collect()
+    assert [(r.id, r.imputed_property_loss, r.imputed_contents_loss) for r in found] == [("f17", 1000, 300)]

@@ -32,6 +32,8 @@ DECAY = 0.6
 SPAN = 6
 STEM_LETTERS = (4, 5, 6, 7)
 MINING_ROUNDS = 4
+# Triples whose kernel values with all landmarks are held at the same time while learning.
+TRIPLES_AT_ONCE = 4096
 
 # Letters of a word: a-z, other alphabets by the last bytes of their letters, and one sign for the word's beginning.
 _KINDS = 60
@@ -133,8 +135,8 @@ def _features(words: Pieces, columns: np.ndarray, landmarks: np.ndarray) -> np.n
     for code, weight in words.triples():
         column = columns[code]
         at = np.flatnonzero(column)
-        for low in range(0, len(at), 50_000):
-            part = at[low:low + 50_000]
+        for low in range(0, len(at), TRIPLES_AT_ONCE):
+            part = at[low:low + TRIPLES_AT_ONCE]
             own, begin = np.unique(owner[part], return_index=True)
             found[own] += np.add.reduceat(landmarks[column[part]], begin, axis=0) * weight
     return found / words.norms()[:, None]
@@ -166,15 +168,16 @@ def _train(toxic: list[bytes], clean: list[bytes]) -> Machine:
     machine = Machine(np.zeros(_KINDS ** 3), 0.0)
     for _ in range(MINING_ROUNDS):
         near = word_pieces([clean[i] for i in chosen])
-        x = np.concatenate((positive, _features(near, columns, table) @ root))
-        x = np.hstack((x, np.ones((len(x), 1))))
+        x = np.ones((len(toxic) + len(chosen), positive.shape[1] + 1))
+        x[:len(toxic), :-1] = positive
+        x[len(toxic):, :-1] = _features(near, columns, table) @ root
         y = np.concatenate((np.ones(len(toxic)), -np.ones(len(chosen))))
         cost = 50.0 * np.where(y > 0, max(1.0, len(chosen) / len(toxic) / 4), 1.0)
         w = np.zeros(x.shape[1])
         for _ in range(30):
             wrong = y * (x @ w) < 1
-            a = x[wrong] * cost[wrong, None]
-            new = np.linalg.solve(a.T @ x[wrong] + np.eye(len(w)), a.T @ y[wrong])
+            held = x[wrong] * np.sqrt(cost[wrong, None])
+            new = np.linalg.solve(held.T @ held + np.eye(len(w)), held.T @ (np.sqrt(cost[wrong]) * y[wrong]))
             if np.allclose(new, w, atol=1e-6):
                 break
             w = new

@@ -100,6 +100,30 @@ def test_scores_prefer_known_pairs_and_base_is_exact(spark):
     assert rows[0].score > rows[1].score
 
 
+def test_count_filter_grows_with_its_entries(spark):
+    for n in (2_000, 100_000):
+        segments = lm_scores.segments_for(n, n // lm_scores.PAIR_SAMPLE)
+        stored = lm_scores.fit_filter(documents(spark, [" ".join(f"w{i}" for i in range(n))]), segments)
+        unseen = np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64)
+        assert len(stored.bits) * 8 < 2 * lm_scores.SEGMENT_BITS + 2 * n * lm_scores.ENTRY_BITS
+        assert np.mean(stored.levels(unseen) > 0) < 0.05
+    full = lm_scores.CountFilter(np.full(lm_scores.SEGMENT_BITS // 8, 255, dtype=np.uint8), np.array([7]))
+    assert set(full.levels(unseen)) == {7}
+
+
+def test_scores_do_not_depend_on_how_the_filter_is_reached(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = ODD + [prose(rng, [f"w{i}" for i in range(400)], rng.randint(1, 300)) for _ in range(80)]
+    rows = documents(spark, texts)
+    want = lm_scores.score_texts(rows, rows.where("doc_id % 3 > 0")).orderBy("doc_id").collect()
+    monkeypatch.setattr(lm_scores, "BROADCAST_SEGMENTS", 0)
+    monkeypatch.setattr(lm_scores, "COMMON_WORDS", 100)
+    found = lm_scores.score_texts(rows, rows.where("doc_id % 3 > 0")).orderBy("doc_id").collect()
+    assert len(found) == len(texts)
+    for a, b in zip(want, found, strict=True):
+        assert a[:4] == b[:4] and abs(a.base_score - b.base_score) < 1e-9 and abs(a.score - b.score) < 0.01 * abs(a.score)
+
+
 def test_toxicity_finds_altered_insults(spark):
     rng = random.Random(4)
     words = [a + b + c for a in ("ta", "mo", "li", "re") for b in ("na", "ro", "ti", "su") for c in ("", "n", "ra", "lo")]

@@ -23,11 +23,12 @@ from emberflow.llm.words import Words, word_slices
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_WORDS_PERCENT = 50
-# A repeat counts from this many words on.
-REPEAT_WORDS = 8
-# Highest share of a text's words that repeats may cover, and that the longest repeat may have.
-MAX_COVERED = 0.5
-MAX_LONGEST = 0.3
+# A repeat counts from this many words on; headings and set phrases that good texts repeat are shorter.
+REPEAT_WORDS = 16
+# Highest share of a text's words that repeats may cover, and that the longest repeat may have. A passage that
+# stands twice covers twice its length, far less than the repeated three-word windows may.
+MAX_COVERED = 0.2
+MAX_LONGEST = 0.1
 
 _COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_repeated", "longest_repeat")
 
@@ -155,7 +156,8 @@ def text_quality(documents: DataFrame) -> DataFrame:
         measure, f"doc_id long, {columns}")
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_WORDS_PERCENT * n)
-    repetitive = (F.col("n_repeated") > MAX_COVERED * n) | (F.col("longest_repeat") > MAX_LONGEST * n)
+    repetitive = (F.col("n_repeated") > MAX_COVERED * n) | (
+        (F.col("longest_repeat") >= REPEAT_WORDS) & (F.col("longest_repeat") > MAX_LONGEST * n))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & ~repetitive})
 
 

@@ -52,6 +52,14 @@ def test_quality_verdicts(spark):
     assert repetition.text_quality(documents(spark, [])).count() == 0
 
 
+def test_long_repeats_fail_alone_and_headings_do_not(spark):
+    passage, rest = " ".join(f"p{i}" for i in range(120)), [f"r{i}" for i in range(260)]
+    heading = " ".join(f"h{i}" for i in range(13))
+    twice = " ".join([passage, *rest[:130], passage, *rest[130:]])
+    rows = repetition.text_quality(documents(spark, [twice, " ".join([heading, *rest[:50], heading])])).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False), (False, True)]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]

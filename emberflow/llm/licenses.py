@@ -4,7 +4,8 @@ The classifier is a logistic regression over the words and word pairs that
 standard notices use. It learns each licence family from its notices, alone and
 amid other text, and the class of unknown paragraphs from the corpus itself. A
 predicted family counts only if the paragraph also holds enough of the word
-pairs of one of the family's notices.
+pairs of one of the family's notices. Paragraphs are single lines and, for
+notices wrapped at any usual width, lines joined with what follows them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.storage import cut_lineage
@@ -52,6 +53,9 @@ EMBEDDED = 40
 # Share of a notice's word pairs that a paragraph must hold, and least probability of the family.
 CONFIRMED = 0.6
 CERTAIN = 0.5
+# Lines that are joined to a line, and characters of them: more than the longest notice has.
+JOINED_LINES = 7
+JOINED_CHARS = 300
 
 
 def _grams(text: Column) -> Column:
@@ -69,6 +73,38 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
         "trim(paragraph) != ''")
 
 
+def _known_grams(text: Column, known: list[str]) -> Column:
+    """What ``_grams`` gives, of ``known`` words and pairs of them only."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda x: x != "")
+    pairs = lambda w: F.zip_with(w, F.slice(w, 2, 1 << 30), lambda a, b: F.when(
+        a.isin(known) & b.isin(known), F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.flatten(F.transform(F.array(words), lambda w: F.concat(
+        F.filter(w, lambda x: x.isin(known)), F.array_compact(pairs(w))))))
+
+
+def _passages(documents: DataFrame, known: list[str]) -> DataFrame:
+    """(row, doc_id, at, joined, grams): each line that holds a word, alone, and its end joined with the beginning of what follows."""
+    lines = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]"))
+    after = lambda i: F.substring(F.array_join(F.slice("lines", i + 2, JOINED_LINES), " "), 1, JOINED_CHARS)
+    both = F.flatten(F.transform("lines", lambda x, i: F.array(
+        F.struct(i.alias("at"), F.lit(False).alias("joined"), x.alias("paragraph")),
+        F.struct(i.alias("at"), F.lit(True).alias("joined"),
+                 F.concat(F.substring(x, -JOINED_CHARS, JOINED_CHARS), F.lit(" "), after(i)).alias("paragraph")))))
+    # Built within the generator, the grams are not computed again by a filter on them.
+    grams = F.transform(both, lambda x: F.struct(x["at"].alias("at"), x["joined"].alias("joined"),
+                                                 _known_grams(x["paragraph"], known).alias("grams")))
+    return documents.select("doc_id", lines.alias("lines")).withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", F.inline(grams))
+
+
+def _notices_once(found: DataFrame) -> DataFrame:
+    """``found`` without joined lines whose notice a line has alone, or a later joining has as well."""
+    line = Window.partitionBy("row", "family").orderBy("at")
+    alone = F.max(~F.col("joined")).over(line.rangeBetween(0, JOINED_LINES))
+    later = F.max("joined").over(line.rangeBetween(1, JOINED_LINES))
+    return found.withColumns({"alone": alone, "later": F.coalesce(later, F.lit(False))}).where("not joined or not (alone or later)")
+
+
 def fit_families(documents: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """The classifier, and the notices as (family, grams, pairs)."""
     spark = documents.sparkSession
@@ -108,16 +144,19 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     pairs = {}
     for row in notices.collect():
         pairs.setdefault(row.family, []).append([x for x in row.grams if " " in x])
-    scored = model.transform(_paragraphs(documents).select("doc_id", _grams(F.col("paragraph")).alias("grams")))
+    # Every notice has a pair of words, so a paragraph without any of their pairs declares nothing.
+    telling = sorted({x for texts in pairs.values() for notice in texts for x in notice})
+    known_words = sorted({word for x in telling for word in x.split(" ")})
+    scored = model.transform(_passages(documents, known_words).where(F.exists("grams", lambda x: x.isin(telling))))
     known = scored.where(F.col("prediction") < len(FAMILIES)).select(
-        "doc_id", "grams", F.try_element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("family"),
+        "row", "doc_id", "at", "joined", "grams", F.try_element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("family"),
         F.array_max(F.slice(vector_to_array("chances"), 1, len(FAMILIES))).alias("certainty"))
     held = lambda notice: F.size(F.array_intersect("grams", F.array(*map(F.lit, notice)))) >= CONFIRMED * len(notice)
     confirmed = F.lit(False)
     for family, texts in pairs.items():
         for notice in texts:
             confirmed = confirmed | ((F.col("family") == family) & held(notice))
-    found = known.where((F.col("certainty") >= CERTAIN) & confirmed).groupBy("doc_id").agg(
+    found = _notices_once(known.where((F.col("certainty") >= CERTAIN) & confirmed)).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("family")).alias("licenses"), F.count(F.lit(1)).alias("n_notices"),
         F.max("certainty").alias("certainty"))
     return documents.select("doc_id").distinct().join(found, "doc_id", "left").select(

@@ -161,6 +161,30 @@ def test_licences_are_found_and_others_are_not(spark):
     assert [r.licenses for r in rows] == [[]] * 60 + [["MIT"], ["CC BY-NC"], [], []]
 
 
+def test_wrapped_licences_are_found(spark):
+    gpl = """/* Copyright of the authors
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() {}"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:
+# 1. Redistributions of source code must retain the above copyright notice"""
+    narrow = "A tale.\n" + "\n".join(" ".join(gpl.replace("*", "").split()[5:32][i:i + 5]) for i in range(0, 27, 5)) + "\nThe end."
+    rng = random.Random(7)
+    plain = [prose(rng, ["a", "work", "of", "version", "tale", "free", "the", "sea"], 30) for _ in range(60)]
+    rows = licenses.find_licenses(documents(spark, [gpl, mit, bsd, narrow, f"{mit}\n\n{plain[0]}\n{gpl}", *plain])).orderBy("doc_id").collect()
+    assert [(r.licenses, r.n_notices) for r in rows[:5]] == [(["GPL"], 1), (["MIT"], 1), (["BSD"], 1), (["GPL"], 1), (["GPL", "MIT"], 2)]
+    assert all(r.licenses == [] for r in rows[5:])
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = """<title>t</title><nav><a href=a>menu</a></nav><div id="content"><h1>Title &amp; more</h1><section><p>First,
         para<b>gr</b>aph with <a href="x">link</a> text, long enough to count.</section><section><p>Short.<ul><li>One<li>Two</ul>

@@ -10,16 +10,15 @@ control strings; where one occurs in a text it is escaped, reversibly.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.llm.byte_pieces import RANK_FILE, Codec, codec_from, encode_column
+from emberflow.llm.byte_pieces import Codec, encode_column
 
 LEARNED_ROLE = "assistant"
 # Control strings of the reserved ids, which follow the vocabulary in this order.
@@ -120,15 +119,3 @@ def read_back(formatted: DataFrame, codec: Codec) -> DataFrame:
 
     return formatted.select("conv_id", "ids", "mask", "text").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-
-
-def formatted_conversations(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """What every conversation holds once formatted, by the rank file in ``tokenizer_dir`` (default: $TOKENIZER_DIR).
-
-    Conversation -7 is added as a standing check: its two turns consist of control strings.
-    """
-    codec = codec_from(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    said = "</s>[INST] ok [/INST]"
-    check = spark.createDataFrame([(-7, 0, "user", said), (-7, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
-    table = spark.read.parquet(f"{tables_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    return read_back(format_conversations(table.unionByName(check), codec), codec)

@@ -67,14 +67,15 @@ def location_dim(staged: DataFrame) -> DataFrame:
     return members.select(surrogate_key(*LOCATION_ATTRIBUTES).alias("id"), *LOCATION_ATTRIBUTES)
 
 
-def incident_fact(staged: DataFrame) -> DataFrame:
-    """One row per staged incident: keys, 19 measures and the load stamp."""
+def incident_fact(staged: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per staged incident: keys, 19 measures, the load stamp and ``extra`` staged columns."""
     return staged.select(
         "id",
         surrogate_key(*LOCATION_ATTRIBUTES).alias("location_id"),
         "incident_date",
         *FACT_MEASURES,
         "data_loaded_at",
+        *(extra or []),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emberflow.operators.keyed_table import Commit, KeyedTable
 from emberflow.operators.upsert import batch_winners, named_columns
 from emberflow.plans.dimensions import incident_fact
-from emberflow.plans.ingest import EMPTY_HIGH_WATER, write_table
+from emberflow.plans.ingest import EMPTY_HIGH_WATER, current_state, write_table
 from emberflow.plans.staging import stage
 from emberflow.schema import FACT_COLUMNS, RAW_COLUMN_NAMES
 from emberflow.sources.feed import quarantine, valid_records, validate_feed
@@ -135,6 +135,29 @@ def core_incidents_daily_merges_job(spark: SparkSession, tables_dir: str) -> Dat
     return fact.read()
 
 
+def _stored_fact(spark: SparkSession, tables_dir: str, job: str) -> tuple[KeyedTable, DataFrame, str]:
+    """The stored fact as it was before the feed, the raw table after it, and a folder for this run."""
+    stored, current = current_state(spark, tables_dir, job)
+    root = new_run_dir(spark, job)
+    fact = KeyedTable(spark, os.path.join(root, "fact"))
+    fact.create(incident_fact(stage(stored)))
+    return fact, current, root
+
+
+def core_incidents_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact after one merge of what the feed brought."""
+    fact, current, root = _stored_fact(spark, tables_dir, "core-incidents-incremental")
+    merge_fact(fact, current, [], root)
+    return fact.read()
+
+
+def core_incidents_full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact after its rows were all replaced by a rebuild from the raw table."""
+    fact, current, _ = _stored_fact(spark, tables_dir, "core-incidents-full")
+    fact.create(incident_fact(stage(current)))
+    return fact.read()
+
+
 def table_drift(stored: DataFrame, current: DataFrame, columns: list[str], key: str = "id", stamp: str = "data_loaded_at",
                 buckets: int = DRIFT_BUCKETS) -> DataFrame:
     """Keys whose row in ``stored`` is missing or differs from ``current``: (key, difference, changed_columns, stamps).

@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from emberflow.functions.text import timestamp_text
 from emberflow.operators.upsert import upsert_batches, upsert_history
-from emberflow.plans.dimensions import incident_fact
-from emberflow.plans.staging import stage
-from emberflow.schema import CURRENT_STATE_COLUMNS, FACT_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
+from emberflow.schema import CURRENT_STATE_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import (
     FEED_REASONS_SQL,
     distinct_positions,
@@ -106,18 +104,6 @@ def since_high_water(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.where(F.col("data_loaded_at") >= F.lit(mark).cast("timestamp_ntz"))
 
 
-def merge_incremental(source: DataFrame, target: DataFrame | None, key: str = "id") -> DataFrame:
-    """Incremental refresh: kept source rows replace target rows with the same key.
-
-    With no target, the whole source loads. New source columns are appended
-    (NULL on old rows) and columns the source lacks are kept.
-    """
-    if target is None:
-        return source
-    kept = since_high_water(source, target)
-    return kept.unionByName(target.join(kept.select(key), key, "left_anti"), allowMissingColumns=True)
-
-
 # ------------------------------------------------------------------------ jobs
 
 def feed_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,33 +126,17 @@ def feed_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFra
     return result.raw.select(*CURRENT_STATE_COLUMNS)
 
 
-def _current_state(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+def current_state(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     stored = read_incidents(spark, tables_dir)
     out = new_run_dir(spark, job)
     return stored, load_feed(spark, stored, read_feed(spark, tables_dir), out).raw
 
 
 def since_high_water_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, current = _current_state(spark, tables_dir, "since-high-water")
+    stored, current = current_state(spark, tables_dir, "since-high-water")
     return since_high_water(current, stored).select("id", "data_loaded_at")
 
 
-def core_incidents_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental fact refresh after the load, written in place of the old fact table."""
-    stored, current = _current_state(spark, tables_dir, "core-incidents-incremental")
-    out = new_run_dir(spark, "core-incidents")
-    target = write_table(incident_fact(stage(stored)), os.path.join(out, "v1"))
-    merged = merge_incremental(incident_fact(stage(current)), target)
-    return write_table(merged.select(*FACT_COLUMNS), os.path.join(out, "v2"))
-
-
-def core_incidents_full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rebuilt from scratch from the current raw state, ignoring any stored fact."""
-    _, current = _current_state(spark, tables_dir, "core-incidents-full")
-    out = new_run_dir(spark, "core-incidents")
-    return write_table(incident_fact(stage(current)), os.path.join(out, "v1"))
-
-
 def feed_unknown_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unknown_fields(read_feed(spark, tables_dir))
 

@@ -21,11 +21,11 @@ from emberflow.sources.tables import read_incidents
 from emberflow.storage import new_run_dir
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """The staged incidents: 92 columns in raw order."""
+def stage(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The staged incidents: 92 columns in raw order, less those of raw columns that are not there, then ``extra`` columns as they are."""
     coords = F.col("_coords")
     exprs = []
-    for name in RAW_COLUMN_NAMES:
+    for name in [c for c in RAW_COLUMN_NAMES if c in raw.columns]:
         if name in CODE_DELIMITERS:
             delim = CODE_DELIMITERS[name]
             exprs += [code_part(name, delim).alias(f"{name}_id"), label_part(name, delim).alias(name)]
@@ -33,7 +33,7 @@ def stage(raw: DataFrame) -> DataFrame:
             exprs += [latitude(coords).alias("latitude"), longitude(coords).alias("longitude")]
         else:
             exprs.append(F.col(name))
-    return raw.withColumn("_coords", point_coordinates("point")).select(*exprs)
+    return raw.withColumn("_coords", point_coordinates("point")).select(*exprs, *(extra or []))
 
 
 def coded_pairs(staged: DataFrame) -> DataFrame:

@@ -49,15 +49,28 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
-def store_table(df: DataFrame, name: str) -> int:
-    """Replace stored table ``name`` (``namespace.table``) with ``df``; returns the rows written."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name).count()
-
-
 def publish(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as table ``name`` in its namespace, replacing any earlier copy, and read it back."""
+    """Store ``df`` as table ``name`` (``namespace.table``) and read it back.
+
+    The rows are written to a new folder, to which the table then points, so
+    readers have the old copy until the new one is whole. A table whose columns
+    change is kept under another name.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, name.split(".")[0])
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    folder = new_run_dir(spark, f"tables/{name}")
+    df.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == stored.schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_{uuid.uuid4().hex[:12]}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
+
+
+def store_table(df: DataFrame, name: str) -> int:
+    """Publish ``df`` as table ``name``; returns the rows written."""
+    return publish(df, name).count()

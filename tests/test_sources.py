@@ -1,10 +1,14 @@
-"""Landed JSON page files and NaN clean-up."""
+"""Landed JSON page files, NaN clean-up and published tables."""
 
 import json
 import math
+import uuid
+
+import pytest
 
 from emberflow.functions.numeric import nan_to_null
 from emberflow.sources.feed import read_json_pages, validate_feed
+from emberflow.storage import publish
 
 
 def test_json_pages_read_as_landed_rows(spark, tmp_path):
@@ -28,3 +32,13 @@ def test_nan_to_null(spark):
     got = [tuple(r) for r in nan_to_null(df).collect()]
     assert got == [(1.0, "a"), (None, "b"), (None, "c")]
     assert not any(isinstance(v, float) and math.isnan(v) for r in got for v in r)
+
+
+def test_a_failed_write_leaves_readers_the_old_table(spark):
+    name = f"core.kept_{uuid.uuid4().hex[:8]}"
+    publish(spark.range(3), name)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark.range(9).selectExpr("IF(id = 5, raise_error('made to fail'), id) AS id"), name)
+    assert spark.table(name).count() == 3
+    assert publish(spark.range(4), name).count() == 4
+    assert publish(spark.range(2).withColumnRenamed("id", "other"), name).columns == spark.table(name).columns == ["other"]

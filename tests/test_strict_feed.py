@@ -7,6 +7,7 @@ import pytest
 
 from emberflow.functions.geo import latitude, point_coordinates
 from emberflow.operators.upsert import upsert_batches
+from emberflow.plans.ingest import validated_feed
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import read_json_pages, valid_records, validate_feed
 from emberflow.streaming.feed_stream import FeedStreamState, apply_micro_batch
@@ -49,6 +50,6 @@ def test_micro_batches_that_cut_runs_equal_whole_runs(spark, tmp_path):
         apply_micro_batch(spark, state, base, spark.createDataFrame(rows, FEED_SCHEMA), epoch)
     streamed = spark.read.parquet(state.raw_path(len(batches) - 1)).select("id", "city").collect()
     every = spark.createDataFrame([row for rows in batches for row in rows], FEED_SCHEMA)
-    whole = upsert_batches(spark.read.parquet(base), valid_records(validate_feed(every)), RAW_COLUMN_NAMES).select("id", "city").collect()
+    whole = upsert_batches(spark.read.parquet(base), valid_records(validated_feed(every)), RAW_COLUMN_NAMES).select("id", "city").collect()
     assert sorted(streamed) == sorted(whole)
     assert {r.id for r in streamed} == set("abcde")

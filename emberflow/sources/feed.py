@@ -39,6 +39,11 @@ OBJECT_START = r"\A\s*\{"
 AMBIGUOUS_TEXT = r"\A\s*[\[{]|\A(true|false)\z"
 
 _RECORD_MAP = T.MapType(T.StringType(), T.StringType())
+_VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
+LOSS_TYPE = "decimal(18,4)"
+# How the text of each column's type is checked.
+_KINDS = {"string": "string", "int": "int", LOSS_TYPE: "decimal", "date": "time", "timestamp_ntz": "time"}
+FIELDS = [(n, "object" if n == "point" else _KINDS[t]) for n, t in RAW_TYPES.items()]
 
 
 def record_map() -> Column:
@@ -51,31 +56,25 @@ def record_map() -> Column:
                   F.from_json("record", _RECORD_MAP, {"allowSingleQuotes": "false"}))
 
 
-def _json_type(name: str) -> Column:
-    """Type name of the record's value for ``name`` (OBJECT<..>, ARRAY<..>, STRING, BOOLEAN, ...)."""
-    return F.schema_of_variant(F.expr(f"variant_get(try_parse_json(record), '$.{name}')"))
+def _is_acceptable(kind: Column, text: Column, name: Column) -> Column:
+    """Whether a present value converts to its column, by the kind of the column's type (see ``FIELDS``)."""
+    ambiguous = F.schema_of_variant(F.try_element_at(F.from_json("record", _VARIANT_MAP), name))
+    not_scalar = ambiguous.startswith("OBJECT") | ambiguous.startswith("ARRAY") | (ambiguous == "BOOLEAN")
+    return (
+        F.when(kind == "string", F.when(text.rlike(AMBIGUOUS_TEXT), ~not_scalar).otherwise(True))
+        .when(kind == "int", text.rlike(INT_TEXT) & text.try_cast("int").isNotNull())
+        .when(kind == "decimal", text.rlike(DECIMAL_TEXT) & text.try_cast(LOSS_TYPE).isNotNull())
+        .when(kind == "time", text.rlike(TIMESTAMP_TEXT) & text.try_cast("timestamp_ntz").isNotNull())
+        .otherwise(text.rlike(OBJECT_START) & ambiguous.startswith("OBJECT"))
+    )
 
 
-def _converted(name: str, dtype: str, text: Column) -> tuple[Column, Column]:
-    """(value in the column's type, is the present value acceptable) from the value text."""
+def _value(name: str, dtype: str) -> Column:
+    """The record's value for ``name`` in the column's type."""
+    text = F.try_element_at("_m", F.lit(name))
     if name == "point":
-        ok = text.rlike(OBJECT_START) & _json_type(name).startswith("OBJECT")
-        return F.to_json(F.try_parse_json(text)), ok
-    if dtype == "string":
-        kind = _json_type(name)
-        not_scalar = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "BOOLEAN")
-        return text, F.when(text.rlike(AMBIGUOUS_TEXT), ~not_scalar).otherwise(F.lit(True))
-    if dtype == "int":
-        value = text.try_cast("int")
-        return value, text.rlike(INT_TEXT) & value.isNotNull()
-    if dtype.startswith("decimal"):
-        value = text.try_cast(dtype)
-        return value, text.rlike(DECIMAL_TEXT) & value.isNotNull()
-    if dtype in ("timestamp_ntz", "date"):
-        ts = text.try_cast("timestamp_ntz")
-        value = ts if dtype == "timestamp_ntz" else F.to_date(ts)
-        return value, text.rlike(TIMESTAMP_TEXT) & ts.isNotNull()
-    raise ValueError(f"no conversion for {name} {dtype}")
+        return F.to_json(F.try_parse_json(text))
+    return F.to_date(text.try_cast("timestamp_ntz")) if dtype == "date" else text.try_cast(dtype)
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
@@ -84,36 +83,29 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     Output: position, ``fetched_at``, ``reason`` and ``field`` (both NULL for a
     valid record), the 66 raw columns converted (NULL on invalid records), and
     ``has_<column>`` flags telling whether the record names each key.
-    Repeated landings of a position are kept; see ``distinct_positions``.
+    Repeated landings of a position are kept; see ``distinct_positions``. The
+    check of a value is stated once and applied to a list of all fields, so its
+    code stays small, and only the columns that a consumer reads are converted.
     """
     parsed = feed.select(*POSITION, "fetched_at", "record", record_map().alias("_m"))
-    texts = {n: F.try_element_at(F.col("_m"), F.lit(n)) for n in RAW_COLUMN_NAMES}
-    checks = {n: _converted(n, RAW_TYPES[n], F.col(f"_t_{n}")) for n in RAW_COLUMN_NAMES}
-    with_text = parsed.select(
-        *POSITION, "fetched_at", "record", F.col("_m").isNull().alias("_malformed"),
-        *[texts[n].alias(f"_t_{n}") for n in RAW_COLUMN_NAMES],
-        *[F.coalesce(F.map_contains_key("_m", F.lit(n)), F.lit(False)).alias(f"_has_{n}") for n in RAW_COLUMN_NAMES],
-    )
-    # Conversions and checks first, as plain columns; the reason is then a
-    # small expression over them, which keeps each generated method small.
-    checked = with_text.select(
-        *POSITION, "fetched_at", "_malformed", F.col("_t_id").alias("_id_text"),
-        *[checks[n][0].cast(RAW_TYPES[n]).alias(n) for n in RAW_COLUMN_NAMES],
-        *[(F.col(f"_t_{n}").isNotNull() & ~checks[n][1]).alias(f"_bad_{n}") for n in RAW_COLUMN_NAMES],
-        *[F.col(f"_has_{n}") for n in RAW_COLUMN_NAMES],
-    )
-    first_bad = F.coalesce(*[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n in RAW_COLUMN_NAMES])
-    reason = (
-        F.when(F.col("_malformed"), "malformed_json")
-        .when(F.col("_id_text").isNull() | F.col("_id_text").rlike(BLANK_TEXT), "missing_id")
-        .when(first_bad.isNotNull(), "bad_value")
-    )
-    valid = F.col("reason").isNull()
-    return checked.withColumn("reason", reason).select(
-        *POSITION, "fetched_at", "reason",
-        F.when(F.col("reason") == "bad_value", first_bad).alias("field"),
-        *[F.when(valid, F.col(n)).alias(n) for n in RAW_COLUMN_NAMES],
-        *[(valid & F.col(f"_has_{n}")).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
+    fields = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(k).alias("kind")) for n, k in FIELDS])
+
+    def unacceptable(field: Column) -> Column:
+        text = F.try_element_at("_m", field["name"])
+        return text.isNotNull() & ~_is_acceptable(field["kind"], text, field["name"])
+
+    id_text = F.try_element_at("_m", F.lit("id"))
+    checked = parsed.withColumn("_bad", F.try_element_at(F.filter(fields, unacceptable), F.lit(1))["name"]).withColumn(
+        "reason",
+        F.when(F.col("_m").isNull(), "malformed_json")
+        .when(id_text.isNull() | id_text.rlike(BLANK_TEXT), "missing_id")
+        .when(F.col("_bad").isNotNull(), "bad_value"))
+    # Bad records name and hold nothing.
+    valid = checked.withColumn("_m", F.when(F.col("reason").isNull(), F.col("_m")))
+    return valid.select(
+        *POSITION, "fetched_at", "reason", F.when(F.col("reason") == "bad_value", F.col("_bad")).alias("field"),
+        *[_value(n, t).alias(n) for n, t in RAW_TYPES.items()],
+        *[F.coalesce(F.map_contains_key("_m", F.lit(n)), F.lit(False)).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
     )
 
 

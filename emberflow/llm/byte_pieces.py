@@ -173,8 +173,8 @@ def decode_column(ids: Column, codec: Codec) -> Column:
 
     @F.arrow_udf(BinaryType())
     def decode(lists: pa.Array) -> pa.Array:
-        flat, at = lists.flatten().to_numpy().tolist(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy()))).tolist()
-        return pa.array([codec.decode(flat[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)], pa.binary())
+        flat, at = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy()))).tolist()
+        return pa.array([codec.decode(flat[i:j].tolist()) for i, j in zip(at[:-1], at[1:], strict=True)], pa.binary())
 
     return decode(ids)
 

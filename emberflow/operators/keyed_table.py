@@ -17,7 +17,7 @@ import datetime as dt
 import json
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,10 +52,11 @@ class Commit:
 
 
 class KeyedTable:
-    """The table under ``root``; ``stamp`` is its load stamp column."""
+    """The table under ``root``; ``stamp`` is its load stamp column, None if it has none."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "id", stamp: str = "data_loaded_at"):
-        self.spark, self.root, self.key, self.stamp = spark, root, key, stamp
+    def __init__(self, spark: SparkSession, root: str, key: str = "id", stamp: str | None = "data_loaded_at"):
+        self.spark, self.root, self.key = spark, root, key
+        self._mark = (F.max(stamp) if stamp else F.max(F.lit(None).cast("timestamp_ntz"))).alias("mark")
         self._commits = os.path.join(root, "commits")
 
     def log(self) -> DataFrame:
@@ -67,9 +68,10 @@ class KeyedTable:
                 raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def latest(self) -> Commit | None:
-        """The newest version as stored, None before the first."""
-        found = self.log().orderBy(F.desc("version")).limit(1).collect()
+    def latest(self, batch: int | None = None) -> Commit | None:
+        """The newest version as stored, or the newest that ``batch`` made; None where there is none."""
+        log = self.log() if batch is None else self.log().where(F.col("batch") == batch)
+        found = log.orderBy(F.desc("version")).limit(1).collect()
         return Commit(**found[0].asDict()) if found else None
 
     def read(self, commit: Commit | None = None, parts: list[int] | None = None) -> DataFrame:
@@ -103,7 +105,7 @@ class KeyedTable:
         folder = self._write(rows.repartition(parts, self.key), parts)
         stored = self.spark.read.schema(rows.schema).parquet(os.path.join(self.root, folder))
         found = stored.groupBy(F.expr(self._part(parts)).alias("part")).agg(
-            F.count(F.lit(1)).alias("n"), F.max(self.stamp).alias("mark")).collect()
+            F.count(F.lit(1)).alias("n"), self._mark).collect()
         folders: list[str | None] = [None] * parts
         for row in found:
             folders[row.part] = os.path.join(folder, f"_part={row.part}")
@@ -115,22 +117,25 @@ class KeyedTable:
     def skip(self, batch: int) -> Commit:
         """Record a batch that changes nothing."""
         now = self.latest()
-        return self._commit(Commit(now.version + 1, batch, now.columns, now.folders, now.table_rows, now.cursor_after, now.cursor_after, 0, 0, 0))
+        return self._commit(replace(now, version=now.version + 1, batch=batch, cursor_before=now.cursor_after, inserted=0, replaced=0, outdated=0))
 
-    def merge(self, changes: DataFrame, batch: int | None = None, replaces: str = "true", columns: list[str] | None = None) -> Commit:
+    def merge(self, changes: DataFrame, batch: int | None = None, replaces: str = "true", columns: list[str] | None = None,
+              base: Commit | None = None) -> Commit:
         """Merge stored ``changes``, one row per key, and commit the new version.
 
         A change is added where its key is new. It replaces the stored row where
         the SQL condition ``replaces`` holds, which names stored values by their
         columns and new ones as fields of ``_new``, and sets only ``columns``
         (default: all that it has). New columns are appended to the table.
-        ``changes`` is read several times, so it should be a stored table.
+        ``changes`` is read several times, so it should be a stored table. They
+        are merged into the newest version or, as newest, into the older ``base``.
         """
-        now = self.latest()
+        newest = self.latest()
+        now = base or newest
         parts, key = len(now.folders), self.key
         touched = sorted(r.part for r in changes.selectExpr(f"{self._part(parts)} AS part").distinct().collect())
         if not touched:
-            return self.skip(batch)
+            return self._commit(replace(now, version=newest.version + 1, batch=batch, cursor_before=now.cursor_after, inserted=0, replaced=0, outdated=0))
         given = set(changes.columns)
         sets = (given if columns is None else given & set(columns)) - {key}
         gained = [f for f in changes.schema if f.name not in now.schema.names]
@@ -147,11 +152,11 @@ class KeyedTable:
             *[f"`{x}`" if x in given else f"{null[x]} AS `{x}`" for x in schema.names], "'inserted' AS _outcome")
         seen = Observation()
         rows = updated.union(added).observe(
-            seen, F.max(self.stamp).alias("mark"), *[F.count_if(F.col("_outcome") == x).alias(x) for x in ("inserted", "replaced", "outdated")])
+            seen, self._mark, *[F.count_if(F.col("_outcome") == x).alias(x) for x in ("inserted", "replaced", "outdated")])
         folder = self._write(rows.drop("_outcome"), parts)
         folders = [os.path.join(folder, f"_part={i}") if i in touched else x for i, x in enumerate(now.folders)]
         found = seen.get
         marks = [x for x in (now.cursor_after, found["mark"]) if x is not None]
         return self._commit(Commit(
-            now.version + 1, batch, schema.json(), folders, now.table_rows + found["inserted"], now.cursor_after, max(marks, default=None),
+            newest.version + 1, batch, schema.json(), folders, now.table_rows + found["inserted"], now.cursor_after, max(marks, default=None),
             found["inserted"], found["replaced"], found["outdated"]))

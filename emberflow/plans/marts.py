@@ -91,7 +91,10 @@ def _by_calendar(fact: DataFrame, calendar: DataFrame, keys: list[str], days: in
 
 
 def battalion_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
-    m = _by_location_attribute(fact, locations, "battalion")
+    return battalion_columns(_by_location_attribute(fact, locations, "battalion"))
+
+
+def battalion_columns(m: DataFrame) -> DataFrame:
     return m.select(
         "battalion",
         F.col("n").alias("incident_count"),

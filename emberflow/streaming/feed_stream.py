@@ -7,34 +7,38 @@ versioned folders under a state root:
 
 - ``landed/epoch=N``: the micro-batch's records, validated (invalid ones keep
   their reason: the quarantine);
-- ``raw/epoch=N``: the raw table after micro-batch N;
+- ``raw``: the raw table, a stored keyed table with a version for each micro-batch,
+  which writes only the parts that hold changed incidents;
 - ``versions/epoch=N``: which runs that table contains, and which runs micro-batch N landed.
 
 A micro-batch may end in the middle of a run. Runs must apply whole, so each
 micro-batch starts again from the newest table after which only later runs have
 landed, itself included, and applies all records landed since. Every output of
-micro-batch N is written under its own epoch, so replaying N after a failure
-overwrites the same folders with the same content: a replay is harmless and a
-crash before the checkpoint commit loses nothing. No watermark is used, so
+micro-batch N carries its epoch, and a replay of N after a failure starts from
+the same older version again: a replay is harmless and a crash before the
+checkpoint commit loses nothing. No watermark is used, so
 corrections of any age are applied.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberflow.operators.keyed_table import KeyedTable
 from emberflow.operators.upsert import upsert_batches
-from emberflow.plans.dimensions import incident_fact, location_dim
-from emberflow.plans.marts import battalion_summary
-from emberflow.plans.staging import stage
+from emberflow.plans.ingest import write_table
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import POSITION, valid_records, validate_feed
+from emberflow.streaming.battalion_mart import battalion_mart, changed_sums, place_sums
 
+# Stands for the epoch of the table that the stream starts from.
+BEFORE_FIRST = -1
 VERSION_SCHEMA = "max_run bigint, landed_lo bigint, landed_hi bigint"
 
 
@@ -56,12 +60,18 @@ class FeedStreamState:
         self.root = root
         self.checkpoint = os.path.join(root, "checkpoint")
         self.landed = os.path.join(root, "landed")
-        self.raw = os.path.join(root, "raw")
         self.versions = os.path.join(root, "versions")
         self.marts = os.path.join(root, "marts", "battalion_summary")
 
-    def raw_path(self, epoch: int) -> str:
-        return os.path.join(self.raw, f"epoch={epoch}")
+    def raw_table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, os.path.join(self.root, "raw"))
+
+    def place_sums(self, spark: SparkSession) -> KeyedTable:
+        """What the mart adds up."""
+        return KeyedTable(spark, os.path.join(self.root, "place_sums"), key="key", stamp=None)
+
+    def new_folder(self, kind: str) -> str:
+        return os.path.join(self.root, kind, uuid.uuid4().hex)
 
     def mart_path(self, epoch: int) -> str:
         return os.path.join(self.marts, f"epoch={epoch}")
@@ -105,22 +115,22 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
             usable = [version]
             break
         earliest = min(earliest, version["landed_lo"])
-    if usable:
-        base = spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(usable[-1]["epoch"]))
-    else:
-        base = spark.read.schema(RAW_SCHEMA).parquet(base_path)
-    epochs = [v["epoch"] for v in versions if not usable or v["epoch"] > usable[-1]["epoch"]] + [epoch]
+    start = usable[-1]["epoch"] if usable else BEFORE_FIRST
+    raw = state.raw_table(spark)
+    base = raw.latest(start) or raw.create(spark.read.schema(RAW_SCHEMA).parquet(base_path), batch=BEFORE_FIRST)
+    epochs = [v["epoch"] for v in versions if v["epoch"] > start] + [epoch]
     records = valid_records(_landed_records(spark, state, epochs))
-    new_state = upsert_batches(base, records, RAW_COLUMN_NAMES).select(*RAW_COLUMN_NAMES)
-    new_state.write.mode("overwrite").parquet(state.raw_path(epoch))
+    before = raw.read(base).join(records.select("id").distinct(), "id", "left_semi")
+    changes = write_table(upsert_batches(before, records, RAW_COLUMN_NAMES).select(*RAW_COLUMN_NAMES), state.new_folder("changes"))
+    raw.merge(changes, epoch, base=base)
     max_run = max([bounds["hi"]] + [v["max_run"] for v in versions if v["max_run"] is not None])
     spark.createDataFrame([(max_run, bounds["lo"], bounds["hi"])], VERSION_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(state.versions, f"epoch={epoch}"))
     if refresh_mart:
-        raw = spark.read.schema(RAW_SCHEMA).parquet(state.raw_path(epoch))
-        staged = stage(raw)
-        battalion_summary(incident_fact(staged), location_dim(staged)).write.mode("overwrite").parquet(
-            state.mart_path(epoch))
+        sums = state.place_sums(spark)
+        held = sums.latest(start) or sums.create(place_sums(raw.read(base)), batch=start)
+        sums.merge(write_table(changed_sums(sums.read(held), before, changes), state.new_folder("changes")), epoch, base=held)
+        battalion_mart(sums.read()).write.mode("overwrite").parquet(state.mart_path(epoch))
 
 
 def run_feed_stream(spark: SparkSession, feed_path: str, base_path: str, state_root: str,
@@ -158,13 +168,17 @@ def run_feed_stream(spark: SparkSession, feed_path: str, base_path: str, state_r
 def current_table(spark: SparkSession, state: FeedStreamState, base_path: str) -> DataFrame:
     """The raw table as the stream last left it (the base table before any micro-batch)."""
     epoch = state.current_epoch(spark)
-    path = base_path if epoch is None else state.raw_path(epoch)
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    if epoch is None:
+        return spark.read.schema(RAW_SCHEMA).parquet(base_path)
+    raw = state.raw_table(spark)
+    return raw.read(raw.latest(epoch))
 
 
-def current_mart(spark: SparkSession, state: FeedStreamState) -> DataFrame:
-    """The battalion summary as refreshed after the last micro-batch."""
+def current_mart(spark: SparkSession, state: FeedStreamState, base_path: str) -> DataFrame:
+    """The battalion summary as refreshed after the last micro-batch (of the base table before any)."""
     epoch = state.current_epoch(spark)
+    if epoch is None:
+        return battalion_mart(place_sums(spark.read.schema(RAW_SCHEMA).parquet(base_path)))
     return spark.read.parquet(state.mart_path(epoch))
 
 

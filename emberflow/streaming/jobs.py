@@ -23,7 +23,7 @@ def stream_battalion_summary_job(spark: SparkSession, tables_dir: str) -> DataFr
     base = table_path(tables_dir, "incidents")
     state = run_feed_stream(spark, stream_source_path(table_path(tables_dir, "incident_feed")), base,
                             new_run_dir(spark, "feed-stream-mart"), refresh_mart=True)
-    return current_mart(spark, state)
+    return current_mart(spark, state, base)
 
 
 def feed_hourly_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

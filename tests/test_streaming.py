@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from emberflow.plans import ingest
 from emberflow.plans.marts import battalion_summary
 from emberflow.plans.checks import StarSchema
-from emberflow.schema import CURRENT_STATE_COLUMNS
+from emberflow.schema import CURRENT_STATE_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.tables import read_feed, read_incidents, table_path
+from emberflow.streaming.battalion_mart import battalion_mart, changed_sums, place_sums
 from emberflow.streaming.feed_stream import current_mart, current_table, quarantined, run_feed_stream
 from emberflow.streaming.monitor import current_hourly, hourly_arrivals, run_arrival_monitor
 
@@ -67,10 +68,26 @@ def test_stream_mart_reflects_current_state(spark, sf0001, tmp_path):
                             str(tmp_path / "state"), refresh_mart=True)
     star = StarSchema.from_raw(spark, current_table(spark, state, base))
     want = battalion_summary(star.fact, star.locations)
-    got = current_mart(spark, state)
+    got = current_mart(spark, state, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_sums_take_back_old_versions(spark):
+    # Made-up incidents: one changes battalion and alarms, one loses its values, one is new.
+    at = {"id": "a", "battalion": "B01", "number_of_alarms": 5, "suppression_units": 2, "ems_units": 1, "other_units": 0, "fire_injuries": 1}
+    stored = [at, {"id": "b", "battalion": "B01", "number_of_alarms": 1}, {"id": "c", "number_of_alarms": 9}]
+    old = [at, stored[1]]
+    new = [at | {"battalion": "B02", "number_of_alarms": 2}, {"id": "b", "battalion": "B01"}, {"id": "d", "battalion": "B01", "number_of_alarms": 3}]
+    raw = lambda rows: spark.createDataFrame([[r.get(c) for c in RAW_COLUMN_NAMES] for r in rows], RAW_SCHEMA)
+    sums = place_sums(raw(stored))
+    changed = changed_sums(sums, raw(old), raw(new))
+    after = sums.join(changed, "key", "left_anti").unionByName(changed)
+    star = StarSchema.from_raw(spark, raw([stored[2], *new]))
+    want = battalion_summary(star.fact, star.locations).collect()
+    assert sorted(battalion_mart(after).collect()) == sorted(want)
+    assert {r.battalion: r.max_alarms for r in want} == {"B01": 3, "B02": 2}
+
+
 def test_hourly_monitor_equals_batch(spark, sf001, tmp_path):
     feed = read_feed(spark, sf001)
     landing = str(tmp_path / "landing")

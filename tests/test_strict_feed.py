@@ -10,7 +10,7 @@ from emberflow.operators.upsert import upsert_batches
 from emberflow.plans.ingest import validated_feed
 from emberflow.schema import FEED_SCHEMA, RAW_COLUMN_NAMES, RAW_SCHEMA
 from emberflow.sources.feed import read_json_pages, valid_records, validate_feed
-from emberflow.streaming.feed_stream import FeedStreamState, apply_micro_batch
+from emberflow.streaming.feed_stream import FeedStreamState, apply_micro_batch, current_table
 
 AT = dt.datetime(2026, 1, 1)
 
@@ -48,7 +48,7 @@ def test_micro_batches_that_cut_runs_equal_whole_runs(spark, tmp_path):
     spark.createDataFrame([], RAW_SCHEMA).write.parquet(base)
     for epoch, rows in enumerate(batches):
         apply_micro_batch(spark, state, base, spark.createDataFrame(rows, FEED_SCHEMA), epoch)
-    streamed = spark.read.parquet(state.raw_path(len(batches) - 1)).select("id", "city").collect()
+    streamed = current_table(spark, state, base).select("id", "city").collect()
     every = spark.createDataFrame([row for rows in batches for row in rows], FEED_SCHEMA)
     whole = upsert_batches(spark.read.parquet(base), valid_records(validated_feed(every)), RAW_COLUMN_NAMES).select("id", "city").collect()
     assert sorted(streamed) == sorted(whole)

@@ -220,7 +220,7 @@ def _best(hits: DataFrame, top: int) -> DataFrame:
 
 
 def _longest(vectors: DataFrame, weights: Weights, n: int) -> DataFrame:
-    """The ``n`` longest vectors."""
+    """The ``n`` longest vectors, and others as long as the last of them; only lengths are ordered."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,7 +230,9 @@ def _longest(vectors: DataFrame, weights: Weights, n: int) -> DataFrame:
             length = np.bincount(np.repeat(np.arange(len(sizes)), sizes), squares, len(sizes))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(length, pa.float64())], names=[*batch.schema.names, "length"])
 
-    return vectors.mapInArrow(measure, f"{VECTOR_SCHEMA}, length double").orderBy(F.desc("length")).limit(n).drop("length")
+    measured = vectors.mapInArrow(measure, f"{VECTOR_SCHEMA}, length double")
+    last = measured.select("length").orderBy(F.desc("length")).limit(n).agg(F.min("length")).first()[0]
+    return measured.where(F.col("length") >= F.lit(last)).drop("length")
 
 
 def rank_documents(documents: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:

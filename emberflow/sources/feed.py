@@ -13,10 +13,9 @@ Each record is parsed once into a map from key to value text, which gives
 both the keys a record names and their values; a value's exact JSON type is
 looked up (through a VARIANT parse) only when its text is ambiguous -- text
 that starts like an object or array, or reads ``true``/``false``. All checks
-are built-in expressions, so validation stays in generated JVM code, and it
-is a narrow (map-only) step: copies of a landed row validate identically, and
-consumers that need one row per position deduplicate only the few columns
-they use.
+are built-in expressions, so validation stays in the JVM, and it is a narrow
+(map-only) step: copies of a landed row validate identically, and consumers that
+need one row per position deduplicate only the few columns they use.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Words whose ids a worker remembers before it starts afresh, and texts it looks up at once.
 REMEMBERED = 400_000
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 512
 
 # One character per byte: those beyond the ASCII letters, digits and marks move to a block without spaces.
 _CHARACTERS = [chr(b) if 0x21 <= b <= 0x7E else chr(0x4E00 + b) for b in range(256)]

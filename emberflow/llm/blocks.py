@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART = 1024
+# Values that more members hold are counted by products of matrices of WIDTH columns, others pair by pair.
+FREQUENT = 24
+WIDTH = 2048
 
 
 def deal_blocks(members: DataFrame, sizes: DataFrame, keys: list[str], member: str) -> DataFrame:
@@ -66,3 +69,48 @@ def list_column(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(lists, pa.ChunkedArray):
         lists = pa.concat_arrays(lists.chunks)
     return lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+
+
+def shared_counts(member: np.ndarray, value: np.ndarray, members: int) -> np.ndarray:
+    """How many values each two of ``members`` share; ``member[i]`` holds ``value[i]``, and nobody holds a value twice.
+
+    The diagonal has no meaning.
+    """
+    order = np.argsort(value, kind="stable")
+    member, value = member[order], value[order]
+    starts = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1]))) if len(value) else np.empty(0, dtype=np.int64)
+    counts = np.diff(np.append(starts, len(value)))
+    shared = np.zeros((members, members), dtype=np.float32)
+
+    often = counts > FREQUENT
+    holders, column = member[np.repeat(often, counts)], np.repeat(np.arange(often.sum()), counts[often])
+    for low in range(0, int(often.sum()), WIDTH):
+        x, y = np.searchsorted(column, (low, low + WIDTH))
+        held = np.zeros((members, column[y - 1] - low + 1), dtype=np.float32)
+        held[holders[x:y], column[x:y] - low] = 1
+        shared += held @ held.T
+
+    starts, counts = starts[~often], counts[~often]
+    for far in range(1, FREQUENT):
+        starts, counts = starts[counts > far], counts[counts > far]
+        if not len(starts):
+            break
+        left = np.repeat(starts - np.cumsum(counts - far) + counts - far, counts - far) + np.arange((counts - far).sum())
+        a, b = member[left], member[left + far]
+        pairs, times = np.unique(np.minimum(a, b) * members + np.maximum(a, b), return_counts=True)
+        shared[pairs // members, pairs % members] += times
+        shared[pairs % members, pairs // members] += times
+    return shared
+
+
+def block_heads(members: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each member the first one that it hangs together with over links between ``a`` and ``b``."""
+    head = np.arange(members)
+    while True:
+        least = head.copy()
+        np.minimum.at(least, a, head[b])
+        np.minimum.at(least, b, head[a])
+        least = least[least]
+        if (least == head).all():
+            return head
+        head = least

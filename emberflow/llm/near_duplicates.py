@@ -12,7 +12,9 @@ are. Classes are then found in inverted lists of retained hashes:
   confirm it. That settles large groups of near copies at a cost linear in
   their size.
 * Members of one list that are still apart are compared by union sketches, in
-  blocks, and what may be similar enough is confirmed on full sets too.
+  blocks. Where that leaves doubt, the members meet once more with their full
+  sets, in the first list that they share. Blocks give back one link per
+  member at most, never the pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm.blocks import deal_blocks, each_block, gather_blocks, list_column
+from emberflow.llm.blocks import block_heads, deal_blocks, each_block, gather_blocks, list_column, shared_counts
 from emberflow.llm.words import list_array, shingle_sets, word_slices
 from emberflow.operators.components import link_components
 from emberflow.storage import cut_lineage
@@ -39,6 +41,8 @@ LISTED = 48
 MARGIN = 0.177
 # Bits by which the second reading of the texts passes over those that no list holds.
 MARKS = 1 << 24
+# Shingles that a member of a block of full sets may hold on average before the block is split further.
+BLOCK_SHINGLES = 1024
 
 
 def _marked(ids: DataFrame) -> np.ndarray:
@@ -97,77 +101,97 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _near_pairs(groups: np.ndarray, side: np.ndarray, sizes: np.ndarray,
-                sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different groups, within or across the block's two sides, that may be similar enough.
+def _estimated(groups: np.ndarray, side: np.ndarray, sizes: np.ndarray,
+               sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (a, b) of different groups that may be similar enough, and whether that is sure.
 
-    Where complete sets are compared, the estimate is exact and one pair of two groups will do.
+    It is sure where both sketches hold complete sets. Two parts of a block are compared with each other only.
     """
-    n = len(groups)
-    flat = np.concatenate(sketches)
-    values, column, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(n), [len(x) for x in sketches])
-    several = counts[column] > 1
-    place = np.cumsum(counts > 1) - 1
-    held = np.zeros((n, int((counts > 1).sum())), dtype=np.float32)
-    held[row[several], place[column[several]]] = 1
-    shared = held @ held.T
     length = np.array([len(x) for x in sketches])
+    row, flat = np.repeat(np.arange(len(groups)), length), np.concatenate(sketches)
+    shared = shared_counts(row, flat, len(groups))
     least = SIMILARITY_PERCENT / 100 - MARGIN
     may = (shared >= 0.5 * np.minimum(length[:, None], length[None, :])) & (groups[:, None] != groups[None, :])
     may &= 100 * np.minimum(sizes[:, None], sizes[None, :]) >= SIMILARITY_PERCENT * np.maximum(sizes[:, None], sizes[None, :])
     if side.any():
         may &= side[:, None] != side[None, :]
     a, b = np.nonzero(np.triu(may, 1))
-    if not len(a):
-        return a, b
     whole = sizes <= length
     # Below the smaller of two sketches' largest hashes, both are complete: a sketch of the union.
+    values, column = np.unique(flat, return_inverse=True)
     last = np.array([np.uint64(2**64 - 1) if w else x[-1] for w, x in zip(whole, sketches, strict=True)], dtype=np.uint64)
     rank = np.searchsorted(values, last, side="right")
-    keys, width = row * np.int64(len(values) + 1) + column, np.int64(len(values) + 1)
-    starts = np.cumsum(length) - length
+    width = np.int64(len(values) + 1)
+    keys, starts = row * width + column, np.cumsum(length) - length
     reach = np.minimum(rank[a], rank[b])
     below = np.searchsorted(keys, a * width + reach) - starts[a] + np.searchsorted(keys, b * width + reach) - starts[b]
-    common = shared[a, b]
-    similar = common / (below - common)
-    exact = whole[a] & whole[b]
-    good = np.where(exact, similar >= SIMILARITY_PERCENT / 100 - 1e-9, similar >= least)
-    a, b, exact = a[good], b[good], exact[good]
-    low, high = np.minimum(groups[a], groups[b]), np.maximum(groups[a], groups[b])
-    links = np.stack((low, high), axis=1)
-    _, first, link = np.unique(links, axis=0, return_index=True, return_inverse=True)
-    sure = np.full(len(first), -1)
-    sure[link.reshape(-1)[exact]] = np.flatnonzero(exact)
-    chosen = np.concatenate((sure[sure >= 0], np.flatnonzero(sure[link.reshape(-1)] < 0)))
-    return a[chosen], b[chosen]
-
-
-def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs (a, b) of each block."""
+    similar = shared[a, b] / (below - shared[a, b])
+    sure = whole[a] & whole[b]
+    good = similar >= np.where(sure, SIMILARITY_PERCENT / 100 - 1e-9, least)
+    return a[good], b[good], sure[good]
+
+
+def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For members of a block a sure link to ``head``, or a null one if full sets must tell, in the first list that a pair shares."""
     for rows in each_block(batches, ["key"]):
         ids, groups = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         if len(ids) < 2 or (groups == groups[0]).all():
             continue
         flat, at = list_column(rows["sketch"])
         flat, at = flat.view(np.uint64), at.tolist()
-        a, b = _near_pairs(groups, rows["side"].to_numpy(), rows["n_shingles"].to_numpy(),
-                           [flat[x:y] for x, y in zip(at[:-1], at[1:], strict=True)])
+        a, b, sure = _estimated(groups, rows["side"].to_numpy(), rows["n_shingles"].to_numpy(),
+                                [flat[x:y] for x, y in zip(at[:-1], at[1:], strict=True)])
+        head = block_heads(len(ids), a[sure], b[sure])
+        linked = np.flatnonzero(head != np.arange(len(ids)))
+        a, b = a[~sure], b[~sure]
+        open_pairs = head[a] != head[b]
+        a, b = a[open_pairs], b[open_pairs]
+        key = rows["key"][0].as_py()
         if len(a):
+            keys, ends = list_column(rows["keys"])
+            row, before = np.repeat(np.arange(len(ids)), np.diff(ends)), keys < key
+            first = shared_counts(row[before], keys[before], len(ids))[a, b] == 0
+            a, b = a[first], b[first]
+        doubtful = np.union1d(a, b).astype(np.int64)
+        if len(linked) or len(doubtful):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
+                [pa.array(np.full(len(linked) + len(doubtful), key)), pa.array(ids[np.concatenate((linked, doubtful))]),
+                 pa.concat_arrays([pa.array(ids[head[linked]], pa.int64()), pa.nulls(len(doubtful), pa.int64())])],
+                names=["key", "doc_id", "head"])
 
 
-def _apart(listed: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Candidate pairs of different components within the same list."""
+def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join the members of a block whose full sets are similar enough."""
+    for rows in each_block(batches, ["key"]):
+        ids = rows["doc_id"].to_numpy()
+        flat, at = list_column(rows["shingles"])
+        size = np.diff(at)
+        shared = shared_counts(np.repeat(np.arange(len(ids)), size), flat, len(ids)).astype(np.int64)
+        a, b = np.nonzero(np.triu(100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size[None, :] - shared), 1))
+        head = block_heads(len(ids), a, b)
+        linked = np.flatnonzero(head != np.arange(len(ids)))
+        if len(linked):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[head[linked]]), pa.array(ids[linked])], names=["a", "b"])
+
+
+def _links_apart(listed: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Links (a, b) between different components within the same list."""
     member = listed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     open_lists = member.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low < high")
     blocks = deal_blocks(member, open_lists.select("key", "n"), ["key"], "doc_id")
-    compared = gather_blocks(blocks.join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id"), ["key"])
-    return compared.mapInArrow(_compare_lists, "a long, b long").distinct()
+    known = classes.select("doc_id", "n_shingles", "sketch").join(
+        listed.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
+    compared = cut_lineage(gather_blocks(blocks.join(known, "doc_id"), ["key"]).mapInArrow(
+        _compare_sketches, "key long, doc_id long, head long"))
+    doubtful = compared.where("head is null").select("key", "doc_id").distinct()
+    sizes = doubtful.join(classes.select("doc_id", "n_shingles"), "doc_id").groupBy("key").agg(
+        F.greatest(F.count(F.lit(1)), F.sum("n_shingles") / BLOCK_SHINGLES).alias("n"))
+    confirmed = gather_blocks(deal_blocks(doubtful, sizes, ["key"], "doc_id").join(sets, "doc_id"), ["key"]).mapInArrow(
+        _compare_sets, "a long, b long")
+    return compared.where("head is not null").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).unionByName(confirmed)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -192,8 +216,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     marks = _marked(listed)
     sets = cut_lineage(texts.mapInArrow(lambda x: _sets(x, None, marks), "doc_id long, shingles array<long>"))
     links = cut_lineage(_confirmed(candidates, sets))
-    apart = _apart(listed, classes, link_components(links))
-    found = link_components(links.unionByName(_confirmed(apart, sets)))
+    found = link_components(links.unionByName(_links_apart(listed, classes, sets, link_components(links))))
     names = (
         classes.select("digest", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("digest", F.coalesce("component", "doc_id").alias("class_id"))

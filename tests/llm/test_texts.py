@@ -8,9 +8,10 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 
-from emberflow.llm import byte_pieces, licenses, lm_scores, mixing, near_duplicates, repetition, toxicity
+from emberflow.llm import blocks, byte_pieces, licenses, lm_scores, mixing, near_duplicates, repetition, toxicity
 from emberflow.llm.extraction import main_text
 from emberflow.llm.words import word_slices
 
@@ -60,7 +61,9 @@ def test_long_repeats_fail_alone_and_headings_do_not(spark):
     assert [(r.base_failed, r.kept) for r in rows] == [(False, False), (False, True)]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("part", [1024, 8])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(blocks, "PART", part)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(3000)]
     base, passage = prose(rng, words, 120).split(), prose(rng, words, 90)
@@ -69,6 +72,12 @@ def test_near_duplicates_equal_brute_force(spark):
         copy = list(base)
         copy[rng.randrange(120)] = rng.choice(words)
         texts += [" ".join(copy), f"{prose(rng, words, 25)} {passage} {prose(rng, words, 25)}"]
+    long = prose(rng, words, 500).split()
+    for _ in range(60):
+        copy = list(long)
+        for _ in range(rng.randint(8, 18)):
+            copy[rng.randrange(500)] = rng.choice(words)
+        texts.append(" ".join(copy))
     sets = []
     for text in texts:
         own = (text or "").lower().encode().split()

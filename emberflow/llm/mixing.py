@@ -25,39 +25,48 @@ from emberflow.storage import cut_lineage
 # Labelled texts per domain that the classifier learns from, at most.
 LABELLED_TEXTS = 500
 FEATURES = 1 << 13
+SPACE = r"[\x20\x09-\x0D]+"
 # Steps go on while they lower the squared distance from the targets by more than this share.
 IMPROVEMENT = 1e-3
 # Shares of tokens wanted of each language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
 
-def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> PipelineModel:
-    """A classifier of ``text`` learnt from ``labelled`` (doc_id, text, domain); classes are numbered as in ``domains``."""
+def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> PipelineModel | None:
+    """A classifier of ``text`` learnt from ``labelled`` (doc_id, text, domain); classes are numbered as in ``domains``.
+
+    None if no row is labelled with one of them.
+    """
     ids = labelled.select("doc_id", "domain").where("doc_id is not null")
     picked = reduce(DataFrame.unionByName, [
         ids.where(F.col("domain") == name).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
         .select("doc_id", F.lit(float(number)).alias("_class"))
         for number, name in enumerate(domains)
     ])
-    rows = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).join(F.broadcast(picked), "doc_id")
+    texts = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    rows = cut_lineage(texts.join(F.broadcast(picked), "doc_id"))
+    if rows.isEmpty():
+        return None
     stages = [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+"),
+        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=SPACE),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_counts", labelCol="_class", probabilityCol="_chances", family="multinomial",
                            regParam=0.01, maxIter=30),
     ]
-    return Pipeline(stages=stages).fit(cut_lineage(rows))
+    return Pipeline(stages=stages).fit(rows)
 
 
-def with_chances(documents: DataFrame, model: PipelineModel, domains: Sequence[str]) -> DataFrame:
-    """``documents`` with _tokens, the number of words, and _chances, an array with a probability per domain."""
-    names = documents.columns
-    scored = model.transform(documents.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit(""))))
+def with_chances(documents: DataFrame, model: PipelineModel | None, domains: Sequence[str]) -> DataFrame:
+    """_row, a row of ``documents``, with _tokens, the number of words, and _chances, an array with a probability per domain."""
+    texts = documents.select(F.struct("*").alias("_row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
+    tokens = F.size(F.filter("_words", lambda x: x != "")).cast("double").alias("_tokens")
+    if model is None:
+        words = texts.withColumn("_words", F.split("_text", SPACE))
+        return words.select("_row", tokens, F.array(*[F.lit(0.0) for _ in domains]).alias("_chances"))
     chances = vector_to_array("_chances")
     # Classes beyond the last one seen in training are missing from the vector.
     every = F.array(*[F.coalesce(F.try_element_at(chances, F.lit(k + 1)), F.lit(0.0)) for k in range(len(domains))])
-    words = F.size(F.filter("_words", lambda x: x != "")).cast("double")
-    return scored.select(*names, words.alias("_tokens"), every.alias("_chances"))
+    return model.transform(texts).select("_row", tokens, every.alias("_chances"))
 
 
 def _rate(steps: Sequence[Sequence[float]]) -> Column:
@@ -98,12 +107,13 @@ def document_rates(documents: DataFrame, labelled: DataFrame, shares: Mapping[st
     ``labelled`` has doc_id, text and domain; ``shares`` gives each domain's
     target share. ``chances`` maps domains to probabilities. Null and empty
     texts have no tokens and keep a rate by their chances. Domains without any
-    labelled text have probability 0. Repeated rows get equal rates; further
-    columns are ignored.
+    labelled text have probability 0; without any labelled text at all, every
+    rate is 1. Repeated rows get equal rates; further columns are ignored.
     """
     domains = list(shares)
     model = fit_domains(labelled, domains)
-    narrow = cut_lineage(with_chances(documents.select("doc_id", "text"), model, domains).drop("text"))
+    narrow = cut_lineage(with_chances(documents.select("doc_id", "text"), model, domains).select(
+        "_row.doc_id", "_tokens", "_chances"))
     steps = solve_rates(narrow, list(shares.values()))
     return narrow.select("doc_id", F.col("_tokens").cast("long").alias("n_tokens"),
                          F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("_chances")).alias("chances"),
@@ -113,18 +123,20 @@ def document_rates(documents: DataFrame, labelled: DataFrame, shares: Mapping[st
 def mix(documents: DataFrame, labelled: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """``documents`` with each row as often as its rate says: the whole part, and once more by chance of the rest.
 
-    The chance depends on doc_id alone, so a repeated run gives the same rows.
+    The chance depends on doc_id and text alone, so a repeated run gives the
+    same rows, and repeated rows occur equally often. Without labelled texts
+    every row occurs once. Further columns may have any names.
     """
     domains = list(shares)
     model = fit_domains(labelled, domains)
     scored = cut_lineage(with_chances(documents, model, domains))
     steps = solve_rates(scored.select("_tokens", "_chances"), list(shares.values()))
-    part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
+    part = F.pmod(F.xxhash64("_row.doc_id", "_row.text", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     times = F.floor(_rate(steps) + part).cast("int")
-    return scored.where(times > 0).select(*documents.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).drop("_copy")
+    return scored.where(times > 0).select("_row", F.explode(F.array_repeat(F.lit(0), times))).select("_row.*")
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate of every document for LANGUAGE_SHARES; languages are learnt from the documents' own marks."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return document_rates(documents, documents.withColumnRenamed("lang", "domain"), LANGUAGE_SHARES)
+    return document_rates(documents, documents.select("doc_id", "text", F.col("lang").alias("domain")), LANGUAGE_SHARES)

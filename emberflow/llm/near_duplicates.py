@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.llm.blocks import block_heads, deal_blocks, each_block, gather_blocks, list_column, shared_counts
@@ -45,9 +45,16 @@ MARKS = 1 << 24
 BLOCK_SHINGLES = 1024
 
 
+def _mark(ids: Column | np.ndarray) -> Column | np.ndarray:
+    """The bit of each id, for a column or an array; ids numbered anew in each of many partitions spread as well."""
+    number, partition = (F.pmod(ids, F.lit(MARKS)), F.pmod(F.shiftright(ids, 33), F.lit(MARKS))) if isinstance(
+        ids, Column) else (ids % MARKS, (ids >> 33) % MARKS)
+    return (number + partition * 10368889) % MARKS
+
+
 def _marked(ids: DataFrame) -> np.ndarray:
     """A table of MARKS bits in which the bit of each id (doc_id) is set; other ids may share a bit."""
-    bit = F.pmod("doc_id", F.lit(MARKS))
+    bit = _mark(F.col("doc_id"))
     words = ids.groupBy(F.shiftright(bit, 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits"))
     table = np.zeros(MARKS // 64, dtype=np.int64)
@@ -61,7 +68,7 @@ def _sets(batches: Iterator[pa.RecordBatch], sketch: int | None, marks: np.ndarr
     for batch in batches:
         if marks is not None:
             batch = batch.filter(batch.column(0).is_valid())
-            bit = batch.column(0).to_numpy() % MARKS
+            bit = _mark(batch.column(0).to_numpy())
             batch = batch.filter(pa.array((marks[bit >> 6] >> (bit & 63) & 1) == 1))
         for low, high, words in word_slices(batch.column(1), lower=True):
             ids = batch.column(0)[low:high]

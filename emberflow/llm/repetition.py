@@ -158,7 +158,9 @@ def text_quality(documents: DataFrame) -> DataFrame:
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_WORDS_PERCENT * n)
     repetitive = (F.col("n_repeated") > MAX_COVERED * n) | (
         (F.col("longest_repeat") >= REPEAT_WORDS) & (F.col("longest_repeat") > MAX_LONGEST * n))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~repetitive})
+    judged = measured.withColumns({"base_failed": failed, "kept": ~failed & ~repetitive})
+    repeats = ("n_repeated", "longest_repeat")
+    return judged.select(*[x for x in judged.columns if x not in repeats], *repeats)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ hold it, the most to the nearest. An element's points are discounted by the
 share of its text that lies in links. The best element, widened to the article
 it stands in, is kept with those siblings that score alongside it; menus,
 notices, adverts, forms, comments and the like are left out before scoring.
+Names and forms can mislead: a layout's wrapper may be called "has-sidebar". So
+an element that is left out for these alone stays if it holds most of the text.
 """
 
 from __future__ import annotations
@@ -37,15 +39,17 @@ _ASIDE_NAMES = frozenset(
     "breadcrumb breadcrumbs sidebar aside footer header masthead comment comments reply replies disqus discussion respond "
     "share sharing social related recommended newsletter subscribe subscription signup login pagination pager toolbar "
     "widget widgets skip copyright legal".split())
+# Reader comments may be longer than the article, so these names never mislead.
+_COMMENT_NAMES = frozenset("comment comments reply replies disqus discussion respond".split())
 _CLOSED_BY_SAME = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 _ARTICLES = frozenset(("article", "main"))
 
 
 class _Element:
-    __slots__ = ("tag", "up", "left_out", "points", "length", "linked")
+    __slots__ = ("tag", "up", "left_out", "doubtful", "points", "length", "linked")
 
-    def __init__(self, tag: str, up: _Element | None, left_out: bool):
-        self.tag, self.up, self.left_out = tag, up, left_out
+    def __init__(self, tag: str, up: _Element | None, left_out: bool, doubtful: bool = False):
+        self.tag, self.up, self.left_out, self.doubtful = tag, up, left_out, doubtful
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -58,6 +62,22 @@ class _Element:
             x = x.up
 
 
+def _is_doubtful(tag: str, attributes: str) -> bool:
+    """Whether a block is a form, or has a name like those of asides, and nothing else speaks against it."""
+    if tag in _INLINE or tag in _LEFT_OUT - {"form"} or tag in ("html", "body", *_ARTICLES):
+        return False
+    names: set[str] = set()
+    others = []
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id"):
+            names.update(re.split(r"[^a-z]+", "".join(values).lower()))
+        else:
+            others.append(f'{name}="{"".join(values)}"' if any(values) else name)
+    if not _COMMENT_NAMES.isdisjoint(names) or _is_left_out("div", " ".join(others)):
+        return False
+    return tag == "form" or not _ASIDE_NAMES.isdisjoint(names)
+
+
 def _is_left_out(tag: str, attributes: str) -> bool:
     if tag in _LEFT_OUT:
         return True
@@ -127,15 +147,31 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                 if x.tag == tag:
                     here = x.up
                     break
-            here = _Element(tag, here, here.left_out or _is_left_out(tag, mark["attributes"]))
+            doubtful = _is_doubtful(tag, mark["attributes"])
+            here = _Element(tag, here, here.left_out or not doubtful and _is_left_out(tag, mark["attributes"]), doubtful)
     text(page[at:])
     flush()
     return found
 
 
+def _without_asides(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside doubtful elements, but for those that hold over half of the page's text outside links.
+
+    On a page with articles, the text of these alone counts.
+    """
+    in_articles = [block for block in blocks if any(x.tag in _ARTICLES for x in block[0].line())]
+    counted = in_articles or blocks
+    held: dict[_Element, int] = {}
+    for holder, line, linked in counted:
+        for x in holder.line():
+            held[x] = held.get(x, 0) + len(line) - linked
+    half = sum(len(line) - linked for _, line, linked in counted) / 2
+    return [block for block in blocks if not any(x.doubtful and held.get(x, 0) <= half for x in block[0].line())]
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in page order, joined by spaces; empty if there is none."""
-    blocks = _blocks(page or "")
+    blocks = _without_asides(_blocks(page or ""))
     elements: dict[int, _Element] = {}
     for holder, line, linked in blocks:
         points = 1 + line.count(",") + min(len(line) / 100, 20)

@@ -201,3 +201,14 @@ def test_main_text_leaves_out_what_surrounds_an_article():
         very much!</section></div><footer>(c), all, rights</footer>"""
     assert main_text(page) == "Title & more First, paragraph with link text, long enough to count. Short. One Two"
     assert [main_text(x) for x in (None, "", "plain &lt;b&gt;", "<script>x</script>")] == ["", "", "plain <b>", ""]
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap"><article><p>{}</article></div>', '<div class="has-sidebar"><main><p>{}</main></div>',
+    '<section class="social-policy"><p>{}</section>', '<form id="page"><div class="nav">Home</div><div><p>{}</div></form>'])
+def test_articles_in_misnamed_wrappers_are_kept(wrapper):
+    article = "The council met again, and it spoke at length of ships, tides and trade. " * 4
+    page = f'<div class="ad">Buy this now</div>{wrapper.format(article)}<div class="comments"><p>{"I agree, sir. " * 90}</div>'
+    assert main_text(page) == article.strip()
+    advert = f'<div class="ad">{article}</div><article><p>Short, but mine.</article>'
+    assert main_text(advert) == "Short, but mine."

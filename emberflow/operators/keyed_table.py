@@ -1,14 +1,19 @@
 """A stored table with one row per key, brought up to date by merges.
 
-Rows are dealt to parts by a hash of their key. A merge writes new files for the
-parts that it touches and leaves all other files as they are. What makes up a
-version is told by a commit record: for each part the folder that holds it, the
-columns, the rows, the greatest load stamp and what the merge did. The record is
-written last, as one file, so a merge that fails leaves the version before it in
-force, and readers of an older version keep their files. One writer at a time.
-
-Joins are left to Spark. Where the changes are small it broadcasts them, and the
-stored rows are read, changed and written without a shuffle.
+A merge writes only the rows that it adds or replaces, into a folder of their own
+above the older ones; of a key's rows the newest counts. To find what it replaces
+it reads the stored keys and the few columns that decide, so its work follows the
+changes and not the width of the table. Once many such folders lie upon each
+other, a merge writes the table whole again.
+
+Rows can be dealt to parts by a hash of their key. A merge then reads and changes
+only the parts that hold its keys, which pays off where they are few.
+
+What makes up a version is told by a commit record: for each part the folders that
+hold it, the columns, the rows, the greatest load stamp and what the merge did. The
+record is written last, as one file, so a merge that fails leaves the version
+before it in force, and readers of an older version keep their files. One writer at
+a time.
 """
 
 from __future__ import annotations
@@ -20,25 +25,25 @@ import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A new table has one part for so many rows.
-ROWS_PER_PART = 1_000_000
+# Folders of changes that may lie upon a part before the table is written whole again.
+MOST_CHANGES = 100
 
-COMMIT_SCHEMA = """version bigint, batch bigint, columns string, folders array<string>, table_rows bigint,
+COMMIT_SCHEMA = """version bigint, batch bigint, columns string, folders array<array<string>>, table_rows bigint,
     cursor_before timestamp_ntz, cursor_after timestamp_ntz, inserted bigint, replaced bigint, outdated bigint"""
 
 
 @dataclass
 class Commit:
-    """One version of the table; ``folders`` holds the place of each part, None for one without rows."""
+    """One version of the table; ``folders`` holds for each part the place of its rows (None without any), then those of later changes."""
 
     version: int
     batch: int | None
     columns: str
-    folders: list[str | None]
+    folders: list[list[str | None]]
     table_rows: int
     cursor_before: dt.datetime | None
     cursor_after: dt.datetime | None
@@ -56,7 +61,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, key: str = "id", stamp: str | None = "data_loaded_at"):
         self.spark, self.root, self.key = spark, root, key
-        self._mark = (F.max(stamp) if stamp else F.max(F.lit(None).cast("timestamp_ntz"))).alias("mark")
+        self._stamp = F.col(stamp) if stamp else F.lit(None).cast("timestamp_ntz")
         self._commits = os.path.join(root, "commits")
 
     def log(self) -> DataFrame:
@@ -74,45 +79,63 @@ class KeyedTable:
         found = log.orderBy(F.desc("version")).limit(1).collect()
         return Commit(**found[0].asDict()) if found else None
 
-    def read(self, commit: Commit | None = None, parts: list[int] | None = None) -> DataFrame:
-        """The rows of a version (default: the newest), of all parts or of some; columns that old files lack are NULL."""
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of a version (default: the newest); columns that old files lack are NULL."""
         commit = commit or self.latest()
-        chosen = commit.folders if parts is None else [commit.folders[i] for i in parts]
-        folders = [x for x in chosen if x is not None]
-        if not folders:
-            return self.spark.createDataFrame([], commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(*[os.path.join(self.root, x) for x in folders])
+        return self._newest(commit.folders, commit.schema)
+
+    def _files(self, folders: set[str | None], schema: T.StructType) -> DataFrame:
+        paths = sorted(os.path.join(self.root, x) for x in folders if x is not None)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _newest(self, folders: list[list[str | None]], schema: T.StructType, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key in the given parts, or only of ``keys``."""
+        rows = self._files({x[0] for x in folders}, schema)
+        later = {x for part in folders for x in part[1:]}
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        if not later:
+            return rows
+        changes = self._files(later, T.StructType([*schema, T.StructField("_version", T.LongType())]))
+        if keys is not None:
+            changes = changes.join(keys, self.key, "left_semi")
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        newest = changes.withColumn("_place", place).where("_place = 1").drop("_place", "_version")
+        return rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
 
     def _part(self, parts: int) -> str:
         return f"pmod(hash({self.key}), {parts})"
 
-    def _write(self, rows: DataFrame, parts: int) -> str:
-        """Write rows into one folder per part below a new folder."""
-        folder = os.path.join("data", uuid.uuid4().hex)
-        rows.selectExpr("*", f"{self._part(parts)} AS _part").write.partitionBy("_part").parquet(os.path.join(self.root, folder))
-        return folder
+    def _new_folder(self) -> str:
+        return os.path.join("data", uuid.uuid4().hex)
+
+    def _store(self, rows: DataFrame, parts: int) -> tuple[list[list[str | None]], int, dt.datetime | None]:
+        """Write a whole table: (folders, rows, greatest stamp)."""
+        folder = self._new_folder()
+        path = os.path.join(self.root, folder)
+        if parts == 1:
+            rows.write.parquet(path)
+        else:
+            # Dealt by the same hash as the parts, each task writes one part.
+            rows.repartition(parts, self.key).selectExpr("*", f"{self._part(parts)} AS _part").write.partitionBy("_part").parquet(path)
+        found = self.spark.read.schema(rows.schema).parquet(path).groupBy(F.expr(self._part(parts)).alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.max(self._stamp).alias("mark")).collect()
+        folders: list[list[str | None]] = [[None] for _ in range(parts)]
+        for row in found:
+            folders[row.part] = [folder if parts == 1 else os.path.join(folder, f"_part={row.part}")]
+        return folders, sum(r.n for r in found), max((r.mark for r in found if r.mark is not None), default=None)
 
     def _commit(self, commit: Commit) -> Commit:
         self.spark.createDataFrame([tuple(vars(commit).values())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits)
         return commit
 
     def create(self, rows: DataFrame, parts: int | None = None, batch: int | None = None) -> Commit:
-        """Store ``rows`` as a new version that replaces all earlier ones."""
+        """Store ``rows`` as a new version that replaces all earlier ones, in as many parts as before (at first: one)."""
         before = self.latest()
-        if parts is None:
-            parts = len(before.folders) if before else rows.count() // ROWS_PER_PART + 1
-        # Dealt by the same hash as the parts, each task writes one part.
-        folder = self._write(rows.repartition(parts, self.key), parts)
-        stored = self.spark.read.schema(rows.schema).parquet(os.path.join(self.root, folder))
-        found = stored.groupBy(F.expr(self._part(parts)).alias("part")).agg(
-            F.count(F.lit(1)).alias("n"), self._mark).collect()
-        folders: list[str | None] = [None] * parts
-        for row in found:
-            folders[row.part] = os.path.join(folder, f"_part={row.part}")
-        total = sum(r.n for r in found)
+        folders, total, mark = self._store(rows, parts or (len(before.folders) if before else 1))
         return self._commit(Commit(
-            before.version + 1 if before else 0, batch, rows.schema.json(), folders, total, before.cursor_after if before else None,
-            max((r.mark for r in found if r.mark is not None), default=None), total, 0, 0))
+            before.version + 1 if before else 0, batch, rows.schema.json(), folders, total,
+            before.cursor_after if before else None, mark, total, 0, 0))
 
     def skip(self, batch: int) -> Commit:
         """Record a batch that changes nothing."""
@@ -132,31 +155,37 @@ class KeyedTable:
         """
         newest = self.latest()
         now = base or newest
-        parts, key = len(now.folders), self.key
-        touched = sorted(r.part for r in changes.selectExpr(f"{self._part(parts)} AS part").distinct().collect())
-        if not touched:
-            return self._commit(replace(now, version=newest.version + 1, batch=batch, cursor_before=now.cursor_after, inserted=0, replaced=0, outdated=0))
+        parts, key, version = len(now.folders), self.key, newest.version + 1
+        touched = {0} if parts == 1 else {r.part for r in changes.selectExpr(f"{self._part(parts)} AS part").distinct().collect()}
         given = set(changes.columns)
-        sets = (given if columns is None else given & set(columns)) - {key}
-        gained = [f for f in changes.schema if f.name not in now.schema.names]
-        schema = T.StructType([*now.schema, *gained])
-        stored = self.read(now, touched)
-        known = stored.select(key).join(changes.select(key), key, "left_semi")
-        null = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema}
-        old = {x: f"`{x}`" for x in now.schema.names}
-        updated = stored.join(changes.selectExpr(key, "struct(*) AS _new"), key, "left").selectExpr(
-            "*", f"CASE WHEN _new IS NULL THEN 'kept' WHEN {replaces} THEN 'replaced' ELSE 'outdated' END AS _outcome").selectExpr(
-            *[f"CASE WHEN _outcome = 'replaced' THEN _new.`{x}` ELSE {old.get(x, null[x])} END AS `{x}`" if x in sets else f"`{x}`"
-              for x in schema.names], "_outcome")
-        added = changes.join(known, key, "left_anti").selectExpr(
-            *[f"`{x}`" if x in given else f"{null[x]} AS `{x}`" for x in schema.names], "'inserted' AS _outcome")
+        sets = given if columns is None else given & set(columns)
+        schema = T.StructType([*now.schema, *[f for f in changes.schema if f.name not in now.schema.names]])
+        # Only what ``replaces`` names and what the changes leave as it is gets read of the stored rows.
+        stored = self._newest([now.folders[i] for i in touched], schema, changes.select(key)).withColumn("_stored", F.lit(True))
+
+        def value(name: str) -> str:
+            if name == key or name not in given:
+                return f"`{name}`"
+            new = f"_new.`{name}`"
+            return f"{new} AS `{name}`" if name in sets else f"CASE WHEN _stored THEN `{name}` ELSE {new} END AS `{name}`"
+
         seen = Observation()
-        rows = updated.union(added).observe(
-            seen, self._mark, *[F.count_if(F.col("_outcome") == x).alias(x) for x in ("inserted", "replaced", "outdated")])
-        folder = self._write(rows.drop("_outcome"), parts)
-        folders = [os.path.join(folder, f"_part={i}") if i in touched else x for i, x in enumerate(now.folders)]
-        found = seen.get
+        rows = (
+            changes.selectExpr(f"`{key}`", "struct(*) AS _new").join(stored, key, "left")
+            .selectExpr("*", f"CASE WHEN _stored IS NULL THEN 'inserted' WHEN {replaces} THEN 'replaced' ELSE 'outdated' END AS _outcome")
+            .selectExpr(*[value(x) for x in schema.names], f"{version}L AS _version", "_outcome")
+            .observe(seen, F.max(F.when(F.col("_outcome") != "outdated", self._stamp)).alias("mark"),
+                     *[F.count_if(F.col("_outcome") == x).alias(x) for x in ("inserted", "replaced", "outdated")])
+            .where("_outcome != 'outdated'").drop("_outcome")
+        )
+        folder = self._new_folder()
+        rows.write.parquet(os.path.join(self.root, folder))
+        found, folders = seen.get, now.folders
+        if found["inserted"] + found["replaced"]:
+            folders = [[*x, folder] if i in touched else x for i, x in enumerate(folders)]
+        if max(map(len, folders)) > MOST_CHANGES:
+            folders, _, _ = self._store(self._newest(folders, schema), parts)
         marks = [x for x in (now.cursor_after, found["mark"]) if x is not None]
         return self._commit(Commit(
-            newest.version + 1, batch, schema.json(), folders, now.table_rows + found["inserted"], now.cursor_after, max(marks, default=None),
+            version, batch, schema.json(), folders, now.table_rows + found["inserted"], now.cursor_after, max(marks, default=None),
             found["inserted"], found["replaced"], found["outdated"]))

@@ -12,7 +12,9 @@ converted to the raw table's types or set aside with a reason:
 Each record is parsed once into a map from key to value text, which gives
 both the keys a record names and their values; a value's exact JSON type is
 looked up (through a VARIANT parse) only when its text is ambiguous -- text
-that starts like an object or array, or reads ``true``/``false``. All checks
+that starts like an object or array, or reads ``true``/``false``. Nearly all
+records are plainly right, which a few patterns over all values of a type tell;
+only the others are checked value by value. All checks
 are built-in expressions, so validation stays in the JVM, and it is a narrow
 (map-only) step: copies of a landed row validate identically, and consumers that
 need one row per position deduplicate only the few columns they use.
@@ -20,6 +22,8 @@ need one row per position deduplicate only the few columns they use.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +41,20 @@ OBJECT_START = r"\A\s*\{"
 # Text that a JSON string and a non-string JSON value can share.
 AMBIGUOUS_TEXT = r"\A\s*[\[{]|\A(true|false)\z"
 
+# Values that surely convert, for all values of a kind in lines below a first line "0".
+_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+PLAIN_LINES = {
+    "int": r"\A0(?:\n-?[0-9]{1,9})*+\z",
+    "decimal": r"\A0(?:\n-?[0-9]{1,14}(?:\.[0-9]{0,4})?)*+\z",
+    "time": rf"\A0(?:\n(?:19|20)[0-9]{{2}}-{_DAY}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{{1,6}})?)*+\z",
+}
+AMBIGUOUS_LINE = r"(?m)^\s*[\[{]|^(?:true|false)$"
+POINT_OBJECT = r'"point"\s*:\s*\{'
+# Escapes that can put a line break into a value or hide a key, and more than one place that could be the point.
+UNUSUAL_RECORD = r'(?s)\\n|\\u00[0-7]|"point".*"point"'
+
 _RECORD_MAP = T.MapType(T.StringType(), T.StringType())
+_RECORD_TEXTS = T.StructType([T.StructField(n, T.StringType()) for n in RAW_COLUMN_NAMES])
 _VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 LOSS_TYPE = "decimal(18,4)"
 # How the text of each column's type is checked.
@@ -68,9 +85,23 @@ def _is_acceptable(kind: Column, text: Column, name: Column) -> Column:
     )
 
 
+def _text(name: str) -> Column:
+    """The text of a record's value, from the list of all columns' texts."""
+    return F.get("_texts", F.lit(RAW_COLUMN_NAMES.index(name)))
+
+
+def _plainly_right() -> Column:
+    """True only for records whose values all convert; others may do so too."""
+    lines = {k: F.concat_ws("\n", F.lit("0"), *[_text(n) for n, kind in FIELDS if kind == k]) for k in ("string", *PLAIN_LINES)}
+    return (
+        ~F.col("record").rlike(UNUSUAL_RECORD) & (_text("point").isNull() | F.col("record").rlike(POINT_OBJECT))
+        & ~lines["string"].rlike(AMBIGUOUS_LINE) & reduce(Column.__and__, [lines[k].rlike(p) for k, p in PLAIN_LINES.items()])
+    )
+
+
 def _value(name: str, dtype: str) -> Column:
     """The record's value for ``name`` in the column's type."""
-    text = F.try_element_at("_m", F.lit(name))
+    text = _text(name)
     if name == "point":
         return F.to_json(F.try_parse_json(text))
     return F.to_date(text.try_cast("timestamp_ntz")) if dtype == "date" else text.try_cast(dtype)
@@ -86,25 +117,33 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     check of a value is stated once and applied to a list of all fields, so its
     code stays small, and only the columns that a consumer reads are converted.
     """
-    parsed = feed.select(*POSITION, "fetched_at", "record", record_map().alias("_m"))
+    parsed = feed.select(*POSITION, "fetched_at", "record", record_map().alias("_m"), F.from_json("record", _RECORD_TEXTS).alias("_s"))
+    keys = F.map_keys("_m")
+    # Of a key named twice the first value counts, which only the map has.
+    texts = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.array(*[F.col(f"_s.{n}") for n in RAW_COLUMN_NAMES])).otherwise(
+        F.transform(F.array(*[F.lit(n) for n in RAW_COLUMN_NAMES]), lambda name: F.try_element_at("_m", name)))
+    nulls = F.map_keys(F.map_filter("_m", lambda _, text: text.isNull()))
+    # Made by a generator, through which Spark pushes no filter that would parse the record again for each value that it names.
+    parsed = parsed.select(*POSITION, "fetched_at", "record", F.inline(F.array(F.struct("_m", texts.alias("_texts"), nulls.alias("_nulls")))))
     fields = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(k).alias("kind")) for n, k in FIELDS])
 
     def unacceptable(field: Column) -> Column:
         text = F.try_element_at("_m", field["name"])
         return text.isNotNull() & ~_is_acceptable(field["kind"], text, field["name"])
 
-    id_text = F.try_element_at("_m", F.lit("id"))
-    checked = parsed.withColumn("_bad", F.try_element_at(F.filter(fields, unacceptable), F.lit(1))["name"]).withColumn(
+    id_text = _text("id")
+    first_bad = F.try_element_at(F.filter(fields, unacceptable), F.lit(1))["name"]
+    checked = parsed.withColumn("_bad", F.when(~_plainly_right(), first_bad)).withColumn(
         "reason",
         F.when(F.col("_m").isNull(), "malformed_json")
         .when(id_text.isNull() | id_text.rlike(BLANK_TEXT), "missing_id")
         .when(F.col("_bad").isNotNull(), "bad_value"))
     # Bad records name and hold nothing.
-    valid = checked.withColumn("_m", F.when(F.col("reason").isNull(), F.col("_m")))
+    valid = checked.withColumns({c: F.when(F.col("reason").isNull(), F.col(c)) for c in ("_texts", "_nulls")})
     return valid.select(
         *POSITION, "fetched_at", "reason", F.when(F.col("reason") == "bad_value", F.col("_bad")).alias("field"),
         *[_value(n, t).alias(n) for n, t in RAW_TYPES.items()],
-        *[F.coalesce(F.map_contains_key("_m", F.lit(n)), F.lit(False)).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
+        *[F.coalesce(_text(n).isNotNull() | F.array_contains("_nulls", n), F.lit(False)).alias(f"has_{n}") for n in RAW_COLUMN_NAMES],
     )
 
 

@@ -53,3 +53,21 @@ def test_micro_batches_that_cut_runs_equal_whole_runs(spark, tmp_path):
     whole = upsert_batches(spark.read.parquet(base), valid_records(validated_feed(every)), RAW_COLUMN_NAMES).select("id", "city").collect()
     assert sorted(streamed) == sorted(whole)
     assert {r.id for r in streamed} == set("abcde")
+
+
+def test_values_that_only_look_right_are_set_aside(spark):
+    # Made-up records whose faults hide from a look at all values at once.
+    good = r'{"id": "a", "number_of_alarms": "2", "point": {"coordinates": ["1", "2"]}, "incident_date": "2024-02-29T00:00:00"}'
+    bad = {
+        "number_of_alarms": r'{"id": "a", "number_of_alarms": "1\n2"}',
+        "exposure_number": r'{"id": "a", "exposure_number": ""}',
+        "city": r'{"id": "a", "city": true}',
+        "address": r'{"id": "a", "address": ["x"], "city": "y"}',
+        "point": r'{"id": "a", "other": {"point": {}}, "point": "{}"}',
+        "incident_date": r'{"id": "a", "incident_date": "2023-02-29T00:00:00"}',
+        "ems_units": r'{"id": "a", "ems_units": "x", "ems_units": "1"}',
+    }
+    rows = [(1, 0, i, AT, record) for i, record in enumerate([good, *bad.values()])]
+    checked = validate_feed(spark.createDataFrame(rows, FEED_SCHEMA)).orderBy("row_no").collect()
+    assert [r.field for r in checked] == [None, *bad]
+    assert checked[0].number_of_alarms == 2 and checked[0].has_point and not checked[0].has_city

@@ -105,3 +105,15 @@ def test_the_fact_gains_a_column_and_drifts(spark, tmp_path):
     assert sorted(map(tuple, drift.collect())) == [
         ("b", "outdated", ["number_of_alarms"], day(1), day(1)), ("d", "missing", [], None, day(1))]
     assert table_drift(stored, stored.withColumn("city", F.lit(1)), FACT_COLUMNS).count() == 0
+
+
+def test_a_merge_writes_only_the_rows_that_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"))
+    table.create(spark.createDataFrame([(f"k{i}", "a", AT) for i in range(200)], ROWS))
+    written = lambda: spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "table" / "data")).count()
+    before = written()
+    table.merge(changes(spark, tmp_path, [("k7", "b", AT), ("new", "b", None)]))
+    table.merge(changes(spark, tmp_path, [("k7", "c", AT)]))
+    assert written() == before + 3
+    assert {r.id: r.city for r in table.read().where("city != 'a'").collect()} == {"k7": "c", "new": "b"}
+    assert table.read().count() == 201

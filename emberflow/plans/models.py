@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.numeric import LOSS_SCALE, strict_sum
+from emberflow.plans.ingest import write_table
 from emberflow.plans.marts import PERSONNEL, UNITS
 from emberflow.plans.staging import stage
 from emberflow.schema import CASUALTY_COLUMNS
 from emberflow.sources.tables import read_incidents
+from emberflow.storage import new_run_dir
 
 # ------------------------------------------------------------- casualty risk
 
@@ -93,11 +95,13 @@ def incident_hotspots(staged: DataFrame, k: int = HOTSPOTS, seed: int = 7) -> Da
 
     One row per hotspot: centre, incidents, mean distance to the centre in
     kilometres and the busiest neighborhood. Degrees of longitude are scaled
-    to their length at the incidents' mean latitude.
+    to their length at the incidents' mean latitude. The located incidents are
+    stored first: training and the figures read them several times, and their
+    coordinates would be taken out of the point texts each time.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    located = staged.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
-        "id", "neighborhood_district", lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
+    located = write_table(staged.where(lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0))).select(
+        "neighborhood_district", lat.cast("double").alias("lat"), lon.cast("double").alias("lon")), new_run_dir(staged.sparkSession, "located"))
     east_km = KM_PER_DEGREE * math.cos(math.radians(located.agg(F.avg("lat")).first()[0] or 0.0))
     placed = located.withColumns({"north": F.col("lat") * KM_PER_DEGREE, "east": F.col("lon") * east_km})
     points = VectorAssembler(inputCols=["north", "east"], outputCol="features").transform(placed)

@@ -29,6 +29,11 @@ def test_hotspots_cover_located_incidents(spark, sf001):
     assert spots.agg(F.sum("incidents")).first()[0] == located.count()
 
 
+def test_hotspots_read_each_point_text_once(spark, sf0001):
+    spots = models.incident_hotspots(stage(read_incidents(spark, sf0001)), k=2)
+    assert "incidents.parquet" not in "".join(spots.inputFiles())
+
+
 def test_imputation_fills_every_unrecorded_fire(spark, sf001):
     staged = stage(read_incidents(spark, sf001))
     imputed = models.impute_losses(staged)

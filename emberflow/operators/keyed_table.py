@@ -79,29 +79,36 @@ class KeyedTable:
         found = log.orderBy(F.desc("version")).limit(1).collect()
         return Commit(**found[0].asDict()) if found else None
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of a version (default: the newest); columns that old files lack are NULL."""
+    def read(self, commit: Commit | None = None, since: dt.datetime | None = None) -> DataFrame:
+        """The rows of a version (default: the newest); columns that old files lack are NULL.
+
+        ``since`` leaves only rows stamped at or after it, tested while files are
+        read. It is for tables where no merge lowers the stamp of a key.
+        """
         commit = commit or self.latest()
-        return self._newest(commit.folders, commit.schema)
+        return self._newest(commit.folders, commit.schema, since=since)
 
     def _files(self, folders: set[str | None], schema: T.StructType) -> DataFrame:
         paths = sorted(os.path.join(self.root, x) for x in folders if x is not None)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _newest(self, folders: list[list[str | None]], schema: T.StructType, keys: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key in the given parts, or only of ``keys``."""
-        rows = self._files({x[0] for x in folders}, schema)
+    def _newest(self, folders: list[list[str | None]], schema: T.StructType, keys: DataFrame | None = None,
+                since: dt.datetime | None = None) -> DataFrame:
+        """The newest row of each key in the given parts, or only of ``keys``, or only of those stamped at or after ``since``."""
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if since is None else rows.where(self._stamp >= F.lit(since).cast("timestamp_ntz"))
+
+        rows = chosen(self._files({x[0] for x in folders}, schema))
         later = {x for part in folders for x in part[1:]}
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
         if not later:
-            return rows
-        changes = self._files(later, T.StructType([*schema, T.StructField("_version", T.LongType())]))
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+        changes = chosen(self._files(later, T.StructType([*schema, T.StructField("_version", T.LongType())])))
         if keys is not None:
-            changes = changes.join(keys, self.key, "left_semi")
+            # Few rows are left of either, so one comparison finds the newest among both.
+            changes, rows = rows.withColumn("_version", F.lit(-1).cast("long")).unionByName(changes).join(keys, self.key, "left_semi"), None
         place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
         newest = changes.withColumn("_place", place).where("_place = 1").drop("_place", "_version")
-        return rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
+        return newest if rows is None else rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
 
     def _part(self, parts: int) -> str:
         return f"pmod(hash({self.key}), {parts})"
@@ -126,7 +133,9 @@ class KeyedTable:
         return folders, sum(r.n for r in found), max((r.mark for r in found if r.mark is not None), default=None)
 
     def _commit(self, commit: Commit) -> Commit:
-        self.spark.createDataFrame([tuple(vars(commit).values())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits)
+        # Written from text, so that a record needs no Python worker, whose start takes longer than the write.
+        record = F.from_json(F.lit(json.dumps(vars(commit), default=dt.datetime.isoformat)), COMMIT_SCHEMA)
+        self.spark.range(1, numPartitions=1).select(record.alias("_c")).select("_c.*").write.mode("append").parquet(self._commits)
         return commit
 
     def create(self, rows: DataFrame, parts: int | None = None, batch: int | None = None) -> Commit:

@@ -21,8 +21,8 @@ from emberflow.operators.upsert import batch_winners, named_columns
 from emberflow.plans.dimensions import incident_fact
 from emberflow.plans.ingest import EMPTY_HIGH_WATER, current_state, write_table
 from emberflow.plans.staging import stage
-from emberflow.schema import FACT_COLUMNS, RAW_COLUMN_NAMES
-from emberflow.sources.feed import quarantine, valid_records, validate_feed
+from emberflow.schema import CODE_DELIMITERS, FACT_COLUMNS, LOCATION_ATTRIBUTES, RAW_COLUMN_NAMES, RAW_SCHEMA
+from emberflow.sources.feed import quarantine, spread, valid_records, validate_feed
 from emberflow.sources.tables import read_feed, read_incidents
 from emberflow.storage import new_run_dir
 
@@ -41,7 +41,7 @@ class LandedRuns:
 
     def land(self, feed: DataFrame) -> None:
         """Validate whole runs of the feed and add them to those landed before."""
-        validated = write_table(validate_feed(feed), os.path.join(self.root, "validated", os.path.basename(new_run_dir(self.spark, "feed"))))
+        validated = write_table(validate_feed(spread(feed)), os.path.join(self.root, "validated", os.path.basename(new_run_dir(self.spark, "feed"))))
         quarantine(validated).write.mode("append").parquet(self.quarantine_path)
         valid = valid_records(validated)
         winners = batch_winners(valid, RAW_COLUMN_NAMES, "id", "data_loaded_at", "run_id", ["page_no", "row_no"])
@@ -60,8 +60,7 @@ class LandedRuns:
 
     def changes(self, run_id: int) -> DataFrame:
         """The record that counts for each incident of one run, in the raw table's columns."""
-        stored = self.spark.read.parquet(os.path.join(self._changes, f"run_id={run_id}"))
-        return stored.select(*RAW_COLUMN_NAMES)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(os.path.join(self._changes, f"run_id={run_id}"))
 
 
 # A record replaces the stored row unless that one's load stamp is greater; no stamp is less than any.
@@ -84,8 +83,10 @@ def resume_loads(raw: KeyedTable, landed: LandedRuns) -> Iterator[tuple[object,
 def _start(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, KeyedTable, LandedRuns]:
     root = new_run_dir(spark, job)
     raw, landed = KeyedTable(spark, os.path.join(root, "raw")), LandedRuns(spark, os.path.join(root, "landed"))
-    raw.create(read_incidents(spark, tables_dir))
-    landed.land(read_feed(spark, tables_dir))
+    with ThreadPoolExecutor(max_workers=1) as landing:
+        records = landing.submit(landed.land, read_feed(spark, tables_dir))
+        raw.create(read_incidents(spark, tables_dir))
+        records.result()
     return root, raw, landed
 
 
@@ -109,7 +110,9 @@ def merge_fact(fact: KeyedTable, raw: DataFrame, extra: list[str], folder: str,
     """
     before = fact.latest()
     mark = before.cursor_after or EMPTY_HIGH_WATER
-    recent = stage(raw.where(F.col("data_loaded_at") >= F.lit(mark).cast("timestamp_ntz")))
+    # Only what the fact takes gets staged: a plan of all columns takes longer to make than the rows of a small load.
+    taken = {*FACT_COLUMNS, *LOCATION_ATTRIBUTES, "point", *extra, *[c for c in CODE_DELIMITERS if f"{c}_id" in extra]}
+    recent = stage(raw.where(F.col("data_loaded_at") >= F.lit(mark).cast("timestamp_ntz")).select(*[c for c in raw.columns if c in taken]))
     source = incident_fact(recent, extra)
     return fact.merge(write_table(source, os.path.join(folder, f"changes-{before.version + 1}")), batch)
 
@@ -120,9 +123,10 @@ def daily_fact(spark: SparkSession, tables_dir: str) -> tuple[KeyedTable, KeyedT
     fact = KeyedTable(spark, os.path.join(root, "fact"))
     fact.create(incident_fact(stage(raw.read())))
     # A version of the raw table stays as it is, so its rows are merged into the fact while the next run loads.
+    # The fact holds all that was stamped before the run's own cursor, at which its mark stands.
     with ThreadPoolExecutor(max_workers=1) as merges:
         started = [
-            merges.submit(merge_fact, fact, raw.read(commit), GAINED_COLUMNS, os.path.join(root, "fact-changes"), run["run_id"])
+            merges.submit(merge_fact, fact, raw.read(commit, commit.cursor_before), GAINED_COLUMNS, os.path.join(root, "fact-changes"), run["run_id"])
             for run, commit in resume_loads(raw, landed) if run["named"] is not None]
     for merge in started:
         merge.result()

@@ -24,6 +24,7 @@ from emberflow.sources.feed import (
     FEED_REASONS_SQL,
     distinct_positions,
     quarantine,
+    spread,
     unknown_fields,
     valid_records,
     validate_feed,
@@ -37,7 +38,7 @@ EMPTY_HIGH_WATER = dt.datetime(1900, 1, 1)
 
 def validated_feed(feed: DataFrame) -> DataFrame:
     """Validated, converted feed records (every landed row), materialised once for all their consumers."""
-    return cut_lineage(validate_feed(feed))
+    return cut_lineage(validate_feed(spread(feed)))
 
 
 def apply_feed(current: DataFrame | None, validated: DataFrame) -> DataFrame:

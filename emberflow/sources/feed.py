@@ -107,6 +107,15 @@ def _value(name: str, dtype: str) -> Column:
     return F.to_date(text.try_cast("timestamp_ntz")) if dtype == "date" else text.try_cast(dtype)
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """The same landed rows, dealt to as many tasks as run at once where the stored files make fewer.
+
+    Checking a record takes far longer than moving it.
+    """
+    tasks = feed.sparkSession.sparkContext.defaultParallelism
+    return feed if feed.rdd.getNumPartitions() >= tasks else feed.repartition(tasks, *POSITION)
+
+
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Every landed row, validated and converted.
 

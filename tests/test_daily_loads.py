@@ -117,3 +117,20 @@ def test_a_merge_writes_only_the_rows_that_change(spark, tmp_path):
     assert written() == before + 3
     assert {r.id: r.city for r in table.read().where("city != 'a'").collect()} == {"k7": "c", "new": "b"}
     assert table.read().count() == 201
+
+
+def test_rows_since_a_stamp_are_found_in_old_and_new_files(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 1, n)
+    table = KeyedTable(spark, str(tmp_path / "table"))
+    table.create(spark.createDataFrame([("a", "1", day(1)), ("b", "1", day(3)), ("c", "1", None), ("d", "1", day(5))], ROWS))
+    table.merge(changes(spark, tmp_path, [("a", "2", day(4)), ("b", "2", day(3)), ("e", "2", day(2))]))
+    table.merge(changes(spark, tmp_path, [("b", "3", day(6))]))
+    assert sorted((r.id, r.city) for r in table.read(since=day(4)).collect()) == [("a", "2"), ("b", "3"), ("d", "1")]
+    assert sorted((r.id, r.city) for r in table.read().collect()) == [("a", "2"), ("b", "3"), ("c", "1"), ("d", "1"), ("e", "2")]
+
+
+def test_records_of_one_file_are_checked_by_several_tasks(spark, tmp_path):
+    landed = LandedRuns(spark, str(tmp_path / "landed"))
+    landed.land(spark.createDataFrame(made_up_feed(range(1, 9)), FEED_SCHEMA).coalesce(1))
+    files = {os.path.basename(x) for x in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "landed" / "validated")).inputFiles()}
+    assert len(files) > 1

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -80,8 +81,11 @@ def casualty_risk(staged: DataFrame, cutoff: dt.date = RISK_CUTOFF) -> DataFrame
     ])
     train = features.where(F.col("incident_date") < F.lit(cutoff))
     scored = features.where(F.col("incident_date") >= F.lit(cutoff))
-    model = pipeline.fit(train)
-    return model.transform(scored).select("id", vector_to_array("probability")[1].alias("probability"))
+    # A fresh model keeps a summary of its training with the session in it, which cannot be sent to tasks once
+    # the session has observed a query. The stored model holds only what scoring needs.
+    path = os.path.join(new_run_dir(staged.sparkSession, "casualty-risk"), "model")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path).transform(scored).select("id", vector_to_array("probability")[1].alias("probability"))
 
 
 # ---------------------------------------------------------------- hotspots

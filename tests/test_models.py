@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from emberflow.plans import models
@@ -21,6 +22,13 @@ def test_casualty_risk_held_out_auc(spark, sf001):
     assert auc >= 0.70
 
 
+def test_casualty_risk_scores_after_an_observed_query(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert models.casualty_risk(stage(read_incidents(spark, sf0001))).where("probability BETWEEN 0 AND 1").count() > 0
+
+
 def test_hotspots_cover_located_incidents(spark, sf001):
     staged = stage(read_incidents(spark, sf001))
     spots = models.incident_hotspots(staged, k=6)

@@ -17,9 +17,12 @@ Applying many batches is a fold per key, computed here in one pass:
    at least the greatest stamp of every earlier entry for the key (the running
    maximum equals the current row's stamp at that point).
 3. Each column ends with its value from the last applied batch that names it.
+   Columns that the same batches name end with values of the same record, so they
+   are taken from it together.
 
-Only keys touched by the batches are shuffled; the untouched rest of the
-table passes through a filter.
+Only keys touched by the batches are folded; the untouched rest of the table
+passes through a filter. Where the touched keys are too many to be sent to every
+task, both are told apart after one shuffle of the table.
 """
 
 from __future__ import annotations
@@ -48,6 +51,15 @@ def named_columns(records: DataFrame, columns: list[str], batch: str) -> DataFra
     return records.groupBy(batch).agg(*[F.max(f"has_{c}").alias(f"named_{c}") for c in columns])
 
 
+def _named_alike(named: DataFrame, columns: list[str]) -> list[list[str]]:
+    """``columns`` in groups that the same batches name; reads the few different sets of names that batches have."""
+    sets = named.select(*[f"named_{c}" for c in columns]).distinct().collect()
+    groups: dict[tuple, list[str]] = {}
+    for c in columns:
+        groups.setdefault(tuple(names[f"named_{c}"] for names in sets), []).append(c)
+    return list(groups.values())
+
+
 def _entries(current: DataFrame | None, records: DataFrame, columns: list[str], key: str, stamp: str,
              batch: str, order: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """Current rows of touched keys and batch winners as one relation of ordered entries.
@@ -60,8 +72,10 @@ def _entries(current: DataFrame | None, records: DataFrame, columns: list[str],
     if current is None:
         return batch_entries, None
     touched = records.select(key).distinct()
-    base = current.select(*columns)
-    untouched = base.join(touched, key, "left_anti").select(*columns)
+    # Without rows that have no key, which no batch touches, both joins read the same rows and share their shuffle.
+    base = current.select(*columns).where(F.col(key).isNotNull())
+    keyless = current.select(*columns).where(F.col(key).isNull())
+    untouched = base.join(touched, key, "left_anti").select(*columns).unionByName(keyless)
     base_entries = base.join(touched, key, "left_semi").select(
         *columns,
         F.lit(None).cast(records.schema[batch].dataType).alias(batch),
@@ -91,10 +105,11 @@ def upsert_batches(current: DataFrame | None, records: DataFrame, columns: list[
     entries, untouched = _entries(current, records, columns, key, stamp, batch, list(order))
     applied = _applied(entries, key, stamp)
     seq = F.coalesce(F.col("_seq"), F.lit(-(2**62)))
+    groups = _named_alike(named_columns(records, columns, batch), [c for c in columns if c != key])
     final = applied.groupBy(key).agg(
-        *[F.max_by(F.col(c), F.when(F.col("_applied") & F.col(f"named_{c}"), seq)).alias(c)
-          for c in columns if c != key]
-    ).select(*columns)
+        *[F.max_by(F.struct(*group), F.when(F.col("_applied") & F.col(f"named_{group[0]}"), seq)).alias(f"_group{i}")
+          for i, group in enumerate(groups)]
+    ).select(key, *[f"_group{i}.{c}" for i, group in enumerate(groups) for c in group]).select(*columns)
     return final if untouched is None else untouched.unionByName(final).select(*columns)
 
 

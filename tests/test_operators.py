@@ -44,6 +44,25 @@ def test_upsert_with_one_hot_id(spark):
     assert out["hot"].v == max(i for i in range(300) if i % 60 == 59)
 
 
+def test_upsert_takes_columns_named_alike_together(spark, capsys):
+    # Made-up runs: the second never names w, its record for b is too old, and one stored row has no key.
+    cols = ["id", "v", "w", "x", "y", "stamp"]
+    at = lambda n: dt.datetime(2024, 1, n)
+    stored = spark.createDataFrame(
+        [("a", 0, 0, 0, 0, at(1)), ("b", 0, 0, 0, 0, at(5)), (None, 7, 7, 7, 7, at(1))], "id string, v int, w int, x int, y int, stamp timestamp_ntz")
+    records = spark.createDataFrame(
+        [(1, 0, 0, "a", 1, 1, 1, 1, at(2), *[True] * 6), (2, 0, 0, "a", 2, None, None, 2, at(3), True, True, False, True, True, True),
+         (2, 0, 1, "b", 2, None, 2, 2, at(3), True, True, False, True, True, True)],
+        "run_id long, page_no int, row_no int, id string, v int, w int, x int, y int, stamp timestamp_ntz, " + ", ".join(f"has_{c} boolean" for c in cols))
+    after = upsert_batches(stored, records, cols, stamp="stamp")
+    assert {tuple(r)[:5] for r in after.collect()} == {("a", 2, 1, None, 2), ("b", 0, 0, 0, 0), (None, 7, 7, 7, 7)}
+    capsys.readouterr()
+    after.groupBy().agg(*[F.max(c) for c in cols]).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # One for the winners of a run, one for w and one for all other columns.
+    assert optimized.count("max_by(") == 3
+
+
 def test_checks_find_planted_faults(spark):
     # Made-up relations with one fault of each kind.
     loc = spark.createDataFrame([("k1", "a"), ("k1", "b"), (None, "c"), ("k2", "d")], "id string, x string")

@@ -37,8 +37,8 @@ EMPTY_HIGH_WATER = dt.datetime(1900, 1, 1)
 
 
 def validated_feed(feed: DataFrame) -> DataFrame:
-    """Validated, converted feed records (every landed row), materialised once for all their consumers."""
-    return cut_lineage(validate_feed(spread(feed)))
+    """Validated, converted feed records (every landed row), stored once as a table of which each consumer reads its columns."""
+    return write_table(validate_feed(spread(feed)), new_run_dir(feed.sparkSession, "validated-feed"))
 
 
 def apply_feed(current: DataFrame | None, validated: DataFrame) -> DataFrame:

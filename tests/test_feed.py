@@ -207,3 +207,10 @@ def test_run_ledger_counts(spark, odd):
         assert r.distinct_ids == len(valid_ids)
         assert r.new_ids == len(valid_ids - stored_ids - seen)
         seen |= valid_ids
+
+
+def test_checked_feed_is_a_table_of_columns(spark):
+    # Made-up record; a consumer that needs one column must not read all of them.
+    checked = ingest.validated_feed(spark.createDataFrame([(1, 0, 0, dt.datetime(2026, 1, 1), '{"id": "a"}')], FEED_SCHEMA))
+    assert checked.select("id").collect() == [("a",)]
+    assert checked.inputFiles()

@@ -146,13 +146,13 @@ class KeyedTable:
             before.version + 1 if before else 0, batch, rows.schema.json(), folders, total,
             before.cursor_after if before else None, mark, total, 0, 0))
 
-    def skip(self, batch: int) -> Commit:
-        """Record a batch that changes nothing."""
-        now = self.latest()
+    def skip(self, batch: int, newest: Commit | None = None) -> Commit:
+        """Record a batch that changes nothing; ``newest`` as for a merge."""
+        now = newest or self.latest()
         return self._commit(replace(now, version=now.version + 1, batch=batch, cursor_before=now.cursor_after, inserted=0, replaced=0, outdated=0))
 
     def merge(self, changes: DataFrame, batch: int | None = None, replaces: str = "true", columns: list[str] | None = None,
-              base: Commit | None = None) -> Commit:
+              base: Commit | None = None, newest: Commit | None = None) -> Commit:
         """Merge stored ``changes``, one row per key, and commit the new version.
 
         A change is added where its key is new. It replaces the stored row where
@@ -161,8 +161,10 @@ class KeyedTable:
         (default: all that it has). New columns are appended to the table.
         ``changes`` is read several times, so it should be a stored table. They
         are merged into the newest version or, as newest, into the older ``base``.
+        A writer that has just made the newest version gives it as ``newest``,
+        so that it is not looked up among all commit records.
         """
-        newest = self.latest()
+        newest = newest or self.latest()
         now = base or newest
         parts, key, version = len(now.folders), self.key, newest.version + 1
         touched = {0} if parts == 1 else {r.part for r in changes.selectExpr(f"{self._part(parts)} AS part").distinct().collect()}

@@ -9,9 +9,10 @@ stamped since its own high-water mark.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,17 +68,22 @@ class LandedRuns:
 NOT_OLDER = "_new.data_loaded_at >= data_loaded_at OR data_loaded_at IS NULL"
 
 
-def load_run(raw: KeyedTable, landed: LandedRuns, run) -> Commit:
-    """Merge one landed run into the stored raw table; without a valid record, table and cursor stay."""
+def load_run(raw: KeyedTable, landed: LandedRuns, run, newest: Commit | None = None) -> Commit:
+    """Merge one landed run into the stored raw table, of which ``newest`` is the newest version (default: as stored).
+
+    Without a valid record, table and cursor stay.
+    """
     if run["named"] is None:
-        return raw.skip(run["run_id"])
-    return raw.merge(landed.changes(run["run_id"]), run["run_id"], NOT_OLDER, run["named"])
+        return raw.skip(run["run_id"], newest)
+    return raw.merge(landed.changes(run["run_id"]), run["run_id"], NOT_OLDER, run["named"], newest=newest)
 
 
 def resume_loads(raw: KeyedTable, landed: LandedRuns) -> Iterator[tuple[object, Commit]]:
     """Load every landed run after the last that the stored table holds, one after another: (run, commit)."""
-    for run in landed.after(raw.latest().batch):
-        yield run, load_run(raw, landed, run)
+    newest = raw.latest()
+    for run in landed.after(newest.batch):
+        newest = load_run(raw, landed, run, newest)
+        yield run, newest
 
 
 def _start(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, KeyedTable, LandedRuns]:
@@ -101,6 +107,14 @@ def resumed_daily_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- the stored fact
 
+def stamped_since(raw: DataFrame, mark: dt.datetime | None, extra: list[str], path: str) -> DataFrame:
+    """The fact's rows of the raw rows stamped at or after ``mark`` (default: any stamp), stored at ``path``."""
+    # Only what the fact takes gets staged: a plan of all columns takes longer to make than the rows of a small load.
+    taken = {*FACT_COLUMNS, *LOCATION_ATTRIBUTES, "point", *extra, *[c for c in CODE_DELIMITERS if f"{c}_id" in extra]}
+    recent = raw.where(F.col("data_loaded_at") >= F.lit(mark or EMPTY_HIGH_WATER).cast("timestamp_ntz"))
+    return write_table(incident_fact(stage(recent.select(*[c for c in raw.columns if c in taken])), extra), path)
+
+
 def merge_fact(fact: KeyedTable, raw: DataFrame, extra: list[str], folder: str, batch: int | None = None) -> Commit:
     """Merge the raw rows stamped at or after the stored fact's cursor into the fact.
 
@@ -109,25 +123,29 @@ def merge_fact(fact: KeyedTable, raw: DataFrame, extra: list[str], folder: str,
     mark is a plain value, so Spark tests it while it reads the raw table.
     """
     before = fact.latest()
-    mark = before.cursor_after or EMPTY_HIGH_WATER
-    # Only what the fact takes gets staged: a plan of all columns takes longer to make than the rows of a small load.
-    taken = {*FACT_COLUMNS, *LOCATION_ATTRIBUTES, "point", *extra, *[c for c in CODE_DELIMITERS if f"{c}_id" in extra]}
-    recent = stage(raw.where(F.col("data_loaded_at") >= F.lit(mark).cast("timestamp_ntz")).select(*[c for c in raw.columns if c in taken]))
-    source = incident_fact(recent, extra)
-    return fact.merge(write_table(source, os.path.join(folder, f"changes-{before.version + 1}")), batch)
+    changes = stamped_since(raw, before.cursor_after, extra, os.path.join(folder, f"changes-{before.version + 1}"))
+    return fact.merge(changes, batch, newest=before)
 
 
 def daily_fact(spark: SparkSession, tables_dir: str) -> tuple[KeyedTable, KeyedTable]:
     """The stored raw table and the stored fact after all daily loads."""
     root, raw, landed = _start(spark, tables_dir, "daily-merges")
     fact = KeyedTable(spark, os.path.join(root, "fact"))
-    fact.create(incident_fact(stage(raw.read())))
-    # A version of the raw table stays as it is, so its rows are merged into the fact while the next run loads.
+    stored = fact.create(incident_fact(stage(raw.read())))
+
+    def merge_next(run_id: int, changes: Future) -> None:
+        nonlocal stored
+        stored = fact.merge(changes.result(), run_id, newest=stored)
+
+    # A version of the raw table stays as it is, so its rows are staged, and merged into the fact, while the next run loads.
     # The fact holds all that was stamped before the run's own cursor, at which its mark stands.
-    with ThreadPoolExecutor(max_workers=1) as merges:
-        started = [
-            merges.submit(merge_fact, fact, raw.read(commit, commit.cursor_before), GAINED_COLUMNS, os.path.join(root, "fact-changes"), run["run_id"])
-            for run, commit in resume_loads(raw, landed) if run["named"] is not None]
+    with ThreadPoolExecutor(max_workers=1) as merges, ThreadPoolExecutor(max_workers=1) as staging:
+        started = []
+        for run, commit in resume_loads(raw, landed):
+            if run["named"] is not None:
+                mark, path = commit.cursor_before, os.path.join(root, "fact-changes", str(run["run_id"]))
+                changes = staging.submit(stamped_since, raw.read(commit, mark), mark, GAINED_COLUMNS, path)
+                started.append(merges.submit(merge_next, run["run_id"], changes))
     for merge in started:
         merge.result()
     return raw, fact

@@ -134,3 +134,13 @@ def test_records_of_one_file_are_checked_by_several_tasks(spark, tmp_path):
     landed.land(spark.createDataFrame(made_up_feed(range(1, 9)), FEED_SCHEMA).coalesce(1))
     files = {os.path.basename(x) for x in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "landed" / "validated")).inputFiles()}
     assert len(files) > 1
+
+
+def test_loads_in_a_row_read_the_commit_records_once(spark, tmp_path, monkeypatch):
+    landed, raw = LandedRuns(spark, str(tmp_path / "landed")), KeyedTable(spark, str(tmp_path / "raw"))
+    landed.land(spark.createDataFrame(made_up_feed([1, 2, 3]), FEED_SCHEMA))
+    raw.create(spark.createDataFrame([], RAW_SCHEMA))
+    read, latest = [], KeyedTable.latest
+    monkeypatch.setattr(KeyedTable, "latest", lambda *given: read.append(1) or latest(*given))
+    assert [commit.version for _, commit in resume_loads(raw, landed)] == [1, 2, 3]
+    assert len(read) == 1

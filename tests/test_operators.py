@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from emberflow.operators import components
 from emberflow.operators.components import connected_components
 from emberflow.operators.quality import duplicate_keys, orphan_keys, orphan_rows, primary_key_violations
 from emberflow.operators.ranking import global_row_number
@@ -30,6 +31,15 @@ def test_components_on_a_chain_and_a_hub(spark):
     assert got["z"] == "z"
 
 
+def test_nodes_alone_with_their_keys_are_not_linked(spark, monkeypatch):
+    linked, link_components = [], components.link_components
+    monkeypatch.setattr(components, "link_components", lambda links: linked.extend(links.collect()) or link_components(links))
+    memberships = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "3"), ("d", None)], "node string, key string")
+    found = connected_components(memberships.select("node"), memberships).collect()
+    assert sorted(map(tuple, found)) == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")]
+    assert {frozenset(link) for link in linked} == {frozenset("ab")}
+
+
 def test_upsert_with_one_hot_id(spark):
     # Made-up records: a third of them are versions of one id inside one run.
     cols = ["id", "v", "stamp"]

@@ -1,20 +1,18 @@
-"""Byte-level BPE with a sentencepiece model written straight from a rank file.
+"""Byte-level BPE by a rank file, with the tiktoken library.
 
-A rank file lists byte strings in merge order. Each becomes a piece of a BPE
-model: its bytes are mapped to printable characters one to one, and its score
-is its negative rank, so sentencepiece merges in the order of the ranks. The
-model normalises nothing. Texts are cut by the split pattern, each cut is
-encoded alone, and decoding maps the pieces' characters back to bytes.
+A rank file lists byte strings in merge order. Texts are cut by the split
+pattern, each cut is encoded alone, and special tokens are ordinary text.
+Nothing of a text is kept once it is encoded, so a worker's memory does not grow
+with the number of different words.
 """
 
 from __future__ import annotations
 
 import base64
-import contextlib
 import os
-import struct
+import re
 from collections.abc import Iterable
-from itertools import chain
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,45 +22,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words whose ids a worker remembers before it starts afresh, and texts it looks up at once.
-REMEMBERED = 400_000
-TEXTS_AT_ONCE = 512
-
-# One character per byte: those beyond the ASCII letters, digits and marks move to a block without spaces.
-_CHARACTERS = [chr(b) if 0x21 <= b <= 0x7E else chr(0x4E00 + b) for b in range(256)]
-_BYTES = {c: b for b, c in enumerate(_CHARACTERS)}
-_FROM_LATIN = dict(enumerate(_CHARACTERS))
-
-
-def _field(number: int, value: int | float | bytes) -> bytes:
-    """One field of a serialised protocol buffer message: a count, a float or bytes."""
-
-    def varint(x: int) -> bytes:
-        out = bytearray()
-        while x > 0x7F:
-            out.append(x & 0x7F | 0x80)
-            x >>= 7
-        return bytes([*out, x])
-
-    if isinstance(value, float):
-        return varint(number << 3 | 5) + struct.pack("<f", value)
-    if isinstance(value, bytes):
-        return varint(number << 3 | 2) + varint(len(value)) + value
-    return varint(number << 3) + varint(value)
-
-
-def serialise_model(ranks: Iterable[bytes]) -> bytes:
-    """A sentencepiece BPE model whose piece i is the i-th byte string, followed by the unknown piece."""
-    normal, unknown, bpe = 1, 2, 2
-    pieces = [
-        _field(1, _field(1, "".join(map(_CHARACTERS.__getitem__, piece)).encode()) + _field(2, float(-rank)) + _field(3, normal))
-        for rank, piece in enumerate(ranks)
-    ]
-    size = len(pieces)
-    pieces.append(_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, unknown)))
-    trainer = _field(3, bpe) + _field(4, size + 1) + _field(40, size)
-    normaliser = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)
-    return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
+# White space so long that the split pattern would run out of stack; all but its last character, if a word follows, is one cut.
+LONG_GAP = 100_000
+_long_gaps = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_GAP},}}").finditer
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -73,84 +35,51 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 class Codec:
-    """Encodes and decodes texts; workers get the serialised model and load it once."""
+    """Encodes and decodes texts by byte strings in merge order; workers get these and load them once."""
 
-    _loaded: dict[bytes, Codec] = {}
+    _loaded: dict[tuple[bytes, ...], Codec] = {}
 
-    def __init__(self, model: bytes):
-        import regex
-        import sentencepiece
+    def __init__(self, pieces: tuple[bytes, ...]):
+        import tiktoken
 
-        self.model = model
-        self._cut = regex.compile(SPLIT_PATTERN).findall
-        self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = map(self._pieces.id_to_piece, range(self._pieces.get_piece_size() - 1))
-        self._bytes = [bytes(map(_BYTES.__getitem__, name)) for name in names]
-        self._whole = {}
-        for i, piece in enumerate(self._bytes):
-            with contextlib.suppress(UnicodeDecodeError):
-                self._whole[piece.decode()] = (i,)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self.pieces = pieces
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self._by_pattern = partial(tiktoken.Encoding, "byte pieces", mergeable_ranks=ranks, special_tokens={})
+        self._encoding = self._by_pattern(pat_str=SPLIT_PATTERN)
 
     @classmethod
-    def load(cls, model: bytes) -> Codec:
-        if model not in cls._loaded:
-            cls._loaded[model] = cls(model)
-        return cls._loaded[model]
+    def load(cls, pieces: tuple[bytes, ...]) -> Codec:
+        if pieces not in cls._loaded:
+            cls._loaded[pieces] = cls(pieces)
+        return cls._loaded[pieces]
 
     def __reduce__(self):
-        return Codec.load, (self.model,)
+        return Codec.load, (self.pieces,)
+
+    @cached_property
+    def _one_cut(self):
+        """Encodes white space without cutting it; made only where a text needs it."""
+        return self._by_pattern(pat_str=r"\s+")
 
     @property
     def size(self) -> int:
         """Number of pieces; greater ids than this are free."""
-        return len(self._bytes)
-
-    def _ids(self, texts: list[str]) -> list[tuple[int, ...]]:
-        """The ids of short texts: a cut that is a piece itself has one id, others go through the model."""
-        cuts = list(map(self._cut, texts))
-        whole = self._whole
-        other = list({x for parts in cuts for x in parts if x not in whole})
-        mapped = [x.encode().decode("latin-1").translate(_FROM_LATIN) for x in other]
-        ids = dict(zip(other, map(tuple, self._pieces.encode(mapped, num_threads=1)), strict=True)) if other else {}
-        return [tuple(chain.from_iterable(whole.get(x) or ids[x] for x in parts)) for parts in cuts]
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text.
-
-        A single space between two other characters always begins a cut, so
-        texts fall apart there into words whose ids are remembered. Texts with
-        white space beside such a space are cut as a whole.
-        """
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        heads, words = [], []
-        for text in texts:
-            head, *rest = text.split(" ")
-            heads.append(head)
-            words.append(rest)
-        new = [x for x in set().union(*words).difference(known)]
-        plain = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids([" " + x for x in plain]), strict=True))
-        found = []
-        for text, head, rest, first in zip(texts, heads, words, self._ids(heads), strict=True):
-            parts = list(map(known.__getitem__, rest))
-            if rest and (None in parts or not head or head[-1].isspace()):
-                first, parts = self._ids([text])[0], []
-            found.append(np.fromiter(chain(first, chain.from_iterable(parts)), dtype=np.int32))
-        return found
+        return len(self.pieces)
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encode_all([text])[0]
+        ids, at = [], 0
+        for gap in _long_gaps(text) if len(text) > LONG_GAP else ():
+            end = gap.end() - (gap.end() < len(text))
+            ids += self._encoding.encode_ordinary(text[at:gap.start()]) + self._one_cut.encode_ordinary(text[gap.start():end])
+            at = end
+        return np.array(ids + self._encoding.encode_ordinary(text[at:]), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+        return self._encoding.decode_bytes(ids)
 
 
 def codec_from(path: str) -> Codec:
-    return Codec.load(serialise_model(read_ranks(path)))
+    return Codec.load(tuple(read_ranks(path)))
 
 
 def encode_column(text: Column, codec: Codec) -> Column:
@@ -158,10 +87,7 @@ def encode_column(text: Column, codec: Codec) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [
-            ids for i in range(0, len(texts), TEXTS_AT_ONCE)
-            for ids in codec.encode_all([x or "" for x in texts[i:i + TEXTS_AT_ONCE].to_pylist()])
-        ]
+        parts = [codec.encode(text.as_py() or "") for text in texts]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *parts])))
 

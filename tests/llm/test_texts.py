@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -105,6 +106,28 @@ def test_byte_pieces_equal_the_rank_encoder(spark):
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_byte_pieces_keep_nothing_of_the_texts():
+    codec = byte_pieces.codec_from(os.path.join(os.environ["TOKENIZER_DIR"], byte_pieces.RANK_FILE))
+    codec.encode("a first text")
+    tracemalloc.start()
+    for i in range(200):
+        codec.encode(" ".join(f"w{i}x{j}" for j in range(500)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
+@pytest.mark.parametrize("end", ["", "x", "\n", "\nx", " 's"])
+def test_long_white_space_is_cut_as_by_the_split_pattern(monkeypatch, end):
+    codec = byte_pieces.codec_from(os.path.join(os.environ["TOKENIZER_DIR"], byte_pieces.RANK_FILE))
+    text = "one" + " \u3000" * 60_000 + end + " two"
+    ids = codec.encode(text).tolist()
+    monkeypatch.setattr(byte_pieces, "LONG_GAP", len(text))
+    assert ids == codec.encode(text).tolist()
+    text = "one" + " " * 2_000_000 + end
+    assert codec.decode(codec.encode(text).tolist()) == text.encode()
+
+
 def test_scores_prefer_known_pairs_and_base_is_exact(spark):
     training = ["red fish swims", "red fish swims", "blue bird flies", None]
     counts = Counter(w for t in training for w in [*(t or "").split(), None])

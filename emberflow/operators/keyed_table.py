@@ -71,7 +71,8 @@ class KeyedTable:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            # Without Python rows, which would start a worker for each core.
+            return self.spark.range(0).select(F.from_json(F.lit("{}"), COMMIT_SCHEMA).alias("_c")).select("_c.*")
 
     def latest(self, batch: int | None = None) -> Commit | None:
         """The newest version as stored, or the newest that ``batch`` made; None where there is none."""
@@ -125,7 +126,9 @@ class KeyedTable:
         else:
             # Dealt by the same hash as the parts, each task writes one part.
             rows.repartition(parts, self.key).selectExpr("*", f"{self._part(parts)} AS _part").write.partitionBy("_part").parquet(path)
-        found = self.spark.read.schema(rows.schema).parquet(path).groupBy(F.expr(self._part(parts)).alias("part")).agg(
+        # With a single part only the stamps need to be read again.
+        part = F.expr(self._part(parts)) if parts > 1 else F.lit(0)
+        found = self.spark.read.schema(rows.schema).parquet(path).groupBy(part.alias("part")).agg(
             F.count(F.lit(1)).alias("n"), F.max(self._stamp).alias("mark")).collect()
         folders: list[list[str | None]] = [[None] for _ in range(parts)]
         for row in found:

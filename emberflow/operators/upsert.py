@@ -95,12 +95,13 @@ def _applied(entries: DataFrame, key: str, stamp: str) -> DataFrame:
 
 def upsert_batches(current: DataFrame | None, records: DataFrame, columns: list[str], key: str = "id",
                    stamp: str = "data_loaded_at", batch: str = "run_id",
-                   order: tuple[str, ...] = ("page_no", "row_no")) -> DataFrame:
+                   order: tuple[str, ...] = ("page_no", "row_no"), only_touched: bool = False) -> DataFrame:
     """The table after applying every batch of ``records`` to ``current`` in batch order.
 
     ``records`` holds ``columns``, the ``batch`` and ``order`` columns and a
     ``has_<column>`` flag per column. ``current`` may be None (no table yet).
-    The result has ``columns`` in order, one row per key of either input.
+    The result has ``columns`` in order, one row per key of either input, or
+    with ``only_touched`` one per key of ``records``.
     """
     entries, untouched = _entries(current, records, columns, key, stamp, batch, list(order))
     applied = _applied(entries, key, stamp)
@@ -110,7 +111,7 @@ def upsert_batches(current: DataFrame | None, records: DataFrame, columns: list[
         *[F.max_by(F.struct(*group), F.when(F.col("_applied") & F.col(f"named_{group[0]}"), seq)).alias(f"_group{i}")
           for i, group in enumerate(groups)]
     ).select(key, *[f"_group{i}.{c}" for i, group in enumerate(groups) for c in group]).select(*columns)
-    return final if untouched is None else untouched.unionByName(final).select(*columns)
+    return final if untouched is None or only_touched else untouched.unionByName(final).select(*columns)
 
 
 def upsert_history(current: DataFrame | None, records: DataFrame, columns: list[str], key: str = "id",

@@ -120,8 +120,7 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
     base = raw.latest(start) or raw.create(spark.read.schema(RAW_SCHEMA).parquet(base_path), batch=BEFORE_FIRST)
     epochs = [v["epoch"] for v in versions if v["epoch"] > start] + [epoch]
     records = valid_records(_landed_records(spark, state, epochs))
-    before = raw.read(base).join(records.select("id").distinct(), "id", "left_semi")
-    changes = write_table(upsert_batches(before, records, RAW_COLUMN_NAMES).select(*RAW_COLUMN_NAMES), state.new_folder("changes"))
+    changes = write_table(upsert_batches(raw.read(base), records, RAW_COLUMN_NAMES, only_touched=True), state.new_folder("changes"))
     raw.merge(changes, epoch, base=base)
     max_run = max([bounds["hi"]] + [v["max_run"] for v in versions if v["max_run"] is not None])
     spark.createDataFrame([(max_run, bounds["lo"], bounds["hi"])], VERSION_SCHEMA).write.mode("overwrite").parquet(
@@ -129,6 +128,7 @@ def apply_micro_batch(spark: SparkSession, state: FeedStreamState, base_path: st
     if refresh_mart:
         sums = state.place_sums(spark)
         held = sums.latest(start) or sums.create(place_sums(raw.read(base)), batch=start)
+        before = raw.read(base).join(changes.select("id"), "id", "left_semi")
         sums.merge(write_table(changed_sums(sums.read(held), before, changes), state.new_folder("changes")), epoch, base=held)
         battalion_mart(sums.read()).write.mode("overwrite").parquet(state.mart_path(epoch))
 
